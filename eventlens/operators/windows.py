@@ -67,6 +67,26 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: str
     dropped from the windows that had already closed when it arrived). Rows
     whose first accepted index lies past their last window count nowhere.
     """
+    slide_us = duration_micros(slide)
+    pane = _index_of(time_col, slide_us)
+    rows = df.where(F.col(time_col).isNotNull())
+    group = [*keys, pane.alias("_pane")]
+    if first_window_col:
+        group.append(F.col(first_window_col).alias("_first"))
+    panes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return sliding_counts_from_panes(panes, keys, "_pane", "_n", size, slide, count_col,
+                                     "_first" if first_window_col else None, chunk_windows)
+
+
+def sliding_counts_from_panes(panes: DataFrame, keys: Sequence[str], pane_col: str, n_col: str,
+                              size: str | int, slide: str | int, count_col: str = "cnt",
+                              first_window_col: str | None = None,
+                              chunk_windows: int | None = None) -> DataFrame:
+    """Sliding window counts from counts per (key, pane index).
+
+    ``pane_col`` holds the pane index (pane start / slide) and ``n_col`` its
+    count; several rows of one pane are added up. See ``sliding_counts``.
+    """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
@@ -75,18 +95,11 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: str
         chunk_windows = max(k, SECONDS_PER_DAY * MICROS_PER_SECOND // slide_us)
     chunk = int(chunk_windows)
 
-    pane = _index_of(time_col, slide_us)
-    rows = df.where(F.col(time_col).isNotNull())
-    group = [*keys, pane.alias("_pane")]
-    if first_window_col:
-        group.append(F.col(first_window_col).alias("_first"))
-    panes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-
-    start = F.col("_pane") + 1
+    start = F.col(pane_col) + 1
     if first_window_col:
-        start = F.greatest(start, F.col("_first"))
-    stop = F.col("_pane") + (k + 1)  # exclusive
-    panes = panes.select(*keys, start.alias("_start"), stop.alias("_stop"), "_n").where(
+        start = F.greatest(start, F.col(first_window_col))
+    stop = F.col(pane_col) + (k + 1)  # exclusive
+    panes = panes.select(*keys, start.alias("_start"), stop.alias("_stop"), F.col(n_col).alias("_n")).where(
         F.col("_start") < F.col("_stop"))
 
     def chunk_of(c: Column) -> Column:

@@ -1,0 +1,42 @@
+"""Streaming reconciliation of payments and receipts: a stream-stream outer join.
+
+Both inputs carry a watermark. Repeated transaction ids are dropped per side
+within the watermark delay, keeping the first arrival. A payment and a
+receipt with the same ``tx_id`` match when the receipt is at most
+``receipt_wait`` seconds before and ``pay_wait`` seconds after the payment;
+the time-range condition lets Spark drop join state once the watermark has
+passed it, and emit a side without a partner as unmatched at that moment.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.functions.time import from_epoch_seconds
+
+RECONCILE_SCHEMA = ("tx_id string, order_id long, pay_ts timestamp, pay_channel string, receipt_ts timestamp, "
+                    "status string")
+
+
+def reconcile_stream(orders: DataFrame, receipts: DataFrame, pay_wait: int = 5, receipt_wait: int = 3,
+                     delay: str = "1 hour") -> DataFrame:
+    """Streaming ``tx_id, order_id, pay_ts, pay_channel, receipt_ts, status`` rows."""
+    pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+            .select("tx_id", "order_id", from_epoch_seconds("epoch_s").alias("pay_ts"))
+            .withWatermark("pay_ts", delay)
+            .dropDuplicatesWithinWatermark(["tx_id"]))
+    recs = (receipts.where(F.col("tx_id").isNotNull())
+            .select(F.col("tx_id").alias("r_tx_id"), "pay_channel",
+                    from_epoch_seconds("epoch_s").alias("receipt_ts"))
+            .withWatermark("receipt_ts", delay)
+            .dropDuplicatesWithinWatermark(["r_tx_id"]))
+    cond = F.expr(f"""tx_id = r_tx_id
+        AND receipt_ts >= pay_ts - INTERVAL {receipt_wait} SECONDS
+        AND receipt_ts <= pay_ts + INTERVAL {pay_wait} SECONDS""")
+    joined = pays.join(recs, cond, "full_outer")
+    status = (F.when(F.col("tx_id").isNotNull() & F.col("r_tx_id").isNotNull(), "matched")
+              .when(F.col("tx_id").isNotNull(), "unmatched_pay")
+              .otherwise("unmatched_receipt"))
+    return joined.select(F.coalesce("tx_id", "r_tx_id").alias("tx_id"), "order_id", "pay_ts", "pay_channel",
+                         "receipt_ts", status.alias("status"))
