@@ -47,12 +47,14 @@ class ClosedWindowSink:
     to the rows to append, for example a top-N ranking. ``reduce_keys``, when
     given, are the pane keys that are summed away (salts), and ``count_keys``
     makes a window's value the number of distinct pane keys instead of the
-    sum of counts (distinct users per hour).
+    sum of counts (distinct users per hour). ``publish`` is called with the
+    rows of every emission after they are stored (for example to send them to
+    a message topic).
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], size: str, slide: str,
                  delay: str, finish: WindowFinisher | None = None, reduce_keys: Sequence[str] = (),
-                 count_keys: bool = False):
+                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
@@ -63,6 +65,7 @@ class ClosedWindowSink:
         self.finish = finish
         self.reduce_keys = list(reduce_keys)
         self.count_keys = count_keys
+        self.publish = publish
 
     # Storage layout: panes/batch=N, progress/batch=N, windows/batch=N.
     def _dir(self, what: str) -> str:
@@ -120,8 +123,7 @@ class ClosedWindowSink:
             if prev_closed is not None:
                 closed = max(closed, prev_closed)
         if closed is not None and (prev_closed is None or closed > prev_closed):
-            self._windows(prev_closed, closed).write.mode("overwrite") \
-                .parquet(f"{self._dir('windows')}/batch={batch_id}")
+            self._emit(self._windows(prev_closed, closed), batch_id)
         self.spark.createDataFrame([(max_pane, closed)], "max_pane_us long, closed_us long") \
             .write.mode("overwrite").parquet(f"{self._dir('progress')}/batch={batch_id}")
 
@@ -132,8 +134,13 @@ class ClosedWindowSink:
             self.spark.read.parquet(self._dir("panes"))
         except Exception:
             return
-        self._windows(closed, None).write.mode("overwrite") \
-            .parquet(f"{self._dir('windows')}/batch={FLUSH_BATCH}")
+        self._emit(self._windows(closed, None), FLUSH_BATCH)
+
+    def _emit(self, rows: DataFrame, batch_id: int) -> None:
+        target = f"{self._dir('windows')}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        if self.publish is not None:
+            self.publish(self.spark.read.parquet(target), batch_id)
 
     def result(self, schema: str) -> DataFrame:
         """Everything emitted so far, with ``schema`` (the finisher's output columns)."""
