@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import from_epoch_millis, from_epoch_seconds, utc_date_of_seconds
 from eventlens.operators.ranking import rank_by_count
 from eventlens.plans.orders import order_status
+from eventlens.plans.pages import PAGE_SLIDE, PAGE_WINDOW, get_requests
 from eventlens.plans.payments import payments
 from eventlens.session import run_folder
 from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import SCHEMAS, read_table
+from eventlens.streaming.changelog import RankingChangelogSink
 from eventlens.streaming.joins import RECONCILE_SCHEMA, reconcile_stream
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, click_blacklist,
@@ -269,3 +271,67 @@ def run_stream_ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFr
                 os.path.join(folder, "ck-invalid"))
     cols = ["offset", "ip", "user_ref", "ts", "method", "url", "valid"]
     return spark.read.parquet(table).select(*cols).unionByName(spark.read.parquet(quarantine).select(*cols))
+
+
+# Ranking changelogs ----------------------------------------------------------------------
+
+def run_hot_items_changelog(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Additions and withdrawals of the top-5 item ranking, batch by batch of the replay."""
+    folder = run_folder(spark, "hot_items_changelog")
+    events = _page_views(replay_source(spark, tables_dir, "behavior_log", "epoch_s", folder)) \
+        .where(F.col("item_id").isNotNull())
+    columns = ["window_end", "rnk", "item_id", "cnt"]
+    sink = RankingChangelogSink(spark, os.path.join(folder, "out"), ["item_id"], "1 hour", "5 minutes", n,
+                                ["item_id"], columns)
+    panes = pane_counts(events, ["item_id"], "ts", "5 minutes", BEHAVIOR_DELAY)
+    run_bounded(panes.writeStream.outputMode("update").foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.changes("window_end timestamp, rnk int, item_id long, cnt long")
+
+
+def run_hot_pages_changelog(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Additions and withdrawals of the hot-page ranking as requests and late rows arrive."""
+    folder = run_folder(spark, "hot_pages_changelog")
+    raw = replay_source(spark, tables_dir, "access_log", "offset", folder)
+    kept = get_requests(access_log.requests(raw))
+    columns = ["window_end", "rnk", "url", "cnt"]
+    sink = RankingChangelogSink(spark, os.path.join(folder, "out"), ["url"], PAGE_WINDOW, PAGE_SLIDE, n,
+                                ["url"], columns)
+    # One minute of out-of-orderness plus one minute of allowed lateness.
+    panes = pane_counts(kept, ["url"], "ts", PAGE_SLIDE, "2 minutes")
+    run_bounded(panes.writeStream.outputMode("update").foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.changes("window_end timestamp, rnk int, url string, cnt long")
+
+
+# All order outputs from one query -------------------------------------------------------
+
+ORDER_OUTPUTS_SCHEMA = ("output string, order_id long, tx_id string, status string, create_ts timestamp, "
+                        "pay_ts timestamp, pay_channel string, receipt_ts timestamp")
+
+
+def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status updates and reconciliation from one streaming query over both inputs.
+
+    Order events are read once per micro-batch and feed both the per-order
+    status tracker and the payment/receipt join; one ``foreachBatch`` routes
+    the two kinds of rows to their own folders.
+    """
+    folder = run_folder(spark, "order_events_to_status")
+    orders = replay_source(spark, tables_dir, "order_log", "seq", os.path.join(folder, "orders"))
+    receipts = replay_source(spark, tables_dir, "receipt_log", "seq", os.path.join(folder, "receipts"))
+    timed = orders.withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "1 hour")
+    status = order_status_updates(timed).select(
+        F.lit("status").alias("output"), "order_id", F.lit(None).cast("string").alias("tx_id"), "status",
+        "create_ts", "pay_ts", F.lit(None).cast("string").alias("pay_channel"),
+        F.lit(None).cast("timestamp").alias("receipt_ts"))
+    recon = reconcile_stream(orders, receipts).select(
+        F.lit("reconciliation").alias("output"), "order_id", "tx_id", "status",
+        F.lit(None).cast("timestamp").alias("create_ts"), "pay_ts", "pay_channel", "receipt_ts")
+    out = os.path.join(folder, "outputs")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch={batch_id}")
+
+    run_bounded(status.unionByName(recon).writeStream.outputMode("append").foreachBatch(route),
+                os.path.join(folder, "checkpoint"))
+    cols = [c.split()[0] for c in ORDER_OUTPUTS_SCHEMA.split(", ")]
+    return _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA).select(*cols)

@@ -20,20 +20,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4) -> int:
     """Write ``df`` as ``slices`` consecutive ranges of the numeric column ``order``.
 
-    Rows with a null ``order`` go to the first slice. Each slice is written by
-    its own job, so file times follow the order. Returns the number of slices
-    written (empty ranges are skipped).
+    Range bounds are approximate quantiles of ``order``, so slices hold
+    similar numbers of rows even when a few values lie far away. Rows with a
+    null ``order`` go to the first slice. Each slice is written by its own job,
+    so file times follow the order. Returns the number of slices written.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds["lo"] is None:
-        df.limit(0).write.mode("append").parquet(folder)
-        return 0
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, (hi - lo) // slices + 1)
+    probs = [i / slices for i in range(1, slices)]
+    cuts = sorted(set(df.approxQuantile(order, probs, 0.001))) if slices > 1 else []
+    bounds: list[tuple[float | None, float | None]] = []
+    lower = None
+    for cut in cuts:
+        bounds.append((lower, cut))
+        lower = cut
+    bounds.append((lower, None))
     written = 0
-    for i in range(slices):
-        start, stop = lo + i * step, lo + (i + 1) * step
-        part: Column = (F.col(order) >= start) & (F.col(order) < stop)
+    for i, (lo, hi) in enumerate(bounds):
+        part: Column = F.lit(True)
+        if lo is not None:
+            part = part & (F.col(order) >= lo)
+        if hi is not None:
+            part = part & (F.col(order) < hi)
         if i == 0:
             part = part | F.col(order).isNull()
         chunk = df.where(part)
@@ -41,6 +47,8 @@ def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4) -> int
             continue
         chunk.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(folder)
         written += 1
+    if written == 0:
+        df.limit(0).write.mode("append").parquet(folder)
     return written
 
 
