@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4) -> int:
+def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4, files_per_slice: int = 1) -> int:
     """Write ``df`` as ``slices`` consecutive ranges of the numeric column ``order``.
 
     Range bounds are approximate quantiles of ``order``, so slices hold
     similar numbers of rows even when a few values lie far away. Rows with a
-    null ``order`` go to the first slice. Each slice is written by its own job,
-    so file times follow the order. Returns the number of slices written.
+    null ``order`` go to the first slice. Each slice is written by its own job
+    as ``files_per_slice`` range-partitioned files, so file times follow the
+    order; read it back with ``files_per_batch=files_per_slice`` to replay one
+    slice per micro-batch. Returns the number of slices written.
     """
     probs = [i / slices for i in range(1, slices)]
     cuts = sorted(set(df.approxQuantile(order, probs, 0.001))) if slices > 1 else []
@@ -45,7 +47,11 @@ def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4) -> int
         chunk = df.where(part)
         if chunk.limit(1).count() == 0:
             continue
-        chunk.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(folder)
+        if files_per_slice == 1:
+            chunk = chunk.coalesce(1)
+        else:
+            chunk = chunk.repartitionByRange(files_per_slice, order)
+        chunk.sortWithinPartitions(order).write.mode("append").parquet(folder)
         written += 1
     if written == 0:
         df.limit(0).write.mode("append").parquet(folder)

@@ -67,7 +67,9 @@ class ClosedWindowSink:
         self.count_keys = count_keys
         self.publish = publish
 
-    # Storage layout: panes/batch=N, progress/batch=N, windows/batch=N.
+    # Storage layout: panes/batch=N/span=S, progress/batch=N, windows/batch=N.
+    # ``span`` numbers window-sized spans of pane ends, so reading the panes of
+    # the windows being closed prunes every other span.
     def _dir(self, what: str) -> str:
         return f"{self.folder}/{what}"
 
@@ -80,13 +82,16 @@ class ClosedWindowSink:
                .agg(F.max("max_pane_us"), F.max("closed_us")).first())
         return row[0], row[1]
 
+    def _span(self, end_us: int) -> int:
+        return end_us // self.size_us
+
     def _panes(self, lo_us: int | None, hi_us: int | None) -> DataFrame:
         panes = self.spark.read.parquet(self._dir("panes"))
         end_us = F.unix_micros("pane_end")
         if lo_us is not None:
-            panes = panes.where(end_us > lo_us)
+            panes = panes.where((F.col("span") >= self._span(lo_us)) & (end_us > lo_us))
         if hi_us is not None:
-            panes = panes.where(end_us <= hi_us)
+            panes = panes.where((F.col("span") <= self._span(hi_us)) & (end_us <= hi_us))
         all_keys = self.keys + self.reduce_keys
         # Update mode re-emits a pane's running count: the latest is the largest.
         return panes.groupBy(*all_keys, "pane_end").agg(F.max("n").alias("n"))
@@ -109,7 +114,9 @@ class ClosedWindowSink:
         return self.finish(windows) if self.finish else windows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self._dir('panes')}/batch={batch_id}")
+        span = int_floor_div(F.unix_micros("pane_end"), self.size_us)
+        batch.withColumn("span", span).write.mode("overwrite").partitionBy("span") \
+            .parquet(f"{self._dir('panes')}/batch={batch_id}")
         prev_max, prev_closed = self._progress_before(batch_id)
         batch_max = batch.agg(F.max(F.unix_micros("pane_end"))).first()[0]
         seen = [v for v in (prev_max, batch_max) if v is not None]

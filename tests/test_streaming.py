@@ -46,3 +46,38 @@ def test_item_changelog_replays_into_the_ranking(spark, data_dir):
     final = Counter({k: v for k, v in state.items() if v})
     ranking = items.run_hot_items_sql(spark, tables).select("window_end", "rnk", "item_id", "cnt").collect()
     assert final == Counter(tuple(r) for r in ranking)
+
+
+def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from eventlens.operators.windows import sliding_counts
+    from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
+    from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
+
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["a", "b", "c"]), 1_000_000 + rnd.randint(0, 7200)) for i in range(300)]
+    events = spark.createDataFrame(rows, "seq long, k string, t long")
+    source, folder = str(tmp_path / "source"), str(tmp_path / "job")
+
+    def run(flush: bool) -> ClosedWindowSink:
+        stream = read_replay(spark, source, "seq long, k string, t long") \
+            .withColumn("ts", F.timestamp_seconds("t"))
+        sink = ClosedWindowSink(spark, folder + "/out", ["k"], "10 minutes", "1 minute", "5 minutes")
+        writer = pane_counts(stream, ["k"], "ts", "1 minute", "5 minutes").writeStream \
+            .outputMode("update").foreachBatch(sink)
+        run_bounded(writer, folder + "/checkpoint", sink.flush if flush else None)
+        return sink
+
+    stage_replay(events.where("t < 1003600"), "t", source, slices=3)
+    first = run(flush=False).result("k string, window_end timestamp, cnt long").count()
+    assert first > 0
+    stage_replay(events.where("t >= 1003600"), "t", source, slices=3)
+    got = run(flush=True).result("k string, window_end timestamp, cnt long")
+    expected = sliding_counts(events.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts",
+                              "10 minutes", "1 minute")
+    got_rows = Counter(tuple(r) for r in got.collect())
+    assert got_rows == Counter(tuple(r) for r in expected.collect())
+    assert max(got_rows.values()) == 1
