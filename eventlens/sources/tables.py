@@ -7,6 +7,7 @@ the data and a drifting file fails loudly instead of changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import table_path
 
@@ -70,3 +71,21 @@ def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text lines as ``offset, line``; ``offset`` increases with the position in the input.
+
+    Offsets are unique and ordered by file split and line, not dense: they
+    stand in for the arrival position of a log that carries none.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("offset"),
+                                        F.col("value").alias("line"))
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of text files read as a stream of ``line`` values, one file set per batch."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(F.col("value").alias("line"))

@@ -25,7 +25,9 @@ from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import SCHEMAS, read_table
 from eventlens.streaming.changelog import RankingChangelogSink
 from eventlens.streaming.joins import RECONCILE_SCHEMA, reconcile_stream
+from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
+from eventlens.streaming.sinks import write_batch_under_id
 from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, click_blacklist,
                                           login_failure_warnings, order_status_updates)
 from eventlens.streaming.windowed import FLUSH_BATCH, ClosedWindowSink, pane_counts
@@ -143,10 +145,7 @@ def run_stream_marketing_total(spark: SparkSession, tables_dir: str) -> DataFram
 # Stateful detectors --------------------------------------------------------------------
 
 def _append_to(folder: str):
-    """A ``foreachBatch`` writer that stores each batch under its id (a replay overwrites)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-    return write
+    return write_batch_under_id(folder)
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -335,3 +334,16 @@ def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFram
                 os.path.join(folder, "checkpoint"))
     cols = [c.split()[0] for c in ORDER_OUTPUTS_SCHEMA.split(", ")]
     return _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA).select(*cols)
+
+
+# Late requests -----------------------------------------------------------------------------
+
+def run_stream_late_requests(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
+    """Requests the live hot-page job finds too late for all their windows, as its side output."""
+    folder = run_folder(spark, "stream_late_requests")
+    raw = replay_source(spark, tables_dir, "access_log", "offset", folder, slices)
+    kept = get_requests(access_log.requests(raw)).withWatermark("ts", "1 minute")
+    out = os.path.join(folder, "late")
+    run_bounded(late_requests(kept).writeStream.outputMode("append").foreachBatch(_append_to(out)),
+                os.path.join(folder, "checkpoint"))
+    return _read_batches(spark, out, LATE_SCHEMA).select("offset", "ip", "url", "ts")

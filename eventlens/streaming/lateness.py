@@ -1,0 +1,48 @@
+"""Live side output of requests too late for every window they belong to.
+
+Structured Streaming silently drops rows behind the watermark from windowed
+aggregations. This job reports them instead: rows are grouped by URL (so the
+work spreads over tasks) into ``applyInPandasWithState`` without timeouts,
+which receives every row however late, together with the query's current
+watermark. A request whose last window end plus the allowed lateness is at or
+before the watermark is emitted as late.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventlens.functions.time import duration_micros
+
+LATE_SCHEMA = "offset long, ip string, url string, ts timestamp"
+EPOCH = pd.Timestamp(0, tz="UTC")
+
+
+def late_requests(requests: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
+                  lateness: str = "1 minute") -> DataFrame:
+    """``offset, ip, url, ts`` of requests past all of their windows.
+
+    ``requests`` is a stream of parsed requests with a watermark on ``ts``
+    (the out-of-orderness bound); ``lateness`` is the extra time a closed
+    window still accepts rows.
+    """
+    size_ms = duration_micros(size) // 1000
+    slide_ms = duration_micros(slide) // 1000
+    lateness_ms = duration_micros(lateness) // 1000
+
+    def tag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        for rows in batches:
+            ts_ms = (pd.to_datetime(rows["ts"], utc=True) - EPOCH) // pd.Timedelta(milliseconds=1)
+            last_end = (ts_ms // slide_ms) * slide_ms + size_ms
+            late = rows[(last_end + lateness_ms <= watermark).to_numpy()]
+            if len(late):
+                yield late[["offset", "ip", "url", "ts"]]
+
+    return (requests.select("offset", "ip", "url", "ts")
+            .groupBy("url")
+            .applyInPandasWithState(tag, LATE_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout))

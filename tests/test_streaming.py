@@ -81,3 +81,13 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path):
     got_rows = Counter(tuple(r) for r in got.collect())
     assert got_rows == Counter(tuple(r) for r in expected.collect())
     assert max(got_rows.values()) == 1
+
+
+def test_live_late_requests_are_late_by_the_arrival_rule(spark, data_dir):
+    from eventlens.plans import pages
+
+    tables = os.path.join(data_dir, "sf0.01")
+    live = {tuple(r) for r in jobs.run_stream_late_requests(spark, tables).collect()}
+    exact = {tuple(r) for r in pages.run_late_page_events(spark, tables).collect()}
+    # The live watermark advances per micro-batch, never ahead of the per-arrival maximum.
+    assert live and live <= exact
