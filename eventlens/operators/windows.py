@@ -119,7 +119,11 @@ def sliding_counts_from_panes(panes: DataFrame, keys: Sequence[str], pane_col: s
     part = [*keys, "_chunk"]
     # One exchange on (keys, chunk) serves both the per-point sum and the
     # running sum: hash partitioning on the keys clusters (keys, chunk, j) too.
-    points = (deltas.repartition(*[F.col(c) for c in part])
+    # Its partition count is fixed so that adaptive execution does not merge
+    # these small inputs into a few tasks: each delta expands into up to
+    # size / slide output rows downstream of this exchange.
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (deltas.repartition(partitions, *[F.col(c) for c in part])
               .groupBy(*part, F.col("_delta.j").alias("_j"))
               .agg(F.sum("_delta.d").alias("_d")))
     w = Window.partitionBy(*part).orderBy("_j")
