@@ -82,6 +82,16 @@ class RankingChangelogSink:
         changes = ranking_changes(self._previous(batch_id, lo_us, hi_us), current, self.columns)
         changes.write.mode("overwrite").parquet(f"{self.folder}/changes/batch={batch_id}")
 
+    def latest(self, schema: str) -> DataFrame:
+        """The current ranking: for every window, the rows of its newest snapshot."""
+        try:
+            snaps = self.spark.read.schema(f"{schema}, batch long").parquet(f"{self.folder}/snapshots")
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+        newest = F.max("batch").over(Window.partitionBy("window_end"))
+        return snaps.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
+            .select(*self.columns)
+
     def changes(self, schema: str) -> DataFrame:
         """All changes so far, with their batch id."""
         try:

@@ -287,18 +287,37 @@ def run_hot_items_changelog(spark: SparkSession, tables_dir: str, n: int = 5) ->
     return sink.changes("window_end timestamp, rnk int, item_id long, cnt long")
 
 
-def run_hot_pages_changelog(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """Additions and withdrawals of the hot-page ranking as requests and late rows arrive."""
-    folder = run_folder(spark, "hot_pages_changelog")
-    raw = replay_source(spark, tables_dir, "access_log", "offset", folder)
+PAGE_RANKING_SCHEMA = "window_end timestamp, rnk int, url string, cnt long"
+
+
+def hot_pages_live(spark: SparkSession, tables_dir: str, folder: str, n: int = 5,
+                   slices: int = REPLAY_SLICES) -> RankingChangelogSink:
+    """The live hot-page job: revisable top-N pages as requests and late rows arrive.
+
+    Pane counts run in update mode with a watermark of one minute of
+    out-of-orderness plus one minute of allowed lateness; rows behind it are
+    dropped and their panes' state expires. Every batch re-ranks the windows it
+    touched and records the changes.
+    """
+    raw = replay_source(spark, tables_dir, "access_log", "offset", folder, slices)
     kept = get_requests(access_log.requests(raw))
-    columns = ["window_end", "rnk", "url", "cnt"]
     sink = RankingChangelogSink(spark, os.path.join(folder, "out"), ["url"], PAGE_WINDOW, PAGE_SLIDE, n,
-                                ["url"], columns)
-    # One minute of out-of-orderness plus one minute of allowed lateness.
+                                ["url"], ["window_end", "rnk", "url", "cnt"])
     panes = pane_counts(kept, ["url"], "ts", PAGE_SLIDE, "2 minutes")
     run_bounded(panes.writeStream.outputMode("update").foreachBatch(sink), os.path.join(folder, "checkpoint"))
-    return sink.changes("window_end timestamp, rnk int, url string, cnt long")
+    return sink
+
+
+def run_hot_pages_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additions and withdrawals of the hot-page ranking as requests and late rows arrive."""
+    sink = hot_pages_live(spark, tables_dir, run_folder(spark, "hot_pages_changelog"))
+    return sink.changes(PAGE_RANKING_SCHEMA)
+
+
+def run_stream_hot_pages_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live hot-page job's final revised top 5 per window (lateness decided per micro-batch)."""
+    sink = hot_pages_live(spark, tables_dir, run_folder(spark, "stream_hot_pages_live"), slices=8)
+    return sink.latest(PAGE_RANKING_SCHEMA)
 
 
 # All order outputs from one query -------------------------------------------------------
