@@ -28,8 +28,9 @@ from eventlens.streaming.joins import RECONCILE_SCHEMA, reconcile_stream
 from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.sinks import write_batch_under_id
-from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, click_blacklist,
-                                          login_failure_warnings, order_status_updates)
+from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_blacklist,
+                                          failure_pattern_matches, flush_failure_patterns, flush_order_timeouts,
+                                          login_failure_warnings, order_status_updates, order_timeouts_stream)
 from eventlens.streaming.windowed import FLUSH_BATCH, ClosedWindowSink, pane_counts
 
 REPLAY_SLICES = 4
@@ -366,3 +367,39 @@ def run_stream_late_requests(spark: SparkSession, tables_dir: str, slices: int =
     run_bounded(late_requests(kept).writeStream.outputMode("append").foreachBatch(_append_to(out)),
                 os.path.join(folder, "checkpoint"))
     return _read_batches(spark, out, LATE_SCHEMA).select("offset", "ip", "url", "ts")
+
+
+# Event-time patterns with buffered state ------------------------------------------------------
+
+def run_stream_failure_pattern_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Live event-time failure pattern (2-second bound), flushed from state at the end of input."""
+    folder = run_folder(spark, "stream_failure_pattern_live")
+    logins = (replay_source(spark, tables_dir, "login_log", "seq", folder, slices)
+              .withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "2 seconds"))
+    out, checkpoint = os.path.join(folder, "matches"), os.path.join(folder, "checkpoint")
+
+    def end_of_input() -> None:
+        flush_failure_patterns(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}")
+
+    writer = failure_pattern_matches(logins).writeStream.outputMode("append").foreachBatch(_append_to(out))
+    run_bounded(writer, checkpoint, end_of_input)
+    cols = [c.split()[0] for c in LOGIN_WARNING_SCHEMA.split(", ")]
+    return _read_batches(spark, out, LOGIN_WARNING_SCHEMA).select(*cols)
+
+
+def run_stream_order_timeouts_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Live order deadlines in event time; timeouts also go to their own folder."""
+    folder = run_folder(spark, "stream_order_timeouts_live")
+    orders = (replay_source(spark, tables_dir, "order_log", "seq", folder, slices)
+              .withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "1 millisecond"))
+    out, checkpoint = os.path.join(folder, "outcomes"), os.path.join(folder, "checkpoint")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batch={batch_id}")
+
+    def end_of_input() -> None:
+        route(flush_order_timeouts(spark, checkpoint), FLUSH_BATCH)
+
+    run_bounded(order_timeouts_stream(orders).writeStream.outputMode("append").foreachBatch(route), checkpoint,
+                end_of_input)
+    return _read_batches(spark, out, TIMEOUT_SCHEMA).select("order_id", "status", "deadline")

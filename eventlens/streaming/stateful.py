@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -178,3 +178,162 @@ def order_status_updates(orders: DataFrame, within: int = 900, retain: str = "1
             .groupBy("order_id")
             .applyInPandasWithState(track, ORDER_UPDATE_SCHEMA, ORDER_STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+# Event-time patterns: buffer until the watermark passes, then match in order ------------
+
+PATTERN_STATE_SCHEMA = ("buf_epoch array<long>, buf_seq array<long>, buf_state array<string>, "
+                        "last_epoch long, last_seq long, last_state string")
+
+
+def failure_pattern_matches(logins: DataFrame, within: int = 2) -> DataFrame:
+    """Live event-time matches of two adjacent failures under ``within`` seconds apart.
+
+    ``logins`` carries ``ts`` with a watermark (the out-of-orderness bound).
+    Rows behind the watermark are dropped as late. Other rows wait in a per-user
+    buffer until the watermark passes them, then are matched in
+    ``(epoch_s, seq)`` order against the user's last released row; an
+    event-time timer releases the buffer when no new rows come.
+    """
+    # Helpers used on executors are nested so that they ship with the function.
+    def adjacent_fail_pairs(frame: pd.DataFrame) -> pd.DataFrame:
+        prev_state, prev_epoch = frame["state"].shift(1), frame["epoch"].shift(1)
+        hit = ((frame["state"] == "fail") & (prev_state == "fail") & (frame["epoch"] - prev_epoch < within)
+               & frame["seq"].notna())
+        out = frame[hit]
+        return pd.DataFrame({"seq": out["seq"].astype("int64"),
+                             "first_fail_ts": pd.to_datetime(prev_epoch[hit].astype("int64"), unit="s", utc=True),
+                             "last_fail_ts": pd.to_datetime(out["epoch"].astype("int64"), unit="s", utc=True)})
+
+    def match(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        if state.exists:
+            be, bs, bst, le, ls, lst = state.get
+            buf = pd.DataFrame({"epoch": list(be or []), "seq": list(bs or []), "state": list(bst or [])})
+        else:
+            buf, le, ls, lst = pd.DataFrame({"epoch": [], "seq": [], "state": []}), None, None, None
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches))
+            rows = rows[rows["epoch_s"] * 1000 >= watermark]
+            new = pd.DataFrame({"epoch": rows["epoch_s"], "seq": rows["seq"], "state": rows["login_state"]})
+            buf = pd.concat([buf, new], ignore_index=True)
+        buf = buf.sort_values(["epoch", "seq"], kind="stable").reset_index(drop=True)
+        ready = buf[buf["epoch"] * 1000 < watermark]
+        wait = buf[buf["epoch"] * 1000 >= watermark]
+        if len(ready):
+            frame = pd.concat([pd.DataFrame({"epoch": [le], "seq": [None], "state": [lst]}), ready],
+                              ignore_index=True) if le is not None else ready.reset_index(drop=True)
+            out = adjacent_fail_pairs(frame)
+            last = ready.iloc[-1]
+            le, ls, lst = int(last["epoch"]), int(last["seq"]), last["state"]
+            if len(out):
+                out.insert(1, "user_id", key[0])
+                out["message"] = "login fail!"
+                yield out
+        if len(wait) == 0 and lst != "fail":
+            state.remove()
+            return
+        state.update(([int(v) for v in wait["epoch"]], [int(v) for v in wait["seq"]], list(wait["state"]),
+                      le, ls, lst))
+        next_ms = int(wait["epoch"].min()) * 1000 + 1 if len(wait) else watermark + 86_400_000
+        state.setTimeoutTimestamp(max(next_ms, watermark + 1))
+
+    return (logins.select("seq", "user_id", "login_state", "epoch_s", "ts")
+            .groupBy("user_id")
+            .applyInPandasWithState(match, LOGIN_WARNING_SCHEMA, PATTERN_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def flush_failure_patterns(spark, checkpoint: str, within: int = 2) -> DataFrame:
+    """Matches among rows still buffered when a bounded input ends, read from the state store."""
+    state = spark.read.format("statestore").load(checkpoint)
+    s = "value.groupState"
+    buffered = state.select(
+        F.col("key.user_id").alias("user_id"),
+        F.explode(F.arrays_zip(F.col(f"{s}.buf_epoch").alias("epoch_s"), F.col(f"{s}.buf_seq").alias("seq"),
+                               F.col(f"{s}.buf_state").alias("login_state"))).alias("r"))
+    rows = buffered.select("user_id", "r.epoch_s", "r.seq", "r.login_state", F.lit(1).alias("_buffered"))
+    last = state.where(F.col(f"{s}.last_epoch").isNotNull()).select(
+        F.col("key.user_id").alias("user_id"), F.col(f"{s}.last_epoch").alias("epoch_s"),
+        F.col(f"{s}.last_seq").alias("seq"), F.col(f"{s}.last_state").alias("login_state"),
+        F.lit(0).alias("_buffered"))
+    w = Window.partitionBy("user_id").orderBy("epoch_s", "seq")
+    both = rows.unionByName(last).select(
+        "*", F.lag("login_state").over(w).alias("_ps"), F.lag("epoch_s").over(w).alias("_pe"))
+    hit = ((F.col("_buffered") == 1) & (F.col("login_state") == "fail") & (F.col("_ps") == "fail")
+           & (F.col("epoch_s") - F.col("_pe") < within))
+    return both.where(hit).select("seq", "user_id", F.timestamp_seconds("_pe").alias("first_fail_ts"),
+                                  F.timestamp_seconds("epoch_s").alias("last_fail_ts"),
+                                  F.lit("login fail!").alias("message"))
+
+
+TIMEOUT_SCHEMA = "order_id long, status string, deadline timestamp"
+TIMEOUT_STATE_SCHEMA = "c_epoch long, c_seq long, pay_epoch array<long>, pay_seq array<long>, done boolean"
+
+
+def order_timeouts_stream(orders: DataFrame, within: int = 900, retain: str = "1 day") -> DataFrame:
+    """Live create-followed-by-pay matching with event-time deadlines.
+
+    ``orders`` carries ``ts`` with a watermark; rows behind it are dropped as
+    late. An order is reported ``paid`` as soon as a pay after its first
+    create arrives before the deadline (create + ``within``, exclusive), and
+    ``timeout`` when the watermark passes the deadline first. A decided order
+    is remembered for ``retain`` after its deadline, so repeated events do not
+    report it twice.
+    """
+    retain_ms = duration_micros(retain) // 1000
+
+    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        ce = cs = None
+        pays: list[tuple[int, int]] = []
+        done = False
+        if state.exists:
+            ce, cs, pe, ps, done = state.get
+            pays = list(zip(pe or [], ps or []))
+        status = None
+        if state.hasTimedOut:
+            if done or ce is None:
+                state.remove()
+                return
+            status = "timeout"
+        elif not done:
+            rows = pd.concat(list(batches))
+            rows = rows[rows["epoch_s"] * 1000 >= watermark]
+            creates = rows[rows["event_type"] == "create"]
+            for e, s_ in zip(creates["epoch_s"], creates["seq"]):
+                if ce is None or (int(e), int(s_)) < (ce, cs):
+                    ce, cs = int(e), int(s_)
+            pay_rows = rows[rows["event_type"] == "pay"]
+            pays += [(int(e), int(s_)) for e, s_ in zip(pay_rows["epoch_s"], pay_rows["seq"])]
+            if ce is not None:
+                pays = [p for p in pays if p > (ce, cs)]
+                if pays and min(pays)[0] < ce + within:
+                    status = "paid"
+        if status is not None:
+            done = True
+            yield pd.DataFrame({"order_id": [key[0]], "status": [status],
+                                "deadline": [pd.Timestamp(ce + within, unit="s", tz="UTC")]})
+        state.update((ce, cs, [p[0] for p in pays], [p[1] for p in pays], done))
+        if done:
+            next_ms = (ce + within) * 1000 + retain_ms
+        elif ce is not None:
+            next_ms = (ce + within) * 1000
+        else:
+            next_ms = watermark + retain_ms
+        state.setTimeoutTimestamp(max(next_ms, watermark + 1))
+
+    return (orders.where(F.col("event_type").isin("create", "pay"))
+            .select("order_id", "event_type", "epoch_s", "seq", "ts")
+            .groupBy("order_id")
+            .applyInPandasWithState(track, TIMEOUT_SCHEMA, TIMEOUT_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def flush_order_timeouts(spark, checkpoint: str, within: int = 900) -> DataFrame:
+    """Orders still open when a bounded input ends: each has timed out."""
+    state = spark.read.format("statestore").load(checkpoint)
+    c = F.col("value.groupState.c_epoch")
+    return state.where(c.isNotNull() & ~F.col("value.groupState.done")).select(
+        F.col("key.order_id").alias("order_id"), F.lit("timeout").alias("status"),
+        F.timestamp_seconds(c + within).alias("deadline"))

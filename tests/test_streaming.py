@@ -91,3 +91,14 @@ def test_live_late_requests_are_late_by_the_arrival_rule(spark, data_dir):
     exact = {tuple(r) for r in pages.run_late_page_events(spark, tables).collect()}
     # The live watermark advances per micro-batch, never ahead of the per-arrival maximum.
     assert live and live <= exact
+
+
+@pytest.mark.parametrize("folder,slices", [("odd", 1), ("sf0.01", 4)])
+def test_live_event_time_patterns_match_batch_when_nothing_is_late(spark, data_dir, folder, slices):
+    from eventlens.plans import logins, orders
+
+    tables = os.path.join(data_dir, folder)
+    live = Counter(tuple(r) for r in jobs.run_stream_failure_pattern_live(spark, tables, slices).collect())
+    assert live == Counter(tuple(r) for r in logins.run_login_failure_pattern(spark, tables).collect())
+    live = Counter(tuple(r) for r in jobs.run_stream_order_timeouts_live(spark, tables, slices).collect())
+    assert live == Counter(tuple(r) for r in orders.run_order_timeouts(spark, tables).collect())
