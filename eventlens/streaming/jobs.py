@@ -185,6 +185,42 @@ def latest_per_key(updates: DataFrame, key: str, order: str = "batch") -> DataFr
     return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+ORDER_UPDATE_COLUMNS = ["order_id", "status", "create_ts", "pay_ts"]
+
+
+def pending_order_statuses(spark: SparkSession, emitted: DataFrame, staged_orders: str) -> DataFrame:
+    """End of a bounded input: the status of orders with nothing emitted yet.
+
+    They are waiting for a deadline, and get the status an unbounded watermark
+    would give them (computed from their own events).
+    """
+    events = spark.read.schema(SCHEMAS["order_log"]).parquet(staged_orders)
+    pending = events.join(emitted.select("order_id").distinct(), "order_id", "left_anti")
+    return order_status(pending)
+
+
+def waiting_reconciliation_sides(spark: SparkSession, emitted: DataFrame, staged_orders: str,
+                                 staged_receipts: str) -> DataFrame:
+    """End of a bounded input: payments and receipts still waiting for a partner are unmatched."""
+    pay_side = emitted.where(F.col("status") != "unmatched_receipt").select("tx_id")
+    rec_side = emitted.where(F.col("status") != "unmatched_pay").select("tx_id")
+    first = Window.partitionBy("tx_id").orderBy("seq")
+    orders = spark.read.schema(SCHEMAS["order_log"]).parquet(staged_orders)
+    receipts = spark.read.schema(SCHEMAS["receipt_log"]).parquet(staged_receipts)
+    pays = (payments(orders).withColumn("_r", F.row_number().over(first)).where("_r = 1")
+            .join(pay_side, "tx_id", "left_anti")
+            .select("tx_id", "order_id", from_epoch_seconds("epoch_s").alias("pay_ts"),
+                    F.lit(None).cast("string").alias("pay_channel"),
+                    F.lit(None).cast("timestamp").alias("receipt_ts"), F.lit("unmatched_pay").alias("status")))
+    recs = (receipts.where(F.col("tx_id").isNotNull())
+            .withColumn("_r", F.row_number().over(first)).where("_r = 1")
+            .join(rec_side, "tx_id", "left_anti")
+            .select("tx_id", F.lit(None).cast("long").alias("order_id"),
+                    F.lit(None).cast("timestamp").alias("pay_ts"), "pay_channel",
+                    from_epoch_seconds("epoch_s").alias("receipt_ts"), F.lit("unmatched_receipt").alias("status")))
+    return pays.unionByName(recs)
+
+
 def run_stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status updates per order; the latest per order is the status table."""
     folder = run_folder(spark, "stream_order_status")
@@ -195,18 +231,15 @@ def run_stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "order_id long, status string, create_ts timestamp, pay_ts timestamp, emitted_at_ms long"
 
     def end_of_input() -> None:
-        # Orders still waiting for their deadline when a bounded input ends get
-        # the status an unbounded watermark would give them.
-        emitted = _read_batches(spark, out, schema).select("order_id").distinct()
-        events = spark.read.schema(SCHEMAS["order_log"]).parquet(os.path.join(folder, "source"))
-        pending = events.join(emitted, "order_id", "left_anti")
-        (order_status(pending).withColumn("emitted_at_ms", F.lit(None).cast("long"))
+        emitted = _read_batches(spark, out, schema)
+        (pending_order_statuses(spark, emitted, os.path.join(folder, "source"))
+         .withColumn("emitted_at_ms", F.lit(None).cast("long"))
          .write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}"))
 
     writer = order_status_updates(orders).writeStream.outputMode("append").foreachBatch(_append_to(out))
     run_bounded(writer, os.path.join(folder, "checkpoint"), end_of_input)
     updates = _read_batches(spark, out, schema)
-    return latest_per_key(updates, "order_id").select("order_id", "status", "create_ts", "pay_ts")
+    return latest_per_key(updates, "order_id").select(*ORDER_UPDATE_COLUMNS)
 
 
 def run_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,26 +250,10 @@ def run_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [c.split()[0] for c in RECONCILE_SCHEMA.split(", ")]
 
     def end_of_input() -> None:
-        # A side still waiting for its partner when a bounded input ends is
-        # unmatched, as it would be once the watermark passed its wait.
         emitted = _read_batches(spark, out, RECONCILE_SCHEMA)
-        pay_side = emitted.where(F.col("status") != "unmatched_receipt").select("tx_id")
-        rec_side = emitted.where(F.col("status") != "unmatched_pay").select("tx_id")
-        staged_orders = spark.read.schema(SCHEMAS["order_log"]).parquet(os.path.join(folder, "orders", "source"))
-        staged_recs = spark.read.schema(SCHEMAS["receipt_log"]).parquet(os.path.join(folder, "receipts", "source"))
-        first = Window.partitionBy("tx_id").orderBy("seq")
-        pays = (payments(staged_orders).withColumn("_r", F.row_number().over(first)).where("_r = 1")
-                .join(pay_side, "tx_id", "left_anti")
-                .select("tx_id", "order_id", from_epoch_seconds("epoch_s").alias("pay_ts"),
-                        F.lit(None).cast("string").alias("pay_channel"),
-                        F.lit(None).cast("timestamp").alias("receipt_ts"), F.lit("unmatched_pay").alias("status")))
-        recs = (staged_recs.where(F.col("tx_id").isNotNull())
-                .withColumn("_r", F.row_number().over(first)).where("_r = 1")
-                .join(rec_side, "tx_id", "left_anti")
-                .select("tx_id", F.lit(None).cast("long").alias("order_id"),
-                        F.lit(None).cast("timestamp").alias("pay_ts"), "pay_channel",
-                        from_epoch_seconds("epoch_s").alias("receipt_ts"), F.lit("unmatched_receipt").alias("status")))
-        pays.unionByName(recs).write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}")
+        (waiting_reconciliation_sides(spark, emitted, os.path.join(folder, "orders", "source"),
+                                      os.path.join(folder, "receipts", "source"))
+         .write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}"))
 
     writer = reconcile_stream(orders, receipts).writeStream.outputMode("append").foreachBatch(_append_to(out))
     run_bounded(writer, os.path.join(folder, "checkpoint"), end_of_input)
@@ -325,6 +342,8 @@ def run_stream_hot_pages_live(spark: SparkSession, tables_dir: str) -> DataFrame
 
 ORDER_OUTPUTS_SCHEMA = ("output string, order_id long, tx_id string, status string, create_ts timestamp, "
                         "pay_ts timestamp, pay_channel string, receipt_ts timestamp")
+# Output rows carry the micro-batch that wrote them: the latest status row per
+# order is its current status.
 
 
 def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,10 +369,25 @@ def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFram
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch={batch_id}")
 
-    run_bounded(status.unionByName(recon).writeStream.outputMode("append").foreachBatch(route),
-                os.path.join(folder, "checkpoint"))
     cols = [c.split()[0] for c in ORDER_OUTPUTS_SCHEMA.split(", ")]
-    return _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA).select(*cols)
+    staged_orders = os.path.join(folder, "orders", "source")
+
+    def end_of_input() -> None:
+        emitted = _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA)
+        statuses = pending_order_statuses(spark, emitted.where(F.col("output") == "status"), staged_orders)
+        sides = waiting_reconciliation_sides(spark, emitted.where(F.col("output") == "reconciliation"),
+                                             staged_orders, os.path.join(folder, "receipts", "source"))
+        flushed = statuses.select(
+            F.lit("status").alias("output"), "order_id", F.lit(None).cast("string").alias("tx_id"), "status",
+            "create_ts", "pay_ts", F.lit(None).cast("string").alias("pay_channel"),
+            F.lit(None).cast("timestamp").alias("receipt_ts")).unionByName(sides.select(
+                F.lit("reconciliation").alias("output"), "order_id", "tx_id", "status",
+                F.lit(None).cast("timestamp").alias("create_ts"), "pay_ts", "pay_channel", "receipt_ts"))
+        route(flushed, FLUSH_BATCH)
+
+    run_bounded(status.unionByName(recon).writeStream.outputMode("append").foreachBatch(route),
+                os.path.join(folder, "checkpoint"), end_of_input)
+    return _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA).select(*cols, "batch")
 
 
 # Late requests -----------------------------------------------------------------------------

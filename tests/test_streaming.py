@@ -102,3 +102,37 @@ def test_live_event_time_patterns_match_batch_when_nothing_is_late(spark, data_d
     assert live == Counter(tuple(r) for r in logins.run_login_failure_pattern(spark, tables).collect())
     live = Counter(tuple(r) for r in jobs.run_stream_order_timeouts_live(spark, tables, slices).collect())
     assert live == Counter(tuple(r) for r in orders.run_order_timeouts(spark, tables).collect())
+
+
+def test_combined_order_stream_gives_status_and_reconciliation(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from eventlens.plans import orders, payments
+
+    tables = os.path.join(data_dir, "odd")
+    out = jobs.run_order_events_to_status(spark, tables)
+    statuses = jobs.latest_per_key(out.where(F.col("output") == "status"), "order_id") \
+        .select("order_id", "status", "create_ts", "pay_ts")
+    assert Counter(tuple(r) for r in statuses.collect()) == \
+        Counter(tuple(r) for r in orders.run_order_status(spark, tables).collect())
+    recon = out.where(F.col("output") == "reconciliation") \
+        .select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status")
+    assert Counter(tuple(r) for r in recon.collect()) == \
+        Counter(tuple(r) for r in payments.run_reconcile(spark, tables).collect())
+
+
+def test_page_changelog_replays_into_the_live_ranking(spark, data_dir):
+    from eventlens.plans import pages
+    from eventlens.session import run_folder
+
+    tables = os.path.join(data_dir, "sf0.01")
+    sink = jobs.hot_pages_live(spark, tables, run_folder(spark, "test_page_changelog"))
+    state = Counter()
+    for r in sorted(sink.changes(jobs.PAGE_RANKING_SCHEMA).collect(), key=lambda r: (r.batch, r.added)):
+        state[(r.window_end, r.rnk, r.url, r.cnt)] += 1 if r.added else -1
+    assert min(state.values()) >= 0
+    final = Counter({k: v for k, v in state.items() if v})
+    latest = Counter(tuple(r) for r in sink.latest(jobs.PAGE_RANKING_SCHEMA).collect())
+    assert final == latest
+    # Nothing in this replay is behind the watermark, so the live ranking is the full one.
+    assert latest == Counter(tuple(r) for r in pages.run_hot_pages(spark, tables).collect())
