@@ -1,13 +1,14 @@
 -- Top 5 items by page views per 1-hour window sliding by 5 minutes.
 -- Page views are counted per 5-minute pane first; a window is the sum of its
--- 12 panes, so each pane count (not each event) is copied 12 times.
+-- 12 panes, so each pane count (not each event) is copied 12 times. Pane
+-- counts are spread over {partitions} tasks before they are copied.
 WITH views AS (
   SELECT item_id, CAST(floor(epoch_s / 300) AS BIGINT) AS pane
   FROM {view}
   WHERE behavior = 'pv' AND epoch_s IS NOT NULL AND item_id IS NOT NULL
 ),
 panes AS (
-  SELECT item_id, pane, count(*) AS n
+  SELECT /*+ REPARTITION({partitions}, item_id) */ item_id, pane, count(*) AS n
   FROM views
   GROUP BY item_id, pane
 ),

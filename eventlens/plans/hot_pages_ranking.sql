@@ -1,6 +1,7 @@
 -- Top 5 GET pages per 1-minute window sliding by 5 seconds, ignoring ten
 -- static-file suffixes (case-sensitive). Requests are counted per 5-second
 -- pane; a window is the sum of its 12 panes. Ties go to the smaller URL.
+-- Pane counts are spread over {partitions} tasks before they are copied.
 WITH kept AS (
   SELECT url, CAST(floor(unix_seconds(ts) / 5) AS BIGINT) AS pane
   FROM {view}
@@ -11,7 +12,7 @@ WITH kept AS (
     AND url NOT LIKE '%.jar'
 ),
 panes AS (
-  SELECT url, pane, count(*) AS n
+  SELECT /*+ REPARTITION({partitions}, url) */ url, pane, count(*) AS n
   FROM kept
   GROUP BY url, pane
 ),

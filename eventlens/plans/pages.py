@@ -73,7 +73,8 @@ def hot_pages_sql_text() -> str:
 def hot_pages_sql(spark: SparkSession, requests: DataFrame, view: str = "requests") -> DataFrame:
     """Top 5 GET pages per 1-minute window sliding by 5 seconds, as one SQL query."""
     requests.createOrReplaceTempView(view)
-    return spark.sql(hot_pages_sql_text().replace("{view}", view))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return spark.sql(hot_pages_sql_text().replace("{view}", view).replace("{partitions}", partitions))
 
 
 def with_arrival_watermark(parsed: DataFrame) -> DataFrame:
