@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import from_epoch_seconds, utc_hour_start
+from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_hour_start
 from eventlens.operators.sequences import first_following
 from eventlens.operators.watermark import with_prior_max
 from eventlens.session import run_folder
@@ -112,45 +112,61 @@ def merge_firsts(current: DataFrame | None, slice_firsts: DataFrame) -> DataFram
 
 
 class OrderStatusTable:
-    """A status table kept as versioned Parquet snapshots of first events per order.
-
-    ``merge(slice_id, events)`` folds a slice of order events in and writes a
-    new version; the list of merged slices is stored with each version, so a
-    re-run of a merged slice is skipped, and merging itself is idempotent.
+    """An order-status table kept as Parquet partitioned by ranges of ``order_id``.
+
+    ``merge(slice_id, events)`` folds a slice of order events in: it computes
+    the slice's first events per order, reads only the partitions the slice
+    touches (partition pruning), merges them (the earlier event wins, so
+    merging twice changes nothing), stages the result and overwrites exactly
+    those partitions. Merged slice ids are recorded next to the table, and a
+    recorded slice is skipped. The work per merge grows with the slice and the
+    partitions it touches, not with the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_width: int = 1 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
-        self.merged: list[str] = []
+        self.width = partition_width
+        self.table = f"{self.root}/table"
+        self.log = f"{self.root}/slices"
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def merged_slices(self) -> set[str]:
+        try:
+            return {r.slice_id for r in self.spark.read.schema("slice_id string").parquet(self.log).collect()}
+        except Exception:
+            return set()
 
     def firsts(self) -> DataFrame | None:
-        if self.version == 0:
+        try:
+            return self.spark.read.schema(FIRSTS_SCHEMA + ", part long").parquet(self.table)
+        except Exception:
             return None
-        return self.spark.read.schema(FIRSTS_SCHEMA).parquet(self._path(self.version) + "/firsts")
 
     def merge(self, slice_id: str, events: DataFrame) -> bool:
-        if slice_id in self.merged:
+        if slice_id in self.merged_slices():
             return False
-        merged = merge_firsts(self.firsts(), first_events(events))
-        target = self._path(self.version + 1)
-        merged.write.mode("overwrite").parquet(target + "/firsts")
-        log = self.merged + [slice_id]
-        self.spark.createDataFrame([(s,) for s in log], "slice_id string") \
-            .coalesce(1).write.mode("overwrite").parquet(target + "/slices")
-        self.version += 1
-        self.merged = log
+        part = int_floor_div(F.col("order_id"), self.width)
+        incoming = first_events(events).withColumn("part", part)
+        current = self.firsts()
+        if current is not None:
+            # One row per touched partition: never more rows than the table has
+            # partition folders, so it is broadcast and prunes the scan.
+            touched = incoming.select("part").distinct()
+            current = current.join(F.broadcast(touched), "part", "left_semi").drop("part")
+        merged = merge_firsts(current, incoming.drop("part")).withColumn("part", part)
+        staging = f"{self.root}/staging/{slice_id}"
+        merged.write.mode("overwrite").parquet(staging)
+        (self.spark.read.schema(FIRSTS_SCHEMA + ", part long").parquet(staging)
+         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part").parquet(self.table))
+        self.spark.createDataFrame([(slice_id,)], "slice_id string").write.mode("append").parquet(self.log)
         return True
 
     def status(self, within: int = PAY_WITHIN_S) -> DataFrame:
         firsts = self.firsts()
         if firsts is None:
             return self.spark.createDataFrame([], STATUS_SCHEMA)
-        return classify(firsts, within)
+        return classify(firsts.drop("part"), within)
 
 
 def seq_slices(orders: DataFrame, count: int) -> list[tuple[int, int]]:
