@@ -56,12 +56,16 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
     """Read headerless, unquoted comma-separated records of one raw table.
 
     Malformed lines are kept in a ``_corrupt_record`` column instead of failing
-    the job, so ingestion can route them to its quarantine.
+    the job, so ingestion can route them to its quarantine. With ``strict`` the
+    read fails on the first malformed line instead.
     """
+    if strict:
+        return (spark.read.schema(TEXT_SCHEMAS[name]).option("header", "false").option("quote", "\u0000")
+                .option("mode", "FAILFAST").csv(path))
     schema = TEXT_SCHEMAS[name] + ", _corrupt_record string"
     return (spark.read.schema(schema)
             .option("header", "false")

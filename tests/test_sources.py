@@ -18,6 +18,12 @@ def test_csv_records_keep_malformed_lines(spark, tmp_path):
     assert rows[2].tx_id == "tx2"
     bad = [r for r in rows.values() if r._corrupt_record is not None]
     assert len(bad) == 2
+    try:
+        read_csv_records(spark, str(path), "order_log", strict=True).collect()
+    except Exception as error:
+        assert "Malformed" in str(error) or "FAILFAST" in str(error) or "malformed" in str(error)
+    else:
+        raise AssertionError("a strict read must fail on a malformed line")
 
 
 def test_empty_transaction_ids_become_null(spark):
