@@ -5,7 +5,7 @@ verbatim, with ``ts`` (event time), ``event_date`` (its UTC date) and an
 ``accepted`` flag. ``write_ingested`` stores accepted rows in a table
 partitioned by ``event_date`` (so later jobs prune whole days) and rejected
 rows, with the reason, in a quarantine folder; neither step collects data on
-the driver.
+Spark's driver.
 """
 
 from __future__ import annotations
