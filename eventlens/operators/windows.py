@@ -53,6 +53,25 @@ def tumbling_window_end(time_col: str, size: str | int) -> Column:
     return F.timestamp_micros((_index_of(time_col, size_us) + 1) * size_us)
 
 
+def default_chunk_windows(size: str | int, slide: str | int) -> int:
+    """Window ends per chunk of the running sums: a day of them, at least one window's worth."""
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    return max(size_us // slide_us, SECONDS_PER_DAY * MICROS_PER_SECOND // slide_us)
+
+
+def sliding_runs(df: DataFrame, keys: Sequence[str], time_col: str, size: str | int, slide: str | int,
+                 first_window_col: str | None = None, chunk_windows: int | None = None) -> DataFrame:
+    """Runs of equal sliding-window counts from events: ``keys, _j, _next, _c``."""
+    slide_us = duration_micros(slide)
+    rows = df.where(F.col(time_col).isNotNull())
+    group = [*keys, _index_of(time_col, slide_us).alias("_pane")]
+    if first_window_col:
+        group.append(F.col(first_window_col).alias("_first"))
+    panes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return sliding_runs_from_panes(panes, keys, "_pane", "_n", size, slide,
+                                   "_first" if first_window_col else None, chunk_windows)
+
+
 def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: str | int,
                    slide: str | int, count_col: str = "cnt",
                    first_window_col: str | None = None,
@@ -87,13 +106,24 @@ def sliding_counts_from_panes(panes: DataFrame, keys: Sequence[str], pane_col: s
     ``pane_col`` holds the pane index (pane start / slide) and ``n_col`` its
     count; several rows of one pane are added up. See ``sliding_counts``.
     """
+    runs = sliding_runs_from_panes(panes, keys, pane_col, n_col, size, slide, first_window_col, chunk_windows)
+    return expand_runs(runs, keys, duration_micros(slide), count_col)
+
+
+def sliding_runs_from_panes(panes: DataFrame, keys: Sequence[str], pane_col: str, n_col: str,
+                            size: str | int, slide: str | int, first_window_col: str | None = None,
+                            chunk_windows: int | None = None) -> DataFrame:
+    """Runs of equal counts: ``keys, _j, _next, _c``.
+
+    The count of ``keys`` is ``_c`` in every window whose end index lies in
+    ``[_j, _next)``; runs never cross a chunk boundary and only positive counts
+    are returned.
+    """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     k = size_us // slide_us
-    if chunk_windows is None:
-        chunk_windows = max(k, SECONDS_PER_DAY * MICROS_PER_SECOND // slide_us)
-    chunk = int(chunk_windows)
+    chunk = int(chunk_windows or default_chunk_windows(size, slide))
 
     start = F.col(pane_col) + 1
     if first_window_col:
@@ -132,7 +162,12 @@ def sliding_counts_from_panes(panes: DataFrame, keys: Sequence[str], pane_col: s
         F.col("_j"),
         F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_c"),
         F.lead("_j").over(w).alias("_next"))
-    windows = runs.where(F.col("_c") > 0).select(
+    return runs.where(F.col("_c") > 0)
+
+
+def expand_runs(runs: DataFrame, keys: Sequence[str], slide_us: int, count_col: str = "cnt") -> DataFrame:
+    """One row per window of each run: ``keys, window_end, count_col``."""
+    windows = runs.select(
         *keys,
         F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias("_w"),
         F.col("_c").alias(count_col))

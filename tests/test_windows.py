@@ -78,3 +78,15 @@ def test_hot_items_ties_and_short_windows(spark):
     assert [(r.rnk, r.item_id, r.cnt) for r in sorted(out, key=lambda r: r.rnk)] == [(1, 20, 2), (2, 10, 1)]
     counts = items.item_view_counts(df).groupBy("item_id").sum("cnt").collect()
     assert {r[0]: r[1] for r in counts} == {10: 12, 20: 24, 30: 12}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 300)), min_size=1, max_size=120),
+       st.integers(1, 4))
+def test_sliding_top_n_equals_ranking_every_count(spark, rows, n):
+    from eventlens.operators.ranking import rank_by_count, sliding_top_n
+
+    df = spark.createDataFrame(rows, "k long, t long").selectExpr("k", "timestamp_seconds(t) AS ts")
+    pruned = sliding_top_n(df, ["k"], "ts", 60, 5, n, ["k"]).select("window_end", "rnk", "k", "cnt")
+    full = rank_by_count(sliding_counts(df, ["k"], "ts", 60, 5), ["k"], n).select("window_end", "rnk", "k", "cnt")
+    assert Counter(tuple(r) for r in pruned.collect()) == Counter(tuple(r) for r in full.collect())
