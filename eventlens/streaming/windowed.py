@@ -66,6 +66,7 @@ class ClosedWindowSink:
         self.reduce_keys = list(reduce_keys)
         self.count_keys = count_keys
         self.publish = publish
+        self._progress: dict[int, tuple[int | None, int | None]] | None = None
 
     # Storage layout: panes/batch=N/span=S, progress/batch=N, windows/batch=N.
     # ``span`` numbers window-sized spans of pane ends, so reading the panes of
@@ -73,14 +74,21 @@ class ClosedWindowSink:
     def _dir(self, what: str) -> str:
         return f"{self.folder}/{what}"
 
+    def _load_progress(self) -> dict[int, tuple[int | None, int | None]]:
+        """Progress per batch, read from storage once per sink (after a restart too)."""
+        if self._progress is None:
+            try:
+                rows = self.spark.read.parquet(self._dir("progress")).collect()
+                self._progress = {r["batch"]: (r["max_pane_us"], r["closed_us"]) for r in rows}
+            except Exception:
+                self._progress = {}
+        return self._progress
+
     def _progress_before(self, batch_id: int) -> tuple[int | None, int | None]:
-        try:
-            prog = self.spark.read.parquet(self._dir("progress"))
-        except Exception:
-            return None, None
-        row = (prog.where(F.col("batch") < batch_id)
-               .agg(F.max("max_pane_us"), F.max("closed_us")).first())
-        return row[0], row[1]
+        earlier = [v for b, v in self._load_progress().items() if b < batch_id]
+        maxes = [m for m, _ in earlier if m is not None]
+        closes = [c for _, c in earlier if c is not None]
+        return (max(maxes) if maxes else None), (max(closes) if closes else None)
 
     def _span(self, end_us: int) -> int:
         return end_us // self.size_us
@@ -133,6 +141,7 @@ class ClosedWindowSink:
             self._emit(self._windows(prev_closed, closed), batch_id)
         self.spark.createDataFrame([(max_pane, closed)], "max_pane_us long, closed_us long") \
             .write.mode("overwrite").parquet(f"{self._dir('progress')}/batch={batch_id}")
+        self._load_progress()[batch_id] = (max_pane, closed)
 
     def flush(self) -> None:
         """End of a bounded input: emit every window not emitted yet."""
