@@ -27,7 +27,7 @@ from eventlens.streaming.changelog import RankingChangelogSink
 from eventlens.streaming.joins import RECONCILE_SCHEMA, reconcile_stream
 from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
-from eventlens.streaming.sinks import write_batch_under_id
+from eventlens.streaming.sinks import upsert_latest, write_batch_under_id
 from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_blacklist,
                                           failure_pattern_matches, flush_failure_patterns, flush_order_timeouts,
                                           login_failure_warnings, order_status_updates, order_timeouts_stream)
@@ -179,10 +179,6 @@ def run_stream_ad_blacklist(spark: SparkSession, tables_dir: str, limit: int = 1
     return _read_batches(spark, out, BLACKLIST_SCHEMA).select(*cols)
 
 
-def latest_per_key(updates: DataFrame, key: str, order: str = "batch") -> DataFrame:
-    """The last row per key in ``order``: the current state of an upsert log."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
 ORDER_UPDATE_COLUMNS = ["order_id", "status", "create_ts", "pay_ts"]
@@ -221,25 +217,39 @@ def waiting_reconciliation_sides(spark: SparkSession, emitted: DataFrame, staged
     return pays.unionByName(recs)
 
 
+STATUS_TABLE_SCHEMA = "order_id long, status string, create_ts timestamp, pay_ts timestamp"
+
+
 def run_stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status updates per order; the latest per order is the status table."""
+    """Status changes per order, upserted each micro-batch into a status table keyed by order.
+
+    Every batch's changes are also kept under the batch id (the change log);
+    the table holds the latest status of every order.
+    """
     folder = run_folder(spark, "stream_order_status")
     orders = (replay_source(spark, tables_dir, "order_log", "seq", folder)
               .withColumn("ts", from_epoch_seconds("epoch_s"))
               .withWatermark("ts", "1 hour"))
-    out = os.path.join(folder, "updates")
+    out, table = os.path.join(folder, "updates"), os.path.join(folder, "status")
     schema = "order_id long, status string, create_ts timestamp, pay_ts timestamp, emitted_at_ms long"
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        changes = spark.read.schema(schema).parquet(target).select(*ORDER_UPDATE_COLUMNS)
+        upsert_latest(spark, changes, table, "order_id", STATUS_TABLE_SCHEMA)
+
     def end_of_input() -> None:
         emitted = _read_batches(spark, out, schema)
-        (pending_order_statuses(spark, emitted, os.path.join(folder, "source"))
-         .withColumn("emitted_at_ms", F.lit(None).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}"))
+        pending = pending_order_statuses(spark, emitted, os.path.join(folder, "source"))
+        apply(pending.withColumn("emitted_at_ms", F.lit(None).cast("long")), FLUSH_BATCH)
 
-    writer = order_status_updates(orders).writeStream.outputMode("append").foreachBatch(_append_to(out))
+    writer = order_status_updates(orders).writeStream.outputMode("append").foreachBatch(apply)
     run_bounded(writer, os.path.join(folder, "checkpoint"), end_of_input)
-    updates = _read_batches(spark, out, schema)
-    return latest_per_key(updates, "order_id").select(*ORDER_UPDATE_COLUMNS)
+    try:
+        return spark.read.schema(STATUS_TABLE_SCHEMA + ", part long").parquet(table).select(*ORDER_UPDATE_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], STATUS_TABLE_SCHEMA)
 
 
 def run_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
