@@ -51,3 +51,19 @@ def test_ingestion_partitions_by_date_and_keeps_reasons(spark, data_dir, tmp_pat
     rejected = spark.read.parquet(quarantine)
     assert rejected.count() == raw.count() - spark.read.parquet(table).count()
     assert rejected.where(F.col("reason").isNull() | ~F.col("reason").startswith("missing: ")).count() == 0
+
+
+def test_upsert_replaces_rows_by_key_and_is_idempotent(spark, tmp_path):
+    from eventlens.streaming.sinks import upsert_latest
+
+    schema = "order_id long, status string"
+    table = str(tmp_path / "status")
+    first = spark.createDataFrame([(1, "timeout"), (2, "paid"), (5_000_000, "paid")], schema)
+    upsert_latest(spark, first, table, "order_id", schema, partition_width=1000)
+    later = spark.createDataFrame([(1, "paid_late"), (3, "timeout")], schema)
+    upsert_latest(spark, later, table, "order_id", schema, partition_width=1000)
+    upsert_latest(spark, later, table, "order_id", schema, partition_width=1000)
+    rows = sorted(tuple(r) for r in spark.read.schema(schema + ", part long").parquet(table)
+                  .select("order_id", "status").collect())
+    assert rows == [(1, "paid_late"), (2, "paid"), (3, "timeout"), (5_000_000, "paid")]
+    assert sorted(d for d in os.listdir(table) if d.startswith("part=")) == ["part=0", "part=5000"]
