@@ -70,12 +70,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     return out.select("*", *extra).drop(*drop)
 
 
-def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                   values: Sequence[str]) -> DataFrame:
-    """Every row with its immediate predecessor's ``values`` as ``prev1_<v>``."""
-    return with_previous(df, keys, order, bucket, values, k=1)
-
-
 def first_following(df: DataFrame, key: str, order: Sequence[str], is_start: Column,
                     is_next: Column) -> DataFrame:
     """For each key: its first start row, and the first ``is_next`` row after it.

@@ -175,8 +175,3 @@ def expand_runs(runs: DataFrame, keys: Sequence[str], slide_us: int, count_col:
         *keys,
         F.timestamp_micros(F.col("_w") * slide_us).alias("window_end"),
         F.col(count_col))
-
-
-def window_index(time_col: str, slide: str | int) -> Column:
-    """Pane index of an event: its windows end at ``(index + i) * slide``."""
-    return _index_of(time_col, duration_micros(slide))

@@ -34,7 +34,6 @@ from eventlens.sources.tables import read_table
 FAIL = "fail"
 ARRIVAL_BUCKET = 1 << 20          # arrival positions per bucket
 EVENT_TIME_BUCKET_S = 3_600       # seconds of event time per bucket
-WARNING_COLUMNS = ["seq", "user_id", "first_fail_ts", "last_fail_ts", "message"]
 
 
 def _warnings(pairs: DataFrame, condition, message: str, first_col: str) -> DataFrame:

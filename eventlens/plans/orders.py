@@ -26,7 +26,6 @@ from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
 PAY_WITHIN_S = 900
-STATUS_COLUMNS = ["order_id", "status", "create_ts", "pay_ts"]
 STATUS_SCHEMA = "order_id long, status string, create_ts timestamp, pay_ts timestamp"
 
 

@@ -43,3 +43,20 @@ def test_approximate_visitors_within_six_percent(spark, data_dir):
     approx = {r.window_end: r.uv_approx for r in traffic.run_unique_visitors_approx(spark, tables).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.06 * exact[k] for k in exact)
+
+
+def test_text_lines_feed_the_access_log_parser(spark, tmp_path):
+    from eventlens.sources.access_log import parse_access_log
+    from eventlens.sources.tables import read_lines
+
+    # Lines made up for the test, in the web server's format plus one broken line.
+    path = tmp_path / "access.log"
+    path.write_text("10.0.0.1 - - 06/05/2024:00:00:03 +0000 GET /a\n"
+                    "broken line\n"
+                    "10.0.0.2 7 - 06/05/2024:00:00:09 +0000 POST /b\n")
+    lines = read_lines(spark, str(path)).orderBy("offset").collect()
+    assert [r.line for r in lines][1] == "broken line"
+    assert len({r.offset for r in lines}) == 3
+    parsed = parse_access_log(read_lines(spark, str(path))).orderBy("offset").collect()
+    assert [r.valid for r in parsed] == [True, False, True]
+    assert [r.url for r in parsed if r.valid] == ["/a", "/b"]
