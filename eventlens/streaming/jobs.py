@@ -29,6 +29,7 @@ from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.sinks import upsert_latest, write_batch_under_id
 from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_blacklist,
+                                          click_quota,
                                           failure_pattern_matches, flush_failure_patterns, flush_order_timeouts,
                                           login_failure_warnings, order_status_updates, order_timeouts_stream)
 from eventlens.streaming.windowed import FLUSH_BATCH, ClosedWindowSink, pane_counts
@@ -447,3 +448,36 @@ def run_stream_order_timeouts_live(spark: SparkSession, tables_dir: str, slices:
     run_bounded(order_timeouts_stream(orders).writeStream.outputMode("append").foreachBatch(route), checkpoint,
                 end_of_input)
     return _read_batches(spark, out, TIMEOUT_SCHEMA).select("order_id", "status", "deadline")
+
+
+
+# Province counts after the click quota ------------------------------------------------------
+
+def run_stream_clicks_by_province_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES,
+                                       limit: int = 100) -> DataFrame:
+    """Live province counts in 1-hour windows by 5 seconds after the arrival-order click quota.
+
+    Passing clicks are counted per (province, 5-second pane) in each batch; a
+    window is emitted once the watermark closes it, so a click arriving after
+    a window closed no longer counts there. Warnings go to their own folder.
+    """
+    folder = run_folder(spark, "stream_clicks_by_province_live")
+    clicks = (replay_source(spark, tables_dir, "ad_clicks", "seq", folder, slices)
+              .withColumn("day", utc_date_of_seconds("epoch_s"))
+              .withColumn("ts", from_epoch_seconds("epoch_s"))
+              .withWatermark("ts", "1 hour"))
+    windows = ClosedWindowSink(spark, os.path.join(folder, "out"), ["province"], "1 hour", "5 seconds",
+                               "1 hour", cumulative=False)
+    warnings = os.path.join(folder, "warnings")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("kind") == "warning").drop("kind", "province") \
+            .write.mode("overwrite").parquet(f"{warnings}/batch={batch_id}")
+        panes = (batch.where((F.col("kind") == "pass") & F.col("province").isNotNull())
+                 .groupBy("province", F.window(from_epoch_seconds("epoch_s"), "5 seconds").end.alias("pane_end"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+        windows(panes, batch_id)
+
+    run_bounded(click_quota(clicks, limit).writeStream.outputMode("append").foreachBatch(route),
+                os.path.join(folder, "checkpoint"), windows.flush)
+    return windows.result("province string, window_end timestamp, cnt long")

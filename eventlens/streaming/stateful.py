@@ -337,3 +337,46 @@ def flush_order_timeouts(spark, checkpoint: str, within: int = 900) -> DataFrame
     return state.where(c.isNotNull() & ~F.col("value.groupState.done")).select(
         F.col("key.order_id").alias("order_id"), F.lit("timeout").alias("status"),
         F.timestamp_seconds(c + within).alias("deadline"))
+
+
+QUOTA_OUTPUT_SCHEMA = ("kind string, seq long, user_id long, ad_id long, day date, province string, "
+                       "epoch_s long, message string")
+
+
+def click_quota(clicks: DataFrame, limit: int = 100, retain: str = "1 day") -> DataFrame:
+    """The daily click quota in arrival order, with its warnings, as one stream.
+
+    Per (user, ad, UTC day) the first ``limit`` clicks by ``seq`` come out as
+    ``kind = 'pass'`` rows; the ``limit + 1``-th click also produces one
+    ``kind = 'warning'`` row. ``clicks`` carries ``ts`` with a watermark; a
+    day's counter is cleared ``retain`` after the day ends.
+    """
+    retain_ms = duration_micros(retain) // 1000
+    message = f"click limit of {limit} per day exceeded; further clicks blocked"
+
+    def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches)).sort_values("seq")
+        before = state.get[0] if state.exists else 0
+        state.update((before + len(rows),))
+        day_end_ms = ((key[2] - EPOCH_DAY).days + 1) * SECONDS_PER_DAY * 1000
+        state.setTimeoutTimestamp(max(day_end_ms + retain_ms, state.getCurrentWatermarkMs() + 1))
+        passing = rows.iloc[:max(0, limit - before)]
+        out = pd.DataFrame({"kind": "pass", "seq": passing["seq"], "user_id": key[0], "ad_id": key[1],
+                            "day": key[2], "province": passing["province"], "epoch_s": passing["epoch_s"],
+                            "message": None})
+        if before <= limit < before + len(rows):
+            nth = rows.iloc[limit - before]
+            warning = pd.DataFrame({"kind": ["warning"], "seq": [nth["seq"]], "user_id": [key[0]],
+                                    "ad_id": [key[1]], "day": [key[2]], "province": [nth["province"]],
+                                    "epoch_s": [nth["epoch_s"]], "message": [message]})
+            out = pd.concat([out, warning], ignore_index=True)
+        if len(out):
+            yield out
+
+    return (clicks.select("seq", "user_id", "ad_id", "day", "province", "epoch_s", "ts")
+            .groupBy("user_id", "ad_id", "day")
+            .applyInPandasWithState(count, QUOTA_OUTPUT_SCHEMA, "clicks long", "append",
+                                    GroupStateTimeout.EventTimeTimeout))

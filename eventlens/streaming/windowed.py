@@ -49,12 +49,14 @@ class ClosedWindowSink:
     makes a window's value the number of distinct pane keys instead of the
     sum of counts (distinct users per hour). ``publish`` is called with the
     rows of every emission after they are stored (for example to send them to
-    a message topic).
+    a message topic). With ``cumulative=False`` each batch brings counts of
+    new rows only (not running counts), and they are added up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], size: str, slide: str,
                  delay: str, finish: WindowFinisher | None = None, reduce_keys: Sequence[str] = (),
-                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None):
+                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None,
+                 cumulative: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
@@ -66,6 +68,7 @@ class ClosedWindowSink:
         self.reduce_keys = list(reduce_keys)
         self.count_keys = count_keys
         self.publish = publish
+        self.cumulative = cumulative
         self._progress: dict[int, tuple[int | None, int | None]] | None = None
 
     # Storage layout: panes/batch=N/span=S, progress/batch=N, windows/batch=N.
@@ -101,8 +104,10 @@ class ClosedWindowSink:
         if hi_us is not None:
             panes = panes.where((F.col("span") <= self._span(hi_us)) & (end_us <= hi_us))
         all_keys = self.keys + self.reduce_keys
-        # Update mode re-emits a pane's running count: the latest is the largest.
-        return panes.groupBy(*all_keys, "pane_end").agg(F.max("n").alias("n"))
+        # Update mode re-emits a pane's running count, so the latest is the
+        # largest; per-batch counts of new rows instead add up.
+        value = F.max("n") if self.cumulative else F.sum("n")
+        return panes.groupBy(*all_keys, "pane_end").agg(value.alias("n"))
 
     def _windows(self, closed_from: int | None, closed_to: int | None) -> DataFrame:
         lo = None if closed_from is None else closed_from - self.size_us

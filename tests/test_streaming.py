@@ -138,3 +138,27 @@ def test_page_changelog_replays_into_the_live_ranking(spark, data_dir):
     assert final == latest
     # Nothing in this replay is behind the watermark, so the live ranking is the full one.
     assert latest == Counter(tuple(r) for r in pages.run_hot_pages(spark, tables).collect())
+
+
+def test_live_province_counts_lie_between_replay_and_no_drop(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from eventlens.operators.quota import within_quota
+    from eventlens.operators.windows import sliding_counts
+    from eventlens.plans import ads
+    from eventlens.sources.tables import read_table
+
+    tables = os.path.join(data_dir, "sf0.01")
+    clicks = ads.with_day(read_table(spark, tables, "ad_clicks"))
+    passing = within_quota(clicks, ["user_id", "ad_id", "day"], [F.col("seq")], 100) \
+        .where(F.col("province").isNotNull())
+    no_drop = {(r[0], r[1]): r[2] for r in sliding_counts(
+        passing.select("province", F.timestamp_seconds("epoch_s").alias("ts")), ["province"], "ts",
+        "1 hour", "5 seconds").collect()}
+    replay = {(r[0], r[1]): r[2] for r in ads.run_replayed_clicks_by_province(spark, tables).collect()}
+    single = {(r[0], r[1]): r[2] for r in jobs.run_stream_clicks_by_province_live(spark, tables, 1).collect()}
+    assert single == no_drop
+    live = {(r[0], r[1]): r[2] for r in jobs.run_stream_clicks_by_province_live(spark, tables, 4).collect()}
+    # The live watermark lags the latest arrival, so it drops no more than the per-arrival rule.
+    assert all(replay.get(k, 0) <= live.get(k, 0) <= no_drop[k] for k in no_drop)
+    assert set(live) <= set(no_drop)
