@@ -76,6 +76,18 @@ JOBS = {
     "stream_ingest_access_log": live.run_stream_ingest_access_log,
     "hot_items_changelog": live.run_hot_items_changelog,
     "hot_pages_changelog": live.run_hot_pages_changelog,
+    "stream_hot_pages_live": live.run_stream_hot_pages_live,
+    "stream_late_requests": live.run_stream_late_requests,
+    "stream_failure_pattern_live": live.run_stream_failure_pattern_live,
+    "stream_order_timeouts_live": live.run_stream_order_timeouts_live,
+    "stream_clicks_by_province_live": live.run_stream_clicks_by_province_live,
+    "stream_order_events_to_status": live.run_order_events_to_status,
+    "replayed_hot_pages_sql": pages.run_replayed_hot_pages_sql,
+    "replayed_hot_requests": pages.run_replayed_hot_requests,
+    "replayed_clicks_by_province": ads.run_replayed_clicks_by_province,
+    "replayed_failure_pattern": logins.run_replayed_failure_pattern,
+    "replayed_order_timeouts": orders.run_replayed_order_timeouts,
+    "arrival_blacklist": ads.run_arrival_blacklist,
 }
 
 
