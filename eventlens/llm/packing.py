@@ -29,8 +29,7 @@ END_ID = 1
 STEP_WINDOWS = 64
 
 _RUN_BYTES = 1 << 24
-_CACHED_PIECES = 1 << 21
-_CLOSING = ".,;:!?*$%&#|)"
+_CACHED_PIECES = 1 << 20
 
 
 class PieceTokenizer:
@@ -48,7 +47,7 @@ class PieceTokenizer:
 
     def _clear(self) -> None:
         self._ids, self._used = np.empty(1 << 16, np.uint32), 0
-        self._starts, self._ends, self._places, self._firsts, self._parts = [], [], {}, {}, {}
+        self._starts, self._ends, self._places, self._firsts = [], [], {}, {}
 
     @staticmethod
     def _alone(piece: str) -> bool:
@@ -56,16 +55,6 @@ class PieceTokenizer:
         word = piece[1:] if piece[:1] == "\n" else piece
         return bool(word) and not word[0].isspace()
 
-    def _word(self, text: str) -> list[int]:
-        """Ids of a stretch; closing punctuation, which is always a token apart from a letter or digit, is cached."""
-        word = text.rstrip(_CLOSING)
-        if len(word) == len(text) or not word[-1:].isalnum():
-            return self._encode(text)
-        for part in (word, text[len(word):]):
-            if part not in self._parts:
-                self._parts[part] = self._encode(part)
-        return self._parts[word] + self._parts[text[len(word):]]
-
     def _add(self, ids: list[int]) -> int:
         while self._used + len(ids) > len(self._ids):
             self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
@@ -89,13 +78,13 @@ class PieceTokenizer:
                 new = [x for x in set(rest) if x not in places]
                 if all(self._alone(x) for x in new):
                     for x in new:
-                        places[x] = self._add(self._word(x if x[0] == "\n" else " " + x))
+                        places[x] = self._add(self._encode(x if x[0] == "\n" else " " + x))
                     found = [places[x] for x in rest]
                 else:
                     first, found = "", [self._add(self._encode(text))]
             if first:
                 if first not in self._firsts:
-                    self._firsts[first] = self._add(self._word(first))
+                    self._firsts[first] = self._add(self._encode(first))
                 found.insert(0, self._firsts[first])
             found.append(end)
             pieces.append(np.array(found))
