@@ -132,3 +132,25 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     """The integers that :func:`planes` wrote."""
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def spread(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shard from 0 to ``shards`` - 1 for each key, evenly for any set of distinct keys."""
+    return ((mix(keys.astype(np.uint64)) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def dealt(columns: dict[str, np.ndarray], shard: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Integer columns packed into one row per shard, so that a shuffle moves few and compact rows."""
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=shard.dtype))
+    full = np.flatnonzero(np.diff(ends))
+    packed = [[planes(values[order[ends[i]:ends[i + 1]]]) for i in full] for values in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32))] + [pa.array(x, pa.binary()) for x in packed],
+                                      ["shard", *columns])
+
+
+def gathered(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
+    """The columns of all rows that :func:`dealt` packed for one shard."""
+    return [np.concatenate([np.empty(0, kind)] + [from_planes(x.as_buffer(), kind)
+                                                  for x in table.column(name) if x.is_valid])
+            for name, kind in kinds.items()]
