@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import saved
-from eventlens.llm.files import mapped, new_folder, write_file
+from eventlens.llm.files import Table, new_folder, write_file
 from eventlens.llm.textbytes import from_planes, planes, slices, word_hashes
 from eventlens.session import table_path
 
@@ -30,31 +30,6 @@ Batches = Iterator[pa.RecordBatch]
 _PACKED = "shard int, keys binary, counts binary, file string, contexts string, stats array<long>"
 
 
-class Table:
-    """Sorted keys over several files in ascending ranges, with values in the rows beside them."""
-
-    def __init__(self, files: list[str], columns: int):
-        self._parts = []
-        for file in files:
-            whole = mapped(file, np.uint64).reshape(columns + 1, -1)
-            if whole.shape[1]:
-                self._parts.append((whole[0], whole[1:]))
-        self._firsts = np.array([keys[0] for keys, _ in self._parts], np.uint64)
-        self._offsets = np.cumsum([0] + [len(keys) for keys, _ in self._parts])
-        self._columns = columns
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For ascending ``keys``: each one's row in the table, or -1, and its values, or zeros."""
-        rows, values = np.full(len(keys), -1), np.zeros((self._columns, len(keys)), np.uint64)
-        bounds = np.append(np.searchsorted(keys, self._firsts), len(keys))
-        for (known, about), offset, start, end in zip(self._parts, self._offsets, bounds[:-1], bounds[1:]):
-            at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
-            hit = known[at] == keys[start:end]
-            rows[start:end][hit] = at[hit] + offset
-            values[:, start:end][:, hit] = about[:, at[hit]]
-        return rows, values
-
-
 def _runs(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids, token hashes and row offsets of runs of whole texts; every text ends with the end token."""
     ids, held, lengths, total = [], [], [], 0
