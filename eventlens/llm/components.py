@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from eventlens.session import shared_dir
 
+# At most so many ids of 8 bytes are broadcast to pick rows.
+BROADCAST_IDS = 1 << 22
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and written to the shared folder, so that later steps survive lost executors."""
@@ -17,6 +20,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def rows_with(frame: DataFrame, column: str, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` is in the one column of ``ids``, or without ``keep`` the others.
+
+    The ids are broadcast while they are few, else both sides are shuffled.
+    """
+    ids = saved(ids.toDF(column).where(F.col(column).isNotNull()).distinct())
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return frame.join(F.broadcast(ids) if few else ids, column, "left_semi" if keep else "left_anti")
+
+
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes ``0..size-1`` and the given links, the smallest node of each node's component."""
     label = np.arange(size)

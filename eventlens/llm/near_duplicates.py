@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import components, saved
+from eventlens.llm.components import components, rows_with, saved
 from eventlens.llm.textbytes import from_planes, ngram_hashes, planes, slices, word_hashes
 from eventlens.session import table_path
 
@@ -36,8 +36,6 @@ SIMILAR_PERCENT = 80
 
 # The table of common shingles only sets the matching order; 16 bytes an entry go to every worker.
 COMMON_SHINGLES = 1 << 20
-# At most so many ids of 8 bytes are broadcast to pick rows; beyond that, the rows are shuffled.
-BROADCAST_IDS = 1 << 22
 
 _RUN = 1 << 21
 _PAIRS = 1 << 22
@@ -138,17 +136,11 @@ def _similar(percent: int) -> Callable[[Batches], Batches]:
     return check
 
 
-def rows_of(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``frame`` whose ``id`` is in ``ids``: by broadcast while the ids are few, else by a shuffle."""
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return frame.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-
-
 def verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
     pairs = saved(pairs)
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = saved(rows_of(texts, ids).mapInArrow(_whole_sets(size), "id long, shingles binary"))
+    ids = pairs.select(F.explode(F.array("a", "b")))
+    sets = saved(rows_with(texts, "id", ids).select("id", "text").mapInArrow(_whole_sets(size), "id long, shingles binary"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
@@ -250,7 +242,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = saved(linked.groupBy("set_key", "n", "prefix_key").agg(F.min("id").alias("class"))
                  .select("set_key", "n", "prefix_key", "class"))
 
-    heads = saved(rows_of(linked, sets.select(F.col("class").alias("id")))
+    heads = saved(rows_with(linked, "id", sets.select("class"))
                   .select(F.col("id").alias("b"), F.explode("heads").alias("shingle")))
     pairs = (heads.join(heads.groupBy("shingle").agg(F.min("b").alias("a")), "shingle")
              .where("a < b").select("a", "b").distinct())

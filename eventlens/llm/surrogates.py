@@ -245,13 +245,14 @@ def later_attempts(texts: DataFrame, key: bytes) -> list[str]:
     return [row.file for row in files.collect()]
 
 
-def _replace(key: bytes, files: list[str]) -> Callable[[Batches], Batches]:
+def _replace(key: bytes, files: list[str], text_column: str) -> Callable[[Batches], Batches]:
+    """Replace the named text column; the last two columns get what was found."""
     def emit(batches: Batches) -> Batches:
         tables = [Table([file], 1) for file in files]
         known: dict[tuple[str, str], str] = {}
         for batch in batches:
             texts, counts, kinds = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(text_column).to_pylist():
                 parts, at, found = [], 0, find_entities(text) if text else []
                 for entity in found:
                     about = entity.kind, entity.value
@@ -266,28 +267,30 @@ def _replace(key: bytes, files: list[str]) -> Callable[[Batches], Batches]:
                 texts.append("".join(parts) + text[at:] if found else text)
                 counts.append(len(found))
                 kinds.append(sorted({x.kind.split(" ")[0] for x in found}))
+            columns = [pa.array(texts, pa.string()) if name == text_column else batch.column(name)
+                       for name in batch.schema.names]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
-                 pa.array(kinds, pa.list_(pa.string()))], ["id", "text", "n_replaced", "kinds"])
+                [*columns, pa.array(counts, pa.int64()), pa.array(kinds, pa.list_(pa.string()))],
+                [*batch.schema.names, "n_replaced", "kinds"])
     return emit
 
 
-def replace_entities(documents: DataFrame, key: bytes, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """Per row: ``id``, ``text`` with surrogates, ``n_replaced`` and the ``kinds`` of entities found.
+def replace_entities(documents: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
+    """``documents`` with surrogates in the text column, and the new columns ``n_replaced`` and ``kinds``.
 
     Different entities of a kind have different surrogates, none of which is a
     real entity of these documents, and all mentions of an entity share one.
     ``key`` must be kept secret: who has it can tell which surrogate a guessed
-    value gets. Null texts stay null and texts without entities unchanged.
-    Null and repeated ids are carried along; other columns are ignored.
+    value gets. Null texts stay null and texts without entities unchanged. All
+    rows and other columns are carried along, but for ones that are already
+    named ``n_replaced`` or ``kinds``.
     """
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    files = later_attempts(rows.select("text"), key)
-    return rows.mapInArrow(_replace(key, files), "id long, text string, n_replaced long, kinds array<string>")
+    documents = documents.drop("n_replaced", "kinds")
+    files = later_attempts(documents.select(text_column), key)
+    schema = documents.schema.add("n_replaced", "long").add("kinds", "array<string>")
+    return documents.mapInArrow(_replace(key, files, text_column), schema)
 
 
 def run_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key") -> DataFrame:
     """All documents with surrogates for the personal data in them."""
-    documents = spark.read.parquet(table_path(tables_dir, "documents"))
-    return replace_entities(documents, key).withColumnRenamed("id", "doc_id")
+    return replace_entities(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), key)
