@@ -43,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data, and their new lengths."""
-    hidden = replace_entities(docs, SURROGATE_KEY).select(*docs.columns)
-    return hidden.withColumn("n_chars", F.char_length("text").cast("long"))
+    hidden = replace_entities(docs, SURROGATE_KEY)
+    return hidden.select(*docs.columns).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

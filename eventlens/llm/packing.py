@@ -10,11 +10,14 @@ shuffled, and all but one window per run of documents have no padding.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,35 @@ _RUN_BYTES = 1 << 24
 _CACHED_PIECES = 1 << 20
 
 
+# How byte-level vocabularies part a text before they merge bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabulary files write for bytes: printable ones themselves, the rest from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [x for x in range(256) if x not in printable]
+    return {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
+
+
+def word_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function that encodes short stretches as the tokenizer of this file does, but several times faster.
+
+    Its merges must be numbered in the order in which they apply, as is usual;
+    stretches that hold an added token are left to the tokenizer itself.
+    """
+    tokenizer, file = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    added = [x["content"] for x in file["added_tokens"]]
+    ids, letters = file["model"]["vocab"], _byte_letters()
+    merged = [ids["".join(x.split(" ") if isinstance(x, str) else x)] for x in file["model"]["merges"]]
+    if merged != sorted(merged):
+        return whole
+    ranks = {bytes(letters[c] for c in token): i for token, i in ids.items() if token not in added}
+    fast = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: whole(text) if any(x in text for x in added) else fast(text)
+
+
 class PieceTokenizer:
     """Token ids of many texts at once, each distinct stretch between spaces encoded once.
 
@@ -41,13 +73,13 @@ class PieceTokenizer:
     characters together are encoded whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    def __init__(self, vocabulary: str):
+        self._encode = word_encoder(vocabulary)
         self._clear()
 
     def _clear(self) -> None:
-        self._ids, self._used = np.empty(1 << 16, np.uint32), 0
-        self._starts, self._ends, self._places, self._firsts = [], [], {}, {}
+        # Ids of all stretches one after another, where each stretch ends, and the number of each stretch.
+        self._ids, self._ends, self._places, self._firsts = array("I"), array("q", [0]), {}, {}
 
     @staticmethod
     def _alone(piece: str) -> bool:
@@ -56,44 +88,38 @@ class PieceTokenizer:
         return bool(word) and not word[0].isspace()
 
     def _add(self, ids: list[int]) -> int:
-        while self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        self._ids[self._used:self._used + len(ids)] = ids
-        self._starts.append(self._used)
-        self._used += len(ids)
-        self._ends.append(self._used)
-        return len(self._starts) - 1
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+        return len(self._ends) - 2
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and the offset of each text in them (one more at the end)."""
-        if len(self._starts) > _CACHED_PIECES:
+        if len(self._ends) > _CACHED_PIECES:
             self._clear()
-        places, pieces, counts = self._places, [], []
+        places, firsts, pieces, counts = self._places, self._firsts, [], []
         end = self._add([end_id])
         for text in texts:
             first, *rest = text.replace("\n", " \n").split(" ")
             try:
-                found = [places[x] for x in rest]
+                found = np.fromiter(map(places.__getitem__, rest), np.int64, len(rest))
             except KeyError:
                 new = [x for x in set(rest) if x not in places]
-                if all(self._alone(x) for x in new):
+                if all(map(self._alone, new)):
                     for x in new:
                         places[x] = self._add(self._encode(x if x[0] == "\n" else " " + x))
-                    found = [places[x] for x in rest]
+                    found = np.fromiter(map(places.__getitem__, rest), np.int64, len(rest))
                 else:
-                    first, found = "", [self._add(self._encode(text))]
-            if first:
-                if first not in self._firsts:
-                    self._firsts[first] = self._add(self._encode(first))
-                found.insert(0, self._firsts[first])
-            found.append(end)
-            pieces.append(np.array(found))
-            counts.append(len(found))
-        pieces = np.concatenate(pieces)
-        starts = np.array(self._starts)[pieces]
-        lengths = np.array(self._ends)[pieces] - starts
+                    first, found = "", np.array([self._add(self._encode(text))])
+            if first and first not in firsts:
+                firsts[first] = self._add(self._encode(first))
+            pieces += ([firsts[first]], found, [end]) if first else (found, [end])
+            counts.append(len(found) + (2 if first else 1))
+        pieces = np.concatenate(pieces).astype(np.int64)
+        ends = np.frombuffer(self._ends, np.int64)
+        starts = ends[pieces]
+        lengths = ends[pieces + 1] - starts
         done = np.cumsum(lengths)
-        ids = self._ids[np.repeat(starts - done + lengths, lengths) + np.arange(done[-1])]
+        ids = np.frombuffer(self._ids, np.uint32)[np.repeat(starts - done + lengths, lengths) + np.arange(done[-1])]
         return ids, np.concatenate(([0], done[np.cumsum(counts) - 1]))
 
 
@@ -153,7 +179,7 @@ def pack(lengths: list[int], sizes: tuple[int, ...] = CONTEXT_SIZES) -> list[tup
 def _packer(vocabulary, sizes: tuple[int, ...], end_id: int,
             step_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(Tokenizer.from_str(vocabulary.value))
+        tokenizer = PieceTokenizer(vocabulary.value)
         sequence = step = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch.column(1), _RUN_BYTES):

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from eventlens.llm.components import saved
 from eventlens.llm.files import Table, new_folder, write_file
@@ -288,7 +288,8 @@ def replace_entities(documents: DataFrame, key: bytes, text_column: str = "text"
     """
     documents = documents.drop("n_replaced", "kinds")
     files = later_attempts(documents.select(text_column), key)
-    schema = documents.schema.add("n_replaced", "long").add("kinds", ArrayType(StringType()))
+    schema = StructType([*documents.schema.fields, StructField("n_replaced", LongType()),
+                         StructField("kinds", ArrayType(StringType()))])
     return documents.mapInArrow(_replace(key, files, text_column), schema)
 
 
