@@ -71,7 +71,7 @@ def _repeated(size: int) -> Callable[[Batches], Batches]:
             for found in _sets(batch.column(0), size):
                 held.append(found)
                 total += len(found)
-                if total >= 4 * _RUN:
+                if total >= 2 * _RUN:
                     yield flush()
                     held, total = [], 0
         if held:

@@ -37,7 +37,7 @@ MIN_BYTES = 200
 BROADCAST_SPANS = 1 << 21
 
 _ANCHOR = 64
-_RUN = 1 << 20
+_RUN = 1 << 19
 _NO_ID = -(1 << 63)
 
 Batches = Iterator[pa.RecordBatch]
