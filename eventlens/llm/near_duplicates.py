@@ -28,15 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components, rows_with, saved
+from eventlens.llm.counts import PACKED, dealt_counts, packed_rows, write_counts, written
+from eventlens.llm.files import Table, new_folder
 from eventlens.llm.textbytes import from_planes, ngram_hashes, planes, slices, word_hashes
 from eventlens.session import table_path
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
-# The table of common shingles only sets the matching order; 16 bytes an entry go to every worker.
-COMMON_SHINGLES = 1 << 20
-
 _RUN = 1 << 21
 _PAIRS = 1 << 22
 
@@ -56,16 +55,15 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(words[first:end], max(1, end - first)) ^ np.uint64(end - first)
 
 
-def _repeated(size: int) -> Callable[[Batches], Batches]:
+def _repeated(size: int, shards: int) -> Callable[[Batches], Batches]:
     """Shingles that occur in several documents of a run of documents, with their number."""
     def count(batches: Batches) -> Batches:
         held, total = [], 0
 
         def flush() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            common = counts > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[common].view(np.int64)), pa.array(counts[common])], ["shingle", "n"])
+            found, counts = found[counts > 1], counts[counts > 1]
+            return packed_rows(dealt_counts(found, counts, found >> np.uint64(32), shards, 1 << 32))
 
         for batch in batches:
             for found in _sets(batch.column(0), size):
@@ -79,42 +77,45 @@ def _repeated(size: int) -> Callable[[Batches], Batches]:
     return count
 
 
-def common_shingles(texts: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles over all rows of one text column, sorted, and how many documents hold each."""
-    top = (texts.mapInArrow(_repeated(size), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    keys = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy(np.int64)[order]
+def common_shingles(texts: DataFrame, size: int = SHINGLE_WORDS) -> list[str]:
+    """Files of the shingles that documents of one text column share, with about how many hold each."""
+    total = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    folder = new_folder(texts.sparkSession, "common-shingles")
+    shards = 1 + total // (64 * _RUN)
+    return [x.file for x in written(texts.mapInArrow(_repeated(size, shards), PACKED).groupBy("shard")
+                                    .applyInArrow(write_counts(folder), PACKED))]
 
 
-def _prefixes(size: int, percent: int, common) -> Callable[[Batches], Batches]:
+def _prefixes(size: int, percent: int, common: list[str]) -> Callable[[Batches], Batches]:
     def emit(batches: Batches) -> Batches:
-        keys, counts = common.value
+        table = Table(common, 1)
         for batch in batches:
-            sizes, set_keys, heads, prefixes, prefix_keys = [], [], [], [], []
-            for found in _sets(batch.column(1), size):
-                length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                prefix = found
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                    often = np.where(keys[at] == found, counts[at], 0)
-                    if often.any():
-                        prefix = found[np.argsort(often, kind="stable")]
-                prefix = prefix[:length].tobytes()
-                sizes.append(len(found))
-                set_keys.append(blake2b(found.tobytes(), digest_size=16).digest())
-                heads.append(found[:3].view(np.int64))
-                prefixes.append(prefix)
-                prefix_keys.append(blake2b(prefix, digest_size=16).digest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()),
-                 pa.array(heads, pa.list_(pa.int64())), pa.array(prefixes, pa.binary()),
-                 pa.array(prefix_keys, pa.binary())],
-                ["id", "n", "set_key", "heads", "prefix", "prefix_key"])
+            held, total, first = [], 0, 0
+            for row, found in enumerate(_sets(batch.column(1), size), 1):
+                held.append(found)
+                total += len(found)
+                if total >= _RUN // 2 or row == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(first, row - first), *_shingled(held, percent, table)],
+                        ["id", "n", "set_key", "heads", "prefix", "prefix_key"])
+                    held, total, first = [], 0, row
     return emit
 
 
+def _shingled(sets: list[np.ndarray], percent: int, common: Table) -> list[pa.Array]:
+    """Size, digest, three smallest hashes, prefix and prefix digest of each set; shared shingles come last."""
+    distinct, back = np.unique(np.concatenate(sets), return_inverse=True)
+    often = np.split(common.find(distinct)[1][0][back], np.cumsum([len(x) for x in sets])[:-1])
+    prefixes = []
+    for found, counts in zip(sets, often):
+        length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+        prefixes.append((found[np.argsort(counts, kind="stable")] if counts.any() else found)[:length].tobytes())
+    return [pa.array([len(x) for x in sets], pa.int64()),
+            pa.array([blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
+            pa.array([x[:3].view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(prefixes, pa.binary()),
+            pa.array([blake2b(x, digest_size=16).digest() for x in prefixes], pa.binary())]
+
+
 def _whole_sets(size: int) -> Callable[[Batches], Batches]:
     def emit(batches: Batches) -> Batches:
         for batch in batches:
@@ -233,8 +234,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     wherever one of its texts is. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    context = documents.sparkSession.sparkContext
-    common = context.broadcast(common_shingles(texts.select("text"), shingle_words))
+    common = common_shingles(texts.select("text"), shingle_words)
     hashed = saved(texts.mapInArrow(
         _prefixes(shingle_words, similar_percent, common),
         "id long, n long, set_key binary, heads array<long>, prefix binary, prefix_key binary"))

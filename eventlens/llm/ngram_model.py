@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import saved
+from eventlens.llm.counts import PACKED, dealt_counts, merged_counts, packed_rows, write_counts, written
 from eventlens.llm.files import Table, new_folder, write_file
-from eventlens.llm.textbytes import from_planes, planes, slices, word_hashes
+from eventlens.llm.textbytes import slices, word_hashes
 from eventlens.session import table_path
 
 ORDER = 2
@@ -27,7 +28,6 @@ _END = np.uint64(0x656E64)
 _RUN = 1 << 21
 
 Batches = Iterator[pa.RecordBatch]
-_PACKED = "shard int, keys binary, counts binary, file string, contexts string, stats array<long>"
 
 
 def _runs(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
@@ -47,47 +47,14 @@ def _runs(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         yield ids, np.concatenate(held), np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
 
 
-def _dealt(keys: np.ndarray, counts: np.ndarray, lead: np.ndarray, shards: int, size: int) -> list[dict]:
-    """Ascending keys and their counts, packed by shard; ``lead`` below ``size`` orders the shards."""
-    bounds = np.searchsorted(lead, -(-np.arange(shards + 1) * size // shards).astype(np.uint64))
-    return [{"shard": i, "keys": planes(keys[a:b]), "counts": planes(counts[a:b].astype(np.uint64))}
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-
-
-def _batch(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
-
-
-_SCHEMA = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("file", pa.string()),
-                     ("contexts", pa.string()), ("stats", pa.list_(pa.int64()))])
-
-
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate([from_planes(x.as_buffer(), np.uint64) for x in table.column(c)])
-                    for c in ("keys", "counts"))
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first)
-
-
 def _count_words(shards: int) -> Callable[[Batches], Batches]:
     def count(batches: Batches) -> Batches:
         for _, words, _ in _runs(batches):
             keys, counts = np.unique(words, return_counts=True)
-            yield _batch(_dealt(keys, counts, keys >> np.uint64(32), shards, 1 << 32))
+            yield packed_rows(dealt_counts(keys, counts, keys >> np.uint64(32), shards, 1 << 32))
     return count
 
 
-def _write_words(folder: str) -> Callable[[pa.Table], pa.Table]:
-    def write(table: pa.Table) -> pa.Table:
-        keys, counts = _merged(table)
-        file = write_file(folder, "words", keys, counts)
-        return pa.Table.from_batches([_batch([{"shard": table.column("shard")[0].as_py(), "file": file,
-                                               "stats": [len(keys), int(counts.sum())]}])])
-    return write
-
-
 def _numbers(words: np.ndarray, table: Table, types: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's word number, or ``types`` + 1 for unknown words, and how often training texts have it."""
     distinct, back = np.unique(words, return_inverse=True)
@@ -112,14 +79,14 @@ def _count_grams(words: list[str], order: int, types: int, shards: int) -> Calla
         for _, tokens, offsets in _runs(batches):
             keys = _grams(_numbers(tokens, table, types)[0], offsets, order, types)
             keys, counts = np.unique(keys, return_counts=True)
-            yield _batch(_dealt(keys, counts, keys >> np.uint64(64 // order * (order - 1)), shards, types + 2))
+            yield packed_rows(dealt_counts(keys, counts, keys >> np.uint64(64 // order * (order - 1)), shards, types + 2))
     return count
 
 
 def _write_grams(folder: str, level: int, bits: int, types: int, shards: int) -> Callable[[pa.Table], pa.Table]:
     """Write one range of n-grams of ``level`` words, and deal out how many words precede each shorter n-gram."""
     def write(table: pa.Table) -> pa.Table:
-        keys, counts = _merged(table)
+        keys, counts = merged_counts(table)
         context = keys >> np.uint64(bits) if level > 1 else np.zeros(len(keys), np.uint64)
         first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
         smoothing = [np.add.reduceat(x.astype(np.uint64), first) for x in (
@@ -130,8 +97,8 @@ def _write_grams(folder: str, level: int, bits: int, types: int, shards: int) ->
         if level > 1:
             rest = keys & np.uint64((1 << bits * (level - 1)) - 1)
             rest, before = np.unique(rest, return_counts=True)
-            out += _dealt(rest, before, rest >> np.uint64(bits * (level - 2)), shards, types + 2)
-        return pa.Table.from_batches([_batch(out)])
+            out += dealt_counts(rest, before, rest >> np.uint64(bits * (level - 2)), shards, types + 2)
+        return pa.Table.from_batches([packed_rows(out)])
     return write
 
 
@@ -186,21 +153,18 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     size = texts.agg(F.sum(F.octet_length(texts.columns[1]))).first()[0] or 0
     shards = 1 + size // (8 * _RUN)
 
-    def files(frame: DataFrame) -> list:
-        return frame.where("file is not null").select("shard", "file", "contexts", "stats").orderBy("shard").collect()
-
-    words = files(texts.mapInArrow(_count_words(shards), _PACKED).groupBy("shard")
-                  .applyInArrow(_write_words(folder), _PACKED))
+    words = written(texts.mapInArrow(_count_words(shards), PACKED).groupBy("shard")
+                  .applyInArrow(write_counts(folder), PACKED))
     types, tokens = (sum(x.stats[i] for x in words) for i in (0, 1))
     bits = 64 // order
     if types + 2 > 1 << bits:
         raise ValueError(f"{types} distinct words don't fit an n-gram model of order {order}: {bits} bits a word")
     word_files, levels = [x.file for x in words], []
-    packed = texts.mapInArrow(_count_grams(word_files, order, types, shards), _PACKED)
+    packed = texts.mapInArrow(_count_grams(word_files, order, types, shards), PACKED)
     for level in range(order, 0, -1):
         packed = saved(packed.groupBy("shard").applyInArrow(
-            _write_grams(folder, level, bits, types, shards), _PACKED))
-        parts = files(packed)
+            _write_grams(folder, level, bits, types, shards), PACKED))
+        parts = written(packed)
         stats = np.array([x.stats for x in parts] or [[0] * 8]).sum(axis=0).tolist()
         levels.insert(0, {"files": [x.file for x in parts], "contexts": [x.contexts for x in parts],
                           "discounts": discounts(*stats[:4]), "all": stats[4:]})
