@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.textbytes import Slice, prefix_sums, slices, span_hashes, spans
+from eventlens.llm.textbytes import Slice, prefix_sums, slices, span_hashes
 from eventlens.session import table_path
 
 # Labelled rows that the network is fitted on, at most; the collected features take 524 bytes a row.
@@ -25,6 +25,7 @@ TRAINING_ROWS = 20_000
 KEPT_FROM = 0.3
 
 _ROWS, _SIZE, _BLOCKS, _NEAR = 1 << 15, 64, 16, 3
+_RUN = 1 << 22
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,40 +39,44 @@ _KIND[[*range(9, 14), 32]] = 0
 def _tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """The hash row of each token of a slice, and the index of each text's first token (one more at the end)."""
     kind = _KIND[part.data]
-    found = [spans(kind == k, part.offsets)[:2] for k in (1, 2, 3)]
-    starts, ends = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], ends[order]
+    new = np.ones(len(kind) + 1, bool)
+    np.not_equal(kind[1:], kind[:-1], out=new[1:-1])
+    new[part.offsets] = True
+    edges = np.flatnonzero(new)
+    word = kind[edges[:-1]] > 0
+    starts, ends = edges[:-1][word], edges[1:][word]
     hashes = span_hashes(prefix_sums(part.data), starts, ends)
     return (hashes >> np.uint64(64 - 15)).astype(np.int64), np.searchsorted(starts, part.offsets)
 
 
-def _index_vectors() -> np.ndarray:
-    """Eight random signs in each row, from a fixed seed."""
+def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Eight places in the vector for each row, and a sign for each, from a fixed seed."""
     random = np.random.default_rng(7)
-    out = np.zeros((_ROWS, _SIZE), np.float32)
-    for _ in range(8):
-        out[np.arange(_ROWS), random.integers(0, _SIZE, _ROWS)] += random.choice([-1, 1], _ROWS)
-    return out
+    return random.integers(0, _SIZE, (8, _ROWS)), random.choice([-1.0, 1.0], (8, _ROWS))
 
 
 def _sum_neighbours(batches: Batches) -> Batches:
-    index, total = _index_vectors(), np.zeros((_ROWS, _SIZE), np.float64)
+    places, signs = _index_vectors()
+    total, held = np.zeros(_ROWS * _SIZE), []
+
+    def add() -> None:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        word, near = np.divmod(pairs, _ROWS)
+        for place, sign in zip(places, signs):
+            np.add(total, np.bincount(word * _SIZE + place[near], sign[near] * counts, len(total)), out=total)
+        held.clear()
+
     for batch in batches:
         for part in slices(batch.column(0)):
             rows, texts = _tokens(part)
-            if len(rows) < 2:
-                continue
-            inner = np.ones(len(rows) - 1, bool)
+            inner = np.ones(max(0, len(rows) - 1), bool)
             inner[texts[1:-1][(texts[1:-1] > 0) & (texts[1:-1] < len(rows))] - 1] = False
             left, right = rows[:-1][inner], rows[1:][inner]
-            word, near = np.concatenate((left, right)), np.concatenate((right, left))
-            pairs, counts = np.unique(word * _ROWS + near, return_counts=True)
-            if not len(pairs):
-                continue
-            word, near = np.divmod(pairs, _ROWS)
-            first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-            total[word[first]] += np.add.reduceat(index[near] * counts[:, None].astype(np.float32), first)
+            held += left * _ROWS + right, right * _ROWS + left
+            if sum(map(len, held)) >= _RUN:
+                add()
+    if held:
+        add()
     for block, rows in enumerate(np.split(total, _BLOCKS)):
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "rows": [rows.tobytes()]})
 
@@ -98,18 +103,13 @@ def _pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     out = np.zeros((len(column), 2 * _SIZE + _NEAR), np.float32)
     for part in slices(column):
         rows, texts = _tokens(part)
-        full = np.flatnonzero(np.diff(texts))
-        if len(full):
-            found = vectors[rows]
-            for half, values in enumerate((found, found * found)):
-                means = np.add.reduceat(values, texts[full]) / np.diff(texts)[full, None]
-                out[part.first + full, half * _SIZE:(half + 1) * _SIZE] = means
-            text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-            for apart in range(1, _NEAR + 1):
-                alike = np.zeros(len(rows), np.float32)
-                alike[apart:] = np.einsum("ij,ij->i", found[apart:], found[:-apart]) * (text[apart:] == text[:-apart])
-                out[part.first + full, 2 * _SIZE + apart - 1] = (np.add.reduceat(alike, texts[full])
-                                                                 / np.diff(texts)[full])
+        for text, first, end in zip(range(part.first, part.last), texts[:-1].tolist(), texts[1:].tolist()):
+            if first < end:
+                found = vectors[rows[first:end]]
+                out[text, :_SIZE] = np.ones(end - first, np.float32) @ found
+                out[text, _SIZE:2 * _SIZE] = np.einsum("ij,ij->j", found, found)
+                out[text, 2 * _SIZE:] = [np.vdot(found[apart:], found[:-apart]) for apart in range(1, _NEAR + 1)]
+                out[text] /= end - first
     return out
 
 
