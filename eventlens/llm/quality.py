@@ -10,10 +10,11 @@ temperature is fitted on rows kept out of its training.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ KEPT_FROM = 0.3
 
 _ROWS, _SIZE, _BLOCKS, _NEAR = 1 << 15, 64, 16, 3
 _RUN = 1 << 22
+# Partial sums of one megabyte that one task adds up.
+_SUMMED = 64
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -78,20 +81,27 @@ def _sum_neighbours(batches: Batches) -> Batches:
     if held:
         add()
     for block, rows in enumerate(np.split(total, _BLOCKS)):
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "rows": [rows.tobytes()]})
+        yield pa.RecordBatch.from_pydict({
+            "block": pa.array([block], pa.int32()), "task": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "rows": [rows.tobytes()]})
 
 
 def _sum_blocks(table: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in table.column("rows"))
-    return pa.table({"block": table.column("block").slice(0, 1), "rows": [total.tobytes()]})
+    return pa.table({"block": table.column("block").slice(0, 1), "task": table.column("task").slice(0, 1),
+                     "rows": [total.tobytes()]})
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
     """One vector per hash row, from the neighbours of every token in one text column; 8 MB at any corpus size."""
-    blocks = (texts.mapInArrow(_sum_neighbours, "block int, rows binary").groupBy("block")
-              .applyInArrow(_sum_blocks, "block int, rows binary").collect())
+    schema = "block int, task int, rows binary"
+    blocks, tasks = texts.mapInArrow(_sum_neighbours, schema), texts.rdd.getNumPartitions()
+    while tasks > 1:
+        blocks = (blocks.withColumn("task", (F.col("task") / _SUMMED).cast("int")).groupBy("block", "task")
+                  .applyInArrow(_sum_blocks, schema))
+        tasks = -(-tasks // _SUMMED)
     out = np.zeros((_BLOCKS, _ROWS // _BLOCKS * _SIZE))
-    for row in blocks:
+    for row in blocks.collect():
         out[row.block] = np.frombuffer(row.rows)
     out = out.reshape(_ROWS, _SIZE)
     length = np.linalg.norm(out, axis=1, keepdims=True)
