@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_hour_start
 from eventlens.operators.sequences import first_following
 from eventlens.operators.watermark import with_prior_max
-from eventlens.session import run_folder
+from eventlens.session import read_written, run_folder
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
@@ -97,10 +97,8 @@ FIRSTS_SCHEMA = ("order_id long, c struct<epoch_s: long, seq: long>, "
                  "p struct<epoch_s: long, seq: long, tx_id: string>")
 
 
-def merge_firsts(current: DataFrame | None, slice_firsts: DataFrame) -> DataFrame:
+def merge_firsts(current: DataFrame, slice_firsts: DataFrame) -> DataFrame:
     """Combine first events: the earlier of each side wins, so merging is idempotent."""
-    if current is None:
-        return slice_firsts
     both = current.alias("a").join(slice_firsts.alias("b"), on="order_id", how="full_outer")
 
     def earlier(field: str):
@@ -130,28 +128,18 @@ class OrderStatusTable:
         self.log = f"{self.root}/slices"
 
     def merged_slices(self) -> set[str]:
-        try:
-            return {r.slice_id for r in self.spark.read.schema("slice_id string").parquet(self.log).collect()}
-        except Exception:
-            return set()
+        return {r.slice_id for r in read_written(self.spark, self.log, "slice_id string").collect()}
 
-    def firsts(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(FIRSTS_SCHEMA + ", part long").parquet(self.table)
-        except Exception:
-            return None
+    def firsts(self) -> DataFrame:
+        return read_written(self.spark, self.table, FIRSTS_SCHEMA + ", part long")
 
     def merge(self, slice_id: str, events: DataFrame) -> bool:
         if slice_id in self.merged_slices():
             return False
         part = int_floor_div(F.col("order_id"), self.width)
         incoming = first_events(events).withColumn("part", part)
-        current = self.firsts()
-        if current is not None:
-            # One row per touched partition: never more rows than the table has
-            # partition folders, so it is broadcast and prunes the scan.
-            touched = incoming.select("part").distinct()
-            current = current.join(F.broadcast(touched), "part", "left_semi").drop("part")
+        touched = incoming.select("part").distinct()
+        current = self.firsts().join(touched, "part", "left_semi").drop("part")
         merged = merge_firsts(current, incoming.drop("part")).withColumn("part", part)
         staging = f"{self.root}/staging/{slice_id}"
         merged.write.mode("overwrite").parquet(staging)
@@ -162,15 +150,14 @@ class OrderStatusTable:
         return True
 
     def status(self, within: int = PAY_WITHIN_S) -> DataFrame:
-        firsts = self.firsts()
-        if firsts is None:
-            return self.spark.createDataFrame([], STATUS_SCHEMA)
-        return classify(firsts.drop("part"), within)
+        return classify(self.firsts().drop("part"), within)
 
 
 def seq_slices(orders: DataFrame, count: int) -> list[tuple[int, int]]:
     """``count`` consecutive ``seq`` ranges covering the table (one small aggregate job)."""
     bounds = orders.agg(F.min("seq"), F.max("seq")).first()
+    if bounds[0] is None:
+        return []
     lo, hi = int(bounds[0]), int(bounds[1])
     step = max(1, (hi - lo + count) // count)
     return [(start, min(start + step - 1, hi)) for start in range(lo, hi + 1, step)]

@@ -25,6 +25,20 @@ def parse_time_utc(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(TIME_PATTERN + " Z"))
 
 
+def _split(raw: DataFrame, line_col: str) -> DataFrame:
+    """The fields of each line as ``parts``.
+
+    Exploding an array of one keeps the optimiser from copying the expression
+    into every filter that uses a field, so each line is split once.
+    """
+    return raw.select("*", F.explode(F.array(F.split(strip_one_cr(F.col(line_col)), " ", -1))).alias("parts"))
+
+
+def _timed(split: DataFrame) -> DataFrame:
+    """The parsed ``time``, computed once per line that filters on other fields let through."""
+    return split.select("*", F.explode(F.array(parse_time_utc(F.get("parts", F.lit(3))))).alias("time"))
+
+
 def parse_access_log(raw: DataFrame, line_col: str = "line", with_reason: bool = False) -> DataFrame:
     """One row per input row: ``offset, ip, user_ref, ts, method, url, valid``.
 
@@ -33,11 +47,9 @@ def parse_access_log(raw: DataFrame, line_col: str = "line", with_reason: bool =
     ignored. Invalid rows keep their offset and have null fields.
     ``with_reason`` adds the raw ``line`` and a ``reason`` for invalid rows.
     """
-    line = strip_one_cr(F.col(line_col))
-    parts = F.split(line, " ", -1)
-    ts = parse_time_utc(F.get(parts, 3))
-    valid = F.col(line_col).isNotNull() & (F.size(parts) >= MIN_FIELDS) & ts.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
+    raw = _timed(_split(raw, line_col))
+    parts, ts = F.col("parts"), F.col("time")
+    valid = F.coalesce((F.size(parts) >= MIN_FIELDS) & ts.isNotNull(), F.lit(False))
 
     def field(i: int) -> Column:
         return F.when(valid, F.get(parts, i))
@@ -59,6 +71,9 @@ def parse_access_log(raw: DataFrame, line_col: str = "line", with_reason: bool =
     return raw.select(*cols)
 
 
-def requests(raw: DataFrame) -> DataFrame:
-    """Only the usable requests: valid parsed lines."""
-    return parse_access_log(raw).where("valid").drop("valid")
+def requests(raw: DataFrame, line_col: str = "line") -> DataFrame:
+    """Only the usable requests: valid parsed lines. Filters on their fields run before times are parsed."""
+    field = lambda i: F.get("parts", F.lit(i))
+    return (_timed(_split(raw, line_col).where(F.size("parts") >= MIN_FIELDS)).where("time is not null")
+            .select("offset", field(0).alias("ip"), field(1).alias("user_ref"), F.col("time").alias("ts"),
+                    field(5).alias("method"), field(6).alias("url")))

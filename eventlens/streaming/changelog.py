@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import duration_micros, int_floor_div
 from eventlens.operators.ranking import rank_by_count
 from eventlens.operators.windows import sliding_counts_from_panes
+from eventlens.session import path_exists, read_written
 
 
 def ranking_changes(previous: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,10 +61,9 @@ class RankingChangelogSink:
         return rank_by_count(windows, self.tie_keys, self.n).select(*self.columns)
 
     def _previous(self, batch_id: int, lo_us: int, hi_us: int) -> DataFrame:
-        try:
-            snaps = self.spark.read.parquet(f"{self.folder}/snapshots")
-        except Exception:
+        if not path_exists(self.spark, f"{self.folder}/snapshots"):
             return self.spark.createDataFrame([], self._ranking(lo_us, lo_us).schema)
+        snaps = self.spark.read.parquet(f"{self.folder}/snapshots")
         w_end = F.unix_micros("window_end")
         snaps = snaps.where((F.col("batch") < batch_id) & (w_end >= lo_us) & (w_end <= hi_us))
         newest = F.max("batch").over(Window.partitionBy("window_end"))
@@ -84,17 +84,11 @@ class RankingChangelogSink:
 
     def latest(self, schema: str) -> DataFrame:
         """The current ranking: for every window, the rows of its newest snapshot."""
-        try:
-            snaps = self.spark.read.schema(f"{schema}, batch long").parquet(f"{self.folder}/snapshots")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        snaps = read_written(self.spark, f"{self.folder}/snapshots", f"{schema}, batch long")
         newest = F.max("batch").over(Window.partitionBy("window_end"))
         return snaps.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
             .select(*self.columns)
 
     def changes(self, schema: str) -> DataFrame:
         """All changes so far, with their batch id."""
-        try:
-            return self.spark.read.schema(f"added boolean, {schema}, batch long").parquet(f"{self.folder}/changes")
-        except Exception:
-            return self.spark.createDataFrame([], f"added boolean, {schema}, batch long")
+        return read_written(self.spark, f"{self.folder}/changes", f"added boolean, {schema}, batch long")

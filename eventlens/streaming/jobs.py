@@ -12,26 +12,25 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_millis, from_epoch_seconds, utc_date_of_seconds
 from eventlens.operators.ranking import rank_by_count
-from eventlens.plans.orders import order_status
+from eventlens.plans.orders import OrderStatusTable
 from eventlens.plans.pages import PAGE_SLIDE, PAGE_WINDOW, get_requests
-from eventlens.plans.payments import payments
-from eventlens.session import run_folder
+from eventlens.session import read_written, run_folder
 from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import SCHEMAS, read_table
 from eventlens.streaming.changelog import RankingChangelogSink
-from eventlens.streaming.joins import RECONCILE_SCHEMA, reconcile_stream
 from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
+from eventlens.streaming.quota import ClickQuotaSink
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
-from eventlens.streaming.sinks import upsert_latest, write_batch_under_id
-from eventlens.streaming.stateful import (BLACKLIST_SCHEMA, LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_blacklist,
-                                          click_quota,
+from eventlens.streaming.settlement import SettlementSink, settlement_feed
+from eventlens.streaming.sinks import write_batch_under_id
+from eventlens.streaming.stateful import (LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_quota,
                                           failure_pattern_matches, flush_failure_patterns, flush_order_timeouts,
-                                          login_failure_warnings, order_status_updates, order_timeouts_stream)
+                                          login_failure_warnings, order_timeouts_stream)
 from eventlens.streaming.windowed import FLUSH_BATCH, ClosedWindowSink, pane_counts
 
 REPLAY_SLICES = 4
@@ -43,8 +42,8 @@ def replay_source(spark: SparkSession, tables_dir: str, table: str, order: str,
                   slices: int = REPLAY_SLICES) -> DataFrame:
     """Stage ``table`` in ``order`` under ``folder`` and stream it back, one slice per batch."""
     source = os.path.join(folder, "source")
-    stage_replay(read_table(spark, tables_dir, table), order, source, slices)
-    return read_replay(spark, source, SCHEMAS[table])
+    files = stage_replay(read_table(spark, tables_dir, table), order, source, slices)
+    return read_replay(spark, source, SCHEMAS[table], files)
 
 
 def run_window_job(spark: SparkSession, events: DataFrame, folder: str, keys: Sequence[str], time_col: str,
@@ -151,10 +150,7 @@ def _append_to(folder: str):
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch long").parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch long")
+    return read_written(spark, folder, schema + ", batch long")
 
 
 def run_stream_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,105 +166,36 @@ def run_stream_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_stream_ad_blacklist(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     folder = run_folder(spark, "stream_ad_blacklist")
     clicks = (replay_source(spark, tables_dir, "ad_clicks", "seq", folder)
-              .withColumn("day", utc_date_of_seconds("epoch_s"))
-              .withColumn("ts", from_epoch_seconds("epoch_s"))
-              .withWatermark("ts", "1 hour"))
-    out = os.path.join(folder, "warnings")
-    writer = click_blacklist(clicks, limit).writeStream.outputMode("append").foreachBatch(_append_to(out))
-    run_bounded(writer, os.path.join(folder, "checkpoint"))
-    cols = [c.split()[0] for c in BLACKLIST_SCHEMA.split(", ")]
-    return _read_batches(spark, out, BLACKLIST_SCHEMA).select(*cols)
+              .withColumn("day", utc_date_of_seconds("epoch_s")))
+    sink = ClickQuotaSink(spark, os.path.join(folder, "out"), limit)
+    run_bounded(clicks.writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.warnings()
 
 
+# Orders and payments ---------------------------------------------------------------------
 
-
-ORDER_UPDATE_COLUMNS = ["order_id", "status", "create_ts", "pay_ts"]
-
-
-def pending_order_statuses(spark: SparkSession, emitted: DataFrame, staged_orders: str) -> DataFrame:
-    """End of a bounded input: the status of orders with nothing emitted yet.
-
-    They are waiting for a deadline, and get the status an unbounded watermark
-    would give them (computed from their own events).
-    """
-    events = spark.read.schema(SCHEMAS["order_log"]).parquet(staged_orders)
-    pending = events.join(emitted.select("order_id").distinct(), "order_id", "left_anti")
-    return order_status(pending)
-
-
-def waiting_reconciliation_sides(spark: SparkSession, emitted: DataFrame, staged_orders: str,
-                                 staged_receipts: str) -> DataFrame:
-    """End of a bounded input: payments and receipts still waiting for a partner are unmatched."""
-    pay_side = emitted.where(F.col("status") != "unmatched_receipt").select("tx_id")
-    rec_side = emitted.where(F.col("status") != "unmatched_pay").select("tx_id")
-    first = Window.partitionBy("tx_id").orderBy("seq")
-    orders = spark.read.schema(SCHEMAS["order_log"]).parquet(staged_orders)
-    receipts = spark.read.schema(SCHEMAS["receipt_log"]).parquet(staged_receipts)
-    pays = (payments(orders).withColumn("_r", F.row_number().over(first)).where("_r = 1")
-            .join(pay_side, "tx_id", "left_anti")
-            .select("tx_id", "order_id", from_epoch_seconds("epoch_s").alias("pay_ts"),
-                    F.lit(None).cast("string").alias("pay_channel"),
-                    F.lit(None).cast("timestamp").alias("receipt_ts"), F.lit("unmatched_pay").alias("status")))
-    recs = (receipts.where(F.col("tx_id").isNotNull())
-            .withColumn("_r", F.row_number().over(first)).where("_r = 1")
-            .join(rec_side, "tx_id", "left_anti")
-            .select("tx_id", F.lit(None).cast("long").alias("order_id"),
-                    F.lit(None).cast("timestamp").alias("pay_ts"), "pay_channel",
-                    from_epoch_seconds("epoch_s").alias("receipt_ts"), F.lit("unmatched_receipt").alias("status")))
-    return pays.unionByName(recs)
-
-
-STATUS_TABLE_SCHEMA = "order_id long, status string, create_ts timestamp, pay_ts timestamp"
+def settle_orders(spark: SparkSession, tables_dir: str, folder: str) -> SettlementSink:
+    """Run both inputs through one settlement job, from where its checkpoint in ``folder`` stands."""
+    orders = replay_source(spark, tables_dir, "order_log", "seq", os.path.join(folder, "orders"))
+    receipts = replay_source(spark, tables_dir, "receipt_log", "seq", os.path.join(folder, "receipts"))
+    sink = SettlementSink(spark, os.path.join(folder, "out"))
+    run_bounded(settlement_feed(orders, receipts).writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink
 
 
 def run_stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status changes per order, upserted each micro-batch into a status table keyed by order.
-
-    Every batch's changes are also kept under the batch id (the change log);
-    the table holds the latest status of every order.
-    """
+    """The status table of a live job that merges each micro-batch of order events into it."""
     folder = run_folder(spark, "stream_order_status")
-    orders = (replay_source(spark, tables_dir, "order_log", "seq", folder)
-              .withColumn("ts", from_epoch_seconds("epoch_s"))
-              .withWatermark("ts", "1 hour"))
-    out, table = os.path.join(folder, "updates"), os.path.join(folder, "status")
-    schema = "order_id long, status string, create_ts timestamp, pay_ts timestamp, emitted_at_ms long"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        changes = spark.read.schema(schema).parquet(target).select(*ORDER_UPDATE_COLUMNS)
-        upsert_latest(spark, changes, table, "order_id", STATUS_TABLE_SCHEMA)
-
-    def end_of_input() -> None:
-        emitted = _read_batches(spark, out, schema)
-        pending = pending_order_statuses(spark, emitted, os.path.join(folder, "source"))
-        apply(pending.withColumn("emitted_at_ms", F.lit(None).cast("long")), FLUSH_BATCH)
-
-    writer = order_status_updates(orders).writeStream.outputMode("append").foreachBatch(apply)
-    run_bounded(writer, os.path.join(folder, "checkpoint"), end_of_input)
-    try:
-        return spark.read.schema(STATUS_TABLE_SCHEMA + ", part long").parquet(table).select(*ORDER_UPDATE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], STATUS_TABLE_SCHEMA)
+    orders = replay_source(spark, tables_dir, "order_log", "seq", folder)
+    table = OrderStatusTable(spark, os.path.join(folder, "status"))
+    writer = orders.writeStream.foreachBatch(lambda batch, batch_id: table.merge(f"batch-{batch_id}", batch) and None)
+    run_bounded(writer, os.path.join(folder, "checkpoint"))
+    return table.status()
 
 
 def run_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_reconcile")
-    orders = replay_source(spark, tables_dir, "order_log", "seq", os.path.join(folder, "orders"))
-    receipts = replay_source(spark, tables_dir, "receipt_log", "seq", os.path.join(folder, "receipts"))
-    out = os.path.join(folder, "reconciliation")
-    cols = [c.split()[0] for c in RECONCILE_SCHEMA.split(", ")]
-
-    def end_of_input() -> None:
-        emitted = _read_batches(spark, out, RECONCILE_SCHEMA)
-        (waiting_reconciliation_sides(spark, emitted, os.path.join(folder, "orders", "source"),
-                                      os.path.join(folder, "receipts", "source"))
-         .write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}"))
-
-    writer = reconcile_stream(orders, receipts).writeStream.outputMode("append").foreachBatch(_append_to(out))
-    run_bounded(writer, os.path.join(folder, "checkpoint"), end_of_input)
-    return _read_batches(spark, out, RECONCILE_SCHEMA).select(*cols)
+    """Payments and receipts of two streams, matched by the first of each per transaction."""
+    return settle_orders(spark, tables_dir, run_folder(spark, "stream_reconcile")).reconciliation()
 
 
 # Ingestion -----------------------------------------------------------------------------
@@ -351,54 +278,13 @@ def run_stream_hot_pages_live(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # All order outputs from one query -------------------------------------------------------
 
-ORDER_OUTPUTS_SCHEMA = ("output string, order_id long, tx_id string, status string, create_ts timestamp, "
-                        "pay_ts timestamp, pay_channel string, receipt_ts timestamp")
-# Output rows carry the micro-batch that wrote them: the latest status row per
-# order is its current status.
-
 
 def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status updates and reconciliation from one streaming query over both inputs.
-
-    Order events are read once per micro-batch and feed both the per-order
-    status tracker and the payment/receipt join; one ``foreachBatch`` routes
-    the two kinds of rows to their own folders.
-    """
-    folder = run_folder(spark, "order_events_to_status")
-    orders = replay_source(spark, tables_dir, "order_log", "seq", os.path.join(folder, "orders"))
-    receipts = replay_source(spark, tables_dir, "receipt_log", "seq", os.path.join(folder, "receipts"))
-    timed = orders.withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "1 hour")
-    status = order_status_updates(timed).select(
-        F.lit("status").alias("output"), "order_id", F.lit(None).cast("string").alias("tx_id"), "status",
-        "create_ts", "pay_ts", F.lit(None).cast("string").alias("pay_channel"),
-        F.lit(None).cast("timestamp").alias("receipt_ts"))
-    recon = reconcile_stream(orders, receipts).select(
-        F.lit("reconciliation").alias("output"), "order_id", "tx_id", "status",
-        F.lit(None).cast("timestamp").alias("create_ts"), "pay_ts", "pay_channel", "receipt_ts")
-    out = os.path.join(folder, "outputs")
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch={batch_id}")
-
-    cols = [c.split()[0] for c in ORDER_OUTPUTS_SCHEMA.split(", ")]
-    staged_orders = os.path.join(folder, "orders", "source")
-
-    def end_of_input() -> None:
-        emitted = _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA)
-        statuses = pending_order_statuses(spark, emitted.where(F.col("output") == "status"), staged_orders)
-        sides = waiting_reconciliation_sides(spark, emitted.where(F.col("output") == "reconciliation"),
-                                             staged_orders, os.path.join(folder, "receipts", "source"))
-        flushed = statuses.select(
-            F.lit("status").alias("output"), "order_id", F.lit(None).cast("string").alias("tx_id"), "status",
-            "create_ts", "pay_ts", F.lit(None).cast("string").alias("pay_channel"),
-            F.lit(None).cast("timestamp").alias("receipt_ts")).unionByName(sides.select(
-                F.lit("reconciliation").alias("output"), "order_id", "tx_id", "status",
-                F.lit(None).cast("timestamp").alias("create_ts"), "pay_ts", "pay_channel", "receipt_ts"))
-        route(flushed, FLUSH_BATCH)
-
-    run_bounded(status.unionByName(recon).writeStream.outputMode("append").foreachBatch(route),
-                os.path.join(folder, "checkpoint"), end_of_input)
-    return _read_batches(spark, out, ORDER_OUTPUTS_SCHEMA).select(*cols, "batch")
+    """Order statuses and reconciliation from one streaming query that reads both inputs once."""
+    sink = settle_orders(spark, tables_dir, run_folder(spark, "order_events_to_status"))
+    return sink.statuses().withColumn("output", F.lit("status")).unionByName(
+        sink.reconciliation().withColumn("output", F.lit("reconciliation")), allowMissingColumns=True).select(
+        "output", "order_id", "tx_id", "status", "create_ts", "pay_ts", "pay_channel", "receipt_ts")
 
 
 # Late requests -----------------------------------------------------------------------------

@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4, files_per_slice: int = 1) -> int:
+ROWS_PER_FILE = 1_000_000
+
+
+def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4,
+                 rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write ``df`` as ``slices`` consecutive ranges of the numeric column ``order``.
 
     Range bounds are approximate quantiles of ``order``, so slices hold
     similar numbers of rows even when a few values lie far away. Rows with a
-    null ``order`` go to the first slice. Each slice is written by its own job
-    as ``files_per_slice`` range-partitioned files, so file times follow the
-    order; read it back with ``files_per_batch=files_per_slice`` to replay one
-    slice per micro-batch. Returns the number of slices written.
+    null ``order`` go to the first slice. Each slice is written by its own job,
+    so file times follow the order, as equally many files for every slice: one
+    for some ``rows_per_file`` rows, dealt evenly, and sorted by ``order``.
+    Returns that number; ``read_replay`` with it gives one slice per
+    micro-batch.
     """
+    files = 1 + df.count() // (slices * rows_per_file)
     probs = [i / slices for i in range(1, slices)]
     cuts = sorted(set(df.approxQuantile(order, probs, 0.001))) if slices > 1 else []
     bounds: list[tuple[float | None, float | None]] = []
@@ -35,7 +41,7 @@ def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4, files_
         bounds.append((lower, cut))
         lower = cut
     bounds.append((lower, None))
-    written = 0
+    written = False
     for i, (lo, hi) in enumerate(bounds):
         part: Column = F.lit(True)
         if lo is not None:
@@ -47,15 +53,11 @@ def stage_replay(df: DataFrame, order: str, folder: str, slices: int = 4, files_
         chunk = df.where(part)
         if chunk.limit(1).count() == 0:
             continue
-        if files_per_slice == 1:
-            chunk = chunk.coalesce(1)
-        else:
-            chunk = chunk.repartitionByRange(files_per_slice, order)
-        chunk.sortWithinPartitions(order).write.mode("append").parquet(folder)
-        written += 1
-    if written == 0:
+        chunk.repartition(files).sortWithinPartitions(order).write.mode("append").parquet(folder)
+        written = True
+    if not written:
         df.limit(0).write.mode("append").parquet(folder)
-    return written
+    return files
 
 
 def read_replay(spark, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:

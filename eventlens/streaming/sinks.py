@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.time import int_floor_div
+from eventlens.session import read_written
 
 
 def write_batch_under_id(folder: str):
@@ -36,25 +37,15 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, table: str, key: str, sc
     Only partitions holding a key of ``rows`` are read and rewritten (staged
     first, then replaced with dynamic partition overwrite); a key's new row
     replaces its old one. Re-applying the same rows gives the same table.
+    Rows with other columns than the table's are refused before anything is
+    written.
     """
     part = int_floor_div(F.col(key), partition_width)
     incoming = rows.withColumn("part", part)
-    try:
-        current = spark.read.schema(f"{schema}, part long").parquet(table)
-        # One row per touched partition: bounded by the table's partition folders.
-        touched = incoming.select("part").distinct()
-        current = (current.join(F.broadcast(touched), "part", "left_semi")
-                   .join(incoming.select(key), key, "left_anti"))
-        merged = current.unionByName(incoming)
-    except Exception:
-        merged = incoming
+    touched = incoming.select("part").distinct()
+    merged = (read_written(spark, table, f"{schema}, part long").join(touched, "part", "left_semi")
+              .join(incoming.select(key), key, "left_anti").unionByName(incoming))
     staging = f"{table}-staging"
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.schema(f"{schema}, part long").parquet(staging).repartition("part")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table))
-
-
-def latest_per_key(updates: DataFrame, key: str, order: str = "batch") -> DataFrame:
-    """The last row per key in ``order``."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")

@@ -67,119 +67,6 @@ def login_failure_warnings(logins: DataFrame, gap: int = 2) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
-# Click quota per user, ad and UTC day ----------------------------------------
-
-BLACKLIST_SCHEMA = "user_id long, ad_id long, day date, blocked_at timestamp, message string"
-
-
-def click_blacklist(clicks: DataFrame, limit: int = 100, retain: str = "1 day") -> DataFrame:
-    """One warning per (user, ad, UTC day) when its ``limit + 1``-th click arrives (by ``seq``).
-
-    ``clicks`` must carry ``ts`` with a watermark. The per-day counter is
-    cleared by an event-time timer once the watermark passes the end of the
-    day plus ``retain``; clicks arriving later than that would start a fresh
-    count, so ``retain`` bounds the lateness the quota tolerates.
-    """
-    retain_ms = duration_micros(retain) // 1000
-    message = f"click limit of {limit} per day exceeded; further clicks blocked"
-
-    def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches)).sort_values("seq")
-        before = state.get[0] if state.exists else 0
-        after = before + len(rows)
-        state.update((after,))
-        day_end_ms = ((key[2] - EPOCH_DAY).days + 1) * SECONDS_PER_DAY * 1000
-        state.setTimeoutTimestamp(max(day_end_ms + retain_ms, state.getCurrentWatermarkMs() + 1))
-        if before <= limit < after:
-            nth = rows.iloc[limit - before]
-            yield pd.DataFrame({"user_id": [key[0]], "ad_id": [key[1]], "day": [key[2]],
-                                "blocked_at": [pd.Timestamp(int(nth["epoch_s"]), unit="s", tz="UTC")],
-                                "message": [message]})
-
-    return (clicks.select("seq", "user_id", "ad_id", "day", "epoch_s", "ts")
-            .groupBy("user_id", "ad_id", "day")
-            .applyInPandasWithState(count, BLACKLIST_SCHEMA, "clicks long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-# Order payment tracking --------------------------------------------------------
-
-ORDER_UPDATE_SCHEMA = ("order_id long, status string, create_ts timestamp, pay_ts timestamp, "
-                       "emitted_at_ms long")
-ORDER_STATE_SCHEMA = ("c_epoch long, c_seq long, p_epoch long, p_seq long, emitted string, "
-                      "last_epoch long")
-
-
-def order_status_updates(orders: DataFrame, within: int = 900, retain: str = "1 day") -> DataFrame:
-    """Status changes per order: a row whenever an order's status is decided or revised.
-
-    State per order: its first create and first pay (by ``(epoch_s, seq)``)
-    and the last status emitted. ``timeout`` is emitted when the watermark
-    passes the deadline (create + ``within``), ``paid_without_create`` when it
-    passes the pay + ``within`` with no create; a later pay or create revises
-    the status (``paid_late``, ``paid``). The latest row per order is the
-    order's status. State is dropped ``retain`` after the order's last event.
-    ``orders`` must carry ``ts`` with a watermark.
-    """
-    retain_ms = duration_micros(retain) // 1000
-    within_ms = within * 1000
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        c_e = c_s = p_e = p_s = last = None
-        emitted = None
-        if state.exists:
-            c_e, c_s, p_e, p_s, emitted, last = state.get
-        watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            rows = None
-        else:
-            rows = pd.concat(list(batches))
-            creates = rows[rows["event_type"] == "create"].sort_values(["epoch_s", "seq"])
-            pays = rows[rows["event_type"] == "pay"].sort_values(["epoch_s", "seq"])
-            if len(creates):
-                first = (int(creates["epoch_s"].iloc[0]), int(creates["seq"].iloc[0]))
-                if c_e is None or first < (c_e, c_s):
-                    c_e, c_s = first
-            if len(pays):
-                first = (int(pays["epoch_s"].iloc[0]), int(pays["seq"].iloc[0]))
-                if p_e is None or first < (p_e, p_s):
-                    p_e, p_s = first
-            newest = int(rows["epoch_s"].max())
-            last = newest if last is None else max(last, newest)
-
-        status = None
-        if c_e is not None and p_e is not None:
-            status = "paid" if p_e < c_e + within else "paid_late"
-        elif c_e is not None and watermark >= (c_e + within) * 1000:
-            status = "timeout"
-        elif p_e is not None and watermark >= (p_e + within) * 1000:
-            status = "paid_without_create"
-
-        expire_ms = (last or 0) * 1000 + within_ms + retain_ms
-        if rows is None and watermark >= expire_ms:
-            state.remove()
-        else:
-            state.update((c_e, c_s, p_e, p_s, status or emitted, last))
-            pending = [(t + within) * 1000 for t in (c_e, p_e) if t is not None and status is None]
-            next_timer = min(pending) if pending else expire_ms
-            state.setTimeoutTimestamp(max(next_timer, watermark + 1))
-        if status is not None and status != emitted:
-            yield pd.DataFrame({
-                "order_id": [key[0]], "status": [status],
-                "create_ts": [None if c_e is None else pd.Timestamp(c_e, unit="s", tz="UTC")],
-                "pay_ts": [None if p_e is None else pd.Timestamp(p_e, unit="s", tz="UTC")],
-                "emitted_at_ms": [max(watermark, 0)]})
-
-    return (orders.where(F.col("event_type").isin("create", "pay"))
-            .select("order_id", "event_type", "epoch_s", "seq", "ts")
-            .groupBy("order_id")
-            .applyInPandasWithState(track, ORDER_UPDATE_SCHEMA, ORDER_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
 # Event-time patterns: buffer until the watermark passes, then match in order ------------
 
 PATTERN_STATE_SCHEMA = ("buf_epoch array<long>, buf_seq array<long>, buf_state array<string>, "

@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_micros, int_floor_div
 from eventlens.operators.windows import sliding_counts_from_panes
+from eventlens.session import path_exists, read_written
+
+PROGRESS_SCHEMA = "max_pane_us long, closed_us long, batch long"
 
 
 def pane_counts(events: DataFrame, keys: Sequence[str], time_col: str, slide: str,
@@ -80,11 +83,8 @@ class ClosedWindowSink:
     def _load_progress(self) -> dict[int, tuple[int | None, int | None]]:
         """Progress per batch, read from storage once per sink (after a restart too)."""
         if self._progress is None:
-            try:
-                rows = self.spark.read.parquet(self._dir("progress")).collect()
-                self._progress = {r["batch"]: (r["max_pane_us"], r["closed_us"]) for r in rows}
-            except Exception:
-                self._progress = {}
+            rows = read_written(self.spark, self._dir("progress"), PROGRESS_SCHEMA).collect()
+            self._progress = {r["batch"]: (r["max_pane_us"], r["closed_us"]) for r in rows}
         return self._progress
 
     def _progress_before(self, batch_id: int) -> tuple[int | None, int | None]:
@@ -151,11 +151,8 @@ class ClosedWindowSink:
     def flush(self) -> None:
         """End of a bounded input: emit every window not emitted yet."""
         _, closed = self._progress_before(FLUSH_BATCH)
-        try:
-            self.spark.read.parquet(self._dir("panes"))
-        except Exception:
-            return
-        self._emit(self._windows(closed, None), FLUSH_BATCH)
+        if path_exists(self.spark, self._dir("panes")):
+            self._emit(self._windows(closed, None), FLUSH_BATCH)
 
     def _emit(self, rows: DataFrame, batch_id: int) -> None:
         target = f"{self._dir('windows')}/batch={batch_id}"
@@ -166,10 +163,7 @@ class ClosedWindowSink:
     def result(self, schema: str) -> DataFrame:
         """Everything emitted so far, with ``schema`` (the finisher's output columns)."""
         columns = [c.strip().split()[0] for c in schema.split(",")]
-        try:
-            return self.spark.read.schema(schema + ", batch long").parquet(self._dir("windows")).select(*columns)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_written(self.spark, self._dir("windows"), schema + ", batch long").select(*columns)
 
 
 # Folder suffix of the windows released at the end of a bounded input.

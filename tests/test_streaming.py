@@ -111,9 +111,7 @@ def test_combined_order_stream_gives_status_and_reconciliation(spark, data_dir):
 
     tables = os.path.join(data_dir, "odd")
     out = jobs.run_order_events_to_status(spark, tables)
-    from eventlens.streaming.sinks import latest_per_key
-
-    statuses = latest_per_key(out.where(F.col("output") == "status"), "order_id") \
+    statuses = out.where(F.col("output") == "status") \
         .select("order_id", "status", "create_ts", "pay_ts")
     assert Counter(tuple(r) for r in statuses.collect()) == \
         Counter(tuple(r) for r in orders.run_order_status(spark, tables).collect())
