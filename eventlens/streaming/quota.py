@@ -40,4 +40,5 @@ class ClickQuotaSink:
 
     def warnings(self) -> DataFrame:
         """All warnings so far."""
-        return read_written(self.spark, f"{self.folder}/warnings", WARNINGS_SCHEMA)
+        return read_written(self.spark, f"{self.folder}/warnings", WARNINGS_SCHEMA).select(
+            *QUOTA_GROUP, "blocked_at", "message")
