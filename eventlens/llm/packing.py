@@ -31,7 +31,7 @@ END_ID = 1
 # Windows of the largest size whose tokens make one step group.
 STEP_WINDOWS = 64
 
-_RUN_BYTES = 1 << 24
+_RUN_BYTES = 1 << 22
 _CACHED_PIECES = 1 << 20
 
 
