@@ -27,6 +27,7 @@ def dealt_counts(keys: np.ndarray, counts: np.ndarray, lead: np.ndarray, shards:
 
 
 def packed_rows(rows: list[dict]) -> pa.RecordBatch:
+    """Rows of the ``PACKED`` schema; fields that a row lacks are null."""
     return pa.RecordBatch.from_pylist(rows, SCHEMA)
 
 
@@ -35,6 +36,7 @@ SCHEMA = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.
 
 
 def merged_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of one range, with the sums of their counts."""
     keys, counts = (np.concatenate([from_planes(x.as_buffer(), np.uint64) for x in table.column(c)])
                     for c in ("keys", "counts"))
     order = np.argsort(keys)
@@ -44,11 +46,12 @@ def merged_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def write_counts(folder: str) -> Callable[[pa.Table], pa.Table]:
+    """Merge one range and write it; returns the file with its number of keys and the sum of all counts."""
     def write(table: pa.Table) -> pa.Table:
         keys, counts = merged_counts(table)
         file = write_file(folder, "words", keys, counts)
         return pa.Table.from_batches([packed_rows([{"shard": table.column("shard")[0].as_py(), "file": file,
-                                               "stats": [len(keys), int(counts.sum())]}])])
+                                                  "stats": [len(keys), int(counts.sum())]}])])
     return write
 
 
