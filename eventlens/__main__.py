@@ -76,11 +76,14 @@ JOBS = {
     "stream_ingest_access_log": live.run_stream_ingest_access_log,
     "hot_items_changelog": live.run_hot_items_changelog,
     "hot_pages_changelog": live.run_hot_pages_changelog,
+    "stream_hot_pages": live.run_stream_hot_pages,
+    "stream_hot_pages_sql": live.run_stream_hot_pages_sql,
+    "stream_hot_requests": live.run_stream_hot_requests,
     "stream_hot_pages_live": live.run_stream_hot_pages_live,
     "stream_late_requests": live.run_stream_late_requests,
-    "stream_failure_pattern_live": live.run_stream_failure_pattern_live,
-    "stream_order_timeouts_live": live.run_stream_order_timeouts_live,
-    "stream_clicks_by_province_live": live.run_stream_clicks_by_province_live,
+    "stream_failure_pattern": live.run_stream_failure_pattern,
+    "stream_order_timeouts": live.run_stream_order_timeouts,
+    "stream_clicks_by_province": live.run_stream_clicks_by_province,
     "stream_order_events_to_status": live.run_order_events_to_status,
     "replayed_hot_pages_sql": pages.run_replayed_hot_pages_sql,
     "replayed_hot_requests": pages.run_replayed_hot_requests,

@@ -14,7 +14,7 @@ it would run in a single task; here it is a two-level scan:
 3. the two are combined.
 
 The bucket table has at most ``(last position - first position) / bucket_size
-+ 1`` rows, a bound fixed by the chosen bucket size, so it is broadcast.
++ 1`` rows. Rows are already dealt out by bucket when it is joined to them.
 """
 
 from __future__ import annotations
@@ -46,6 +46,6 @@ def with_prior_max(df: DataFrame, order_col: str, value: Column, out_col: str,
     wb = Window.orderBy("_wm_bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_bucket.select("_wm_bucket", F.max("_wm_bmax").over(wb).alias("_wm_earlier"))
 
-    out = local.join(F.broadcast(earlier), on="_wm_bucket", how="left")
+    out = local.join(earlier, on="_wm_bucket", how="left")
     prior = F.greatest(F.col("_wm_local"), F.col("_wm_earlier"))
     return out.withColumn(out_col, prior).drop("_wm_bucket", "_wm_value", "_wm_local", "_wm_earlier")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_hour_start
@@ -58,6 +58,12 @@ def order_status(orders: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
     return classify(first_events(orders), within)
 
 
+def create_and_pay(orders: DataFrame) -> DataFrame:
+    """Per order with a create: the first one as ``start``, and the first pay after it as ``next``."""
+    return first_following(orders.where(_is("create") | _is("pay")), "order_id", ["epoch_s", "seq"],
+                           _is("create"), _is("pay"))
+
+
 def order_timeouts(orders: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
     """``order_id, status, deadline`` for each order with a create.
 
@@ -65,8 +71,11 @@ def order_timeouts(orders: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
     order) comes before the deadline, else ``timeout``; a pay stamped before
     its create does not count.
     """
-    matched = first_following(orders.where(_is("create") | _is("pay")), "order_id", ["epoch_s", "seq"],
-                              _is("create"), _is("pay"))
+    return paid_in_time(create_and_pay(orders), within)
+
+
+def paid_in_time(matched: DataFrame, within: int) -> DataFrame:
+    """``order_id, status, deadline`` of the rows of ``create_and_pay``."""
     deadline = F.col("start.epoch_s") + within
     paid = F.col("next").isNotNull() & (F.col("next.epoch_s") < deadline)
     return matched.select("order_id", F.when(paid, "paid").otherwise("timeout").alias("status"),
@@ -120,6 +129,8 @@ class OrderStatusTable:
     partitions it touches, not with the whole table.
     """
 
+    schema = FIRSTS_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, partition_width: int = 1 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -131,19 +142,22 @@ class OrderStatusTable:
         return {r.slice_id for r in read_written(self.spark, self.log, "slice_id string").collect()}
 
     def firsts(self) -> DataFrame:
-        return read_written(self.spark, self.table, FIRSTS_SCHEMA + ", part long")
+        return read_written(self.spark, self.table, self.schema + ", part long")
+
+    def fold(self, current: DataFrame, events: DataFrame) -> DataFrame:
+        """The rows of ``current`` after ``events``."""
+        return merge_firsts(current, first_events(events))
 
     def merge(self, slice_id: str, events: DataFrame) -> bool:
         if slice_id in self.merged_slices():
             return False
         part = int_floor_div(F.col("order_id"), self.width)
-        incoming = first_events(events).withColumn("part", part)
-        touched = incoming.select("part").distinct()
+        touched = events.where(_is("create") | _is("pay")).select(part.alias("part")).distinct()
         current = self.firsts().join(touched, "part", "left_semi").drop("part")
-        merged = merge_firsts(current, incoming.drop("part")).withColumn("part", part)
+        merged = self.fold(current, events).withColumn("part", part)
         staging = f"{self.root}/staging/{slice_id}"
         merged.write.mode("overwrite").parquet(staging)
-        (self.spark.read.schema(FIRSTS_SCHEMA + ", part long").parquet(staging)
+        (self.spark.read.schema(self.schema + ", part long").parquet(staging)
          .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(self.table))
         self.spark.createDataFrame([(slice_id,)], "slice_id string").write.mode("append").parquet(self.log)
@@ -153,6 +167,24 @@ class OrderStatusTable:
         return classify(self.firsts().drop("part"), within)
 
 
+class OrderDeadlineTable(OrderStatusTable):
+    """The first create and the first pay after it of every order, for events that come in time order."""
+
+    schema = "order_id long, start struct<epoch_s: long, seq: long>, next struct<epoch_s: long, seq: long>"
+
+    def fold(self, current: DataFrame, events: DataFrame) -> DataFrame:
+        known = current.select("order_id", F.inline(F.array(
+            F.struct(F.lit("create").alias("event_type"), F.col("start").alias("at")),
+            F.struct(F.lit("pay").alias("event_type"), F.col("next").alias("at")))))
+        known = known.where("at is not null").select("order_id", "event_type", "at.epoch_s", "at.seq")
+        return create_and_pay(known.unionByName(events.select(*known.columns)))
+
+    def status(self, within: int = PAY_WITHIN_S, where: Column | None = None) -> DataFrame:
+        """``order_id, status, deadline`` of all orders, or of those ``where`` holds."""
+        orders = self.firsts().drop("part")
+        return paid_in_time(orders if where is None else orders.where(where), within)
+
+
 def seq_slices(orders: DataFrame, count: int) -> list[tuple[int, int]]:
     """``count`` consecutive ``seq`` ranges covering the table (one small aggregate job)."""
     bounds = orders.agg(F.min("seq"), F.max("seq")).first()

@@ -89,13 +89,17 @@ def late_page_events(parsed: DataFrame, size: str = PAGE_WINDOW, slide: str = PA
 
     ``parsed`` is the output of ``parse_access_log`` (valid and invalid rows).
     """
-    slide_s, size_s = duration_seconds(slide), duration_seconds(size)
-    allowance = duration_seconds(out_of_orderness) + duration_seconds(lateness)
     rows = get_requests(with_arrival_watermark(parsed).where("valid"), suffixes)
-    t = F.unix_seconds("ts")
-    last_end = int_floor_div(t, slide_s) * slide_s + size_s
-    return (rows.where(last_end + allowance <= F.col("max_seen"))
-            .select("offset", "ip", "url", "ts"))
+    return past_all_windows(rows, size, slide, out_of_orderness, lateness)
+
+
+def past_all_windows(requests: DataFrame, size: str, slide: str, out_of_orderness: str,
+                     lateness: str) -> DataFrame:
+    """``offset, ip, url, ts`` of requests that arrived when all their windows were closed, by ``max_seen``."""
+    slide_s = duration_seconds(slide)
+    allowance = duration_seconds(out_of_orderness) + duration_seconds(lateness)
+    last_end = int_floor_div(F.unix_seconds("ts"), slide_s) * slide_s + duration_seconds(size)
+    return requests.where(last_end + allowance <= F.col("max_seen")).select("offset", "ip", "url", "ts")
 
 
 def replayed_hot_pages(parsed: DataFrame, n: int = 5, size: str = PAGE_WINDOW, slide: str = PAGE_SLIDE,

@@ -15,23 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import from_epoch_millis, from_epoch_seconds, utc_date_of_seconds
+from eventlens.functions.time import from_epoch_millis, from_epoch_seconds
+from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES
 from eventlens.operators.ranking import rank_by_count
+from eventlens.plans.ads import CLICK_LIMIT, PROVINCE_SLIDE, PROVINCE_WINDOW, with_day
 from eventlens.plans.orders import OrderStatusTable
-from eventlens.plans.pages import PAGE_SLIDE, PAGE_WINDOW, get_requests
+from eventlens.plans.pages import (ALLOWED_LATENESS, OUT_OF_ORDERNESS, PAGE_SLIDE, PAGE_WINDOW, get_requests,
+                                   past_all_windows)
 from eventlens.session import read_written, run_folder
 from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import SCHEMAS, read_table
+from eventlens.streaming.arrivals import ArrivalClock, ArrivalWindowSink, FailurePatternSink, OrderDeadlineSink
 from eventlens.streaming.changelog import RankingChangelogSink
-from eventlens.streaming.lateness import LATE_SCHEMA, late_requests
 from eventlens.streaming.quota import ClickQuotaSink
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.settlement import SettlementSink, settlement_feed
 from eventlens.streaming.sinks import write_batch_under_id
-from eventlens.streaming.stateful import (LOGIN_WARNING_SCHEMA, TIMEOUT_SCHEMA, click_quota,
-                                          failure_pattern_matches, flush_failure_patterns, flush_order_timeouts,
-                                          login_failure_warnings, order_timeouts_stream)
-from eventlens.streaming.windowed import FLUSH_BATCH, ClosedWindowSink, pane_counts
+from eventlens.streaming.stateful import LOGIN_WARNING_SCHEMA, login_failure_warnings
+from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
 
 REPLAY_SLICES = 4
 BEHAVIOR_DELAY = "10 minutes"
@@ -165,8 +166,7 @@ def run_stream_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_stream_ad_blacklist(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     folder = run_folder(spark, "stream_ad_blacklist")
-    clicks = (replay_source(spark, tables_dir, "ad_clicks", "seq", folder)
-              .withColumn("day", utc_date_of_seconds("epoch_s")))
+    clicks = with_day(replay_source(spark, tables_dir, "ad_clicks", "seq", folder))
     sink = ClickQuotaSink(spark, os.path.join(folder, "out"), limit)
     run_bounded(clicks.writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
     return sink.warnings()
@@ -287,83 +287,113 @@ def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFram
         "output", "order_id", "tx_id", "status", "create_ts", "pay_ts", "pay_channel", "receipt_ts")
 
 
-# Late requests -----------------------------------------------------------------------------
+# Lateness decided per arrival ------------------------------------------------------------
 
-def run_stream_late_requests(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
-    """Requests the live hot-page job finds too late for all their windows, as its side output."""
-    folder = run_folder(spark, "stream_late_requests")
-    raw = replay_source(spark, tables_dir, "access_log", "offset", folder, slices)
-    kept = get_requests(access_log.requests(raw)).withWatermark("ts", "1 minute")
-    out = os.path.join(folder, "late")
-    run_bounded(late_requests(kept).writeStream.outputMode("append").foreachBatch(_append_to(out)),
-                os.path.join(folder, "checkpoint"))
-    return _read_batches(spark, out, LATE_SCHEMA).select("offset", "ip", "url", "ts")
+def live_page_ranking(lines: DataFrame, folder: str, size: str = PAGE_WINDOW, lateness: str = "0 seconds",
+                      keys: Sequence[str] = ("url",), suffixes: tuple[str, ...] | None = STATIC_SUFFIXES,
+                      n: int = 5) -> ArrivalWindowSink:
+    """Top ``n`` GET requests per window of a stream of access-log lines, from where the checkpoint stands.
 
+    Windows are due a minute after their end and are ranked again while late
+    requests arrive within ``lateness``. Requests too late for all of their
+    windows are written to ``folder/late``.
+    """
+    spark = lines.sparkSession
 
-# Event-time patterns with buffered state ------------------------------------------------------
+    def rank(windows: DataFrame) -> DataFrame:
+        return rank_by_count(windows, ["url"], n).select("window_end", "rnk", *keys, "cnt")
+
+    clock = ArrivalClock(spark, os.path.join(folder, "clock"))
+    sink = ArrivalWindowSink(spark, os.path.join(folder, "out"), clock, dict.fromkeys(keys, "string"), size,
+                             PAGE_SLIDE, OUT_OF_ORDERNESS, lateness, rank)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = (access_log.parse_access_log(batch).withColumn("epoch_s", F.unix_seconds("ts"))
+                  .select("offset", "ip", "method", "url", "ts", "epoch_s", "valid").persist())
+        stamped = clock.stamp(parsed, batch_id, "offset", F.col("epoch_s"), F.col("valid"))
+        kept = get_requests(stamped.where("valid"), suffixes)
+        sink.add(kept, batch_id)
+        write_batch_under_id(os.path.join(folder, "late"))(
+            past_all_windows(kept, size, PAGE_SLIDE, OUT_OF_ORDERNESS, lateness), batch_id)
+        parsed.unpersist()
+
+    run_bounded(lines.writeStream.foreachBatch(process), os.path.join(folder, "checkpoint"))
+    return sink
 
-def run_stream_failure_pattern_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Live event-time failure pattern (2-second bound), flushed from state at the end of input."""
-    folder = run_folder(spark, "stream_failure_pattern_live")
-    logins = (replay_source(spark, tables_dir, "login_log", "seq", folder, slices)
-              .withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "2 seconds"))
-    out, checkpoint = os.path.join(folder, "matches"), os.path.join(folder, "checkpoint")
 
-    def end_of_input() -> None:
-        flush_failure_patterns(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/batch={FLUSH_BATCH}")
+def run_stream_hot_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 pages per 10 minutes, revised for a minute by late requests."""
+    folder = run_folder(spark, "stream_hot_pages")
+    lines = replay_source(spark, tables_dir, "access_log", "offset", folder)
+    return live_page_ranking(lines, folder, lateness=ALLOWED_LATENESS).result(PAGE_RANKING_SCHEMA)
 
-    writer = failure_pattern_matches(logins).writeStream.outputMode("append").foreachBatch(_append_to(out))
-    run_bounded(writer, checkpoint, end_of_input)
-    cols = [c.split()[0] for c in LOGIN_WARNING_SCHEMA.split(", ")]
-    return _read_batches(spark, out, LOGIN_WARNING_SCHEMA).select(*cols)
 
+def run_stream_hot_pages_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 pages per minute, static files of ten kinds left out."""
+    folder = run_folder(spark, "stream_hot_pages_sql")
+    lines = replay_source(spark, tables_dir, "access_log", "offset", folder)
+    return live_page_ranking(lines, folder, "1 minute", suffixes=SQL_STATIC_SUFFIXES).result(PAGE_RANKING_SCHEMA)
 
-def run_stream_order_timeouts_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Live order deadlines in event time; timeouts also go to their own folder."""
-    folder = run_folder(spark, "stream_order_timeouts_live")
-    orders = (replay_source(spark, tables_dir, "order_log", "seq", folder, slices)
-              .withColumn("ts", from_epoch_seconds("epoch_s")).withWatermark("ts", "1 millisecond"))
-    out, checkpoint = os.path.join(folder, "outcomes"), os.path.join(folder, "checkpoint")
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batch={batch_id}")
+def run_stream_hot_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 GET requests per 10 minutes, static files included."""
+    folder = run_folder(spark, "stream_hot_requests")
+    lines = replay_source(spark, tables_dir, "access_log", "offset", folder)
+    sink = live_page_ranking(lines, folder, keys=("method", "url"), suffixes=None)
+    return sink.result("window_end timestamp, rnk int, method string, url string, cnt long")
 
-    def end_of_input() -> None:
-        route(flush_order_timeouts(spark, checkpoint), FLUSH_BATCH)
 
-    run_bounded(order_timeouts_stream(orders).writeStream.outputMode("append").foreachBatch(route), checkpoint,
-                end_of_input)
-    return _read_batches(spark, out, TIMEOUT_SCHEMA).select("order_id", "status", "deadline")
+def run_stream_late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that the live page ranking finds too late for all their windows, as its side output."""
+    folder = run_folder(spark, "stream_late_requests")
+    lines = replay_source(spark, tables_dir, "access_log", "offset", folder)
+    live_page_ranking(lines, folder, lateness=ALLOWED_LATENESS)
+    return _read_batches(spark, os.path.join(folder, "late"),
+                         "offset long, ip string, url string, ts timestamp").drop("batch")
 
 
+def live_clicks_by_province(clicks: DataFrame, folder: str, limit: int = CLICK_LIMIT) -> ArrivalWindowSink:
+    """Clicks per province and sliding hour that pass the daily quota in arrival order.
 
-# Province counts after the click quota ------------------------------------------------------
+    Warnings of the quota go to ``folder/quota``.
+    """
+    spark = clicks.sparkSession
+    clock = ArrivalClock(spark, os.path.join(folder, "clock"))
+    quota = ClickQuotaSink(spark, os.path.join(folder, "quota"), limit)
+    sink = ArrivalWindowSink(spark, os.path.join(folder, "out"), clock, {"province": "string"}, PROVINCE_WINDOW,
+                             PROVINCE_SLIDE, "0 seconds", "0 seconds",
+                             lambda windows: windows.select("province", "window_end", "cnt"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = with_day(batch).persist()
+        stamped = clock.stamp(batch, batch_id, "seq", F.col("epoch_s"))
+        quota(batch, batch_id)
+        sink.add(quota.passing(stamped, batch_id).where("province is not null"), batch_id)
+        batch.unpersist()
+
+    run_bounded(clicks.writeStream.foreachBatch(process), os.path.join(folder, "checkpoint"))
+    return sink
 
-def run_stream_clicks_by_province_live(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES,
-                                       limit: int = 100) -> DataFrame:
-    """Live province counts in 1-hour windows by 5 seconds after the arrival-order click quota.
 
-    Passing clicks are counted per (province, 5-second pane) in each batch; a
-    window is emitted once the watermark closes it, so a click arriving after
-    a window closed no longer counts there. Warnings go to their own folder.
-    """
-    folder = run_folder(spark, "stream_clicks_by_province_live")
-    clicks = (replay_source(spark, tables_dir, "ad_clicks", "seq", folder, slices)
-              .withColumn("day", utc_date_of_seconds("epoch_s"))
-              .withColumn("ts", from_epoch_seconds("epoch_s"))
-              .withWatermark("ts", "1 hour"))
-    windows = ClosedWindowSink(spark, os.path.join(folder, "out"), ["province"], "1 hour", "5 seconds",
-                               "1 hour", cumulative=False)
-    warnings = os.path.join(folder, "warnings")
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("kind") == "warning").drop("kind", "province") \
-            .write.mode("overwrite").parquet(f"{warnings}/batch={batch_id}")
-        panes = (batch.where((F.col("kind") == "pass") & F.col("province").isNotNull())
-                 .groupBy("province", F.window(from_epoch_seconds("epoch_s"), "5 seconds").end.alias("pane_end"))
-                 .agg(F.count(F.lit(1)).alias("n")))
-        windows(panes, batch_id)
-
-    run_bounded(click_quota(clicks, limit).writeStream.outputMode("append").foreachBatch(route),
-                os.path.join(folder, "checkpoint"), windows.flush)
-    return windows.result("province string, window_end timestamp, cnt long")
+def run_stream_clicks_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_clicks_by_province")
+    sink = live_clicks_by_province(replay_source(spark, tables_dir, "ad_clicks", "seq", folder), folder)
+    return sink.result("province string, window_end timestamp, cnt long")
+
+
+def run_stream_failure_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two failed logins in a row under 2 seconds apart, in event time."""
+    folder = run_folder(spark, "stream_failure_pattern")
+    sink = FailurePatternSink(spark, os.path.join(folder, "out"))
+    logins = replay_source(spark, tables_dir, "login_log", "seq", folder)
+    run_bounded(logins.writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.result()
+
+
+def run_stream_order_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders paid within 15 minutes or not; those that ran out of time also have an output of their own."""
+    folder = run_folder(spark, "stream_order_timeouts")
+    sink = OrderDeadlineSink(spark, os.path.join(folder, "out"))
+    orders = replay_source(spark, tables_dir, "order_log", "seq", folder)
+    run_bounded(orders.writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.result()

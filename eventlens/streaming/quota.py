@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds
 from eventlens.operators.quota import nth_in_group, within_quota
+from eventlens.operators.ranking import top_n
 from eventlens.plans.ads import CLICK_LIMIT, QUOTA_GROUP, blacklist_message
 from eventlens.session import read_written
 
@@ -38,6 +39,15 @@ class ClickQuotaSink:
                  blacklist_message(self.limit).alias("message"))
          .write.mode("overwrite").parquet(f"{self.folder}/warnings/batch={batch_id}"))
 
+    def passing(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's clicks within the limit, counting those of earlier batches."""
+        earlier = (read_written(self.spark, f"{self.folder}/clicks", CLICKS_SCHEMA)
+                   .where(F.col("batch") < batch_id).groupBy(*QUOTA_GROUP).agg(F.count("*").alias("_earlier")))
+        return (top_n(batch, QUOTA_GROUP, [F.col("seq")], self.limit, rank_col="_place")
+                .join(earlier, QUOTA_GROUP, "left")
+                .where(F.col("_place") + F.coalesce("_earlier", F.lit(0)) <= self.limit)
+                .drop("_place", "_earlier"))
+
     def warnings(self) -> DataFrame:
         """All warnings so far."""
         return read_written(self.spark, f"{self.folder}/warnings", WARNINGS_SCHEMA).select(
