@@ -26,24 +26,3 @@ def nth_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     """The row ranked exactly ``n`` in each group that has at least ``n`` rows."""
     ranked = top_n(df, groups, order, n, rank_col="_quota_rank")
     return ranked.where(F.col("_quota_rank") == n).drop("_quota_rank")
-
-
-def flag_over_quota(df: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int,
-                    flag_col: str = "over_quota") -> DataFrame:
-    """Every row, with ``flag_col`` true for rows ranked after ``limit`` in their group.
-
-    Found without ranking whole groups: the ``limit``-th row of each group
-    larger than the limit gives that group's threshold order key (a table with
-    one row per over-limit group), and rows past it are blocked. Joining it
-    back is a left join of every row with that small table; a hot group is
-    split by adaptive skew-join handling or the table is broadcast at run time.
-    """
-    order_key = F.struct(*order)
-    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
-    heavy = counts.where(F.col("_group_rows") > limit).select(*groups)
-    thresholds = (nth_in_group(df, groups, order, limit)
-                  .join(heavy, on=list(groups), how="left_semi")
-                  .select(*groups, order_key.alias("_threshold")))
-    flagged = df.join(thresholds, on=list(groups), how="left")
-    over = F.coalesce(order_key > F.col("_threshold"), F.lit(False))
-    return flagged.withColumn(flag_col, over).drop("_threshold")

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_seconds, from_epoch_seconds, int_floor_div, utc_date_of_seconds
-from eventlens.operators.quota import flag_over_quota, nth_in_group, within_quota
+from eventlens.operators.quota import nth_in_group, within_quota
 from eventlens.operators.watermark import with_prior_max
 from eventlens.operators.windows import sliding_counts
-from eventlens.session import run_folder
+from eventlens.session import run_folder, store
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
@@ -83,14 +83,18 @@ def ad_clicks_by_province(clicks: DataFrame, limit: int = CLICK_LIMIT, size: str
 
 def ad_quota_impact(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """Per UTC day and province: clicks received, passed, blocked, and blacklisted users."""
-    flagged = flag_over_quota(with_day(clicks), QUOTA_GROUP, _click_order(), limit, "blocked")
-    blocked = F.col("blocked")
-    out = (flagged.groupBy("day", "province")
-           .agg(F.count(F.lit(1)).alias("total_clicks"),
-                F.count(F.when(~blocked, True)).alias("passed_clicks"),
-                F.count(F.when(blocked, True)).alias("blocked_clicks"),
-                F.count_distinct(F.when(blocked, F.col("user_id"))).alias("blacklisted_users")))
-    return out
+    dated = with_day(clicks)
+    key = [*QUOTA_GROUP, "province"]
+    received = dated.groupBy(*key).agg(F.count("*").alias("received")).withColumn("passed", F.lit(0))
+    passed = (within_quota(dated, QUOTA_GROUP, _click_order(), limit)
+              .groupBy(*key).agg(F.count("*").alias("passed")).withColumn("received", F.lit(0)))
+    blocked = F.col("received") - F.col("passed")
+    return (received.unionByName(passed).groupBy(*key)
+            .agg(F.sum("received").alias("received"), F.sum("passed").alias("passed"))
+            .groupBy("day", "province")
+            .agg(F.sum("received").alias("total_clicks"), F.sum("passed").alias("passed_clicks"),
+                 F.sum(blocked).alias("blocked_clicks"),
+                 F.count_distinct(F.when(blocked > 0, F.col("user_id"))).alias("blacklisted_users")))
 
 
 def replayed_clicks_by_province(clicks: DataFrame, limit: int = CLICK_LIMIT, size: str = PROVINCE_WINDOW,
@@ -132,7 +136,8 @@ def run_ad_clicks_within_quota(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_ad_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ad_blacklist(_clicks(spark, tables_dir))
+    """Write the warnings to an output of their own and return them."""
+    return store(spark, "ad_blacklist", ad_blacklist(_clicks(spark, tables_dir)))
 
 
 def run_ad_blacklist_no_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,11 +145,9 @@ def run_ad_blacklist_no_reset(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_ad_clicks_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Province counts; the blacklist warnings go to their own output folder."""
-    clicks = _clicks(spark, tables_dir)
-    ad_blacklist(clicks).write.mode("overwrite").parquet(
-        os.path.join(run_folder(spark, "ad_clicks_by_province"), "blacklist"))
-    return ad_clicks_by_province(clicks)
+    """Write province counts and quota warnings to tables of their own, and return the counts."""
+    run_ad_blacklist(spark, tables_dir)
+    return store(spark, "ad_clicks_by_province", ad_clicks_by_province(_clicks(spark, tables_dir)))
 
 
 def run_ad_quota_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

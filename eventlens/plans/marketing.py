@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_millis, utc_date
 from eventlens.operators.windows import sliding_counts
-from eventlens.session import run_folder
+from eventlens.session import run_folder, store
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
@@ -61,7 +61,9 @@ MARKETING_INGEST_COLUMNS = ["user_id", "behavior", "channel", "ts", "event_date"
 
 
 def run_marketing_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marketing_by_channel(read_table(spark, tables_dir, "marketing_events"))
+    """Write the counts to an output table and return them."""
+    counts = marketing_by_channel(read_table(spark, tables_dir, "marketing_events"))
+    return store(spark, "marketing_by_channel", counts)
 
 
 def run_marketing_total(spark: SparkSession, tables_dir: str) -> DataFrame:

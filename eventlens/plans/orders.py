@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_hour_start
 from eventlens.operators.sequences import first_following
 from eventlens.operators.watermark import with_prior_max
-from eventlens.session import read_written, run_folder
+from eventlens.session import read_written, run_folder, store
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def first_events(orders: DataFrame) -> DataFrame:
         F.min(F.when(_is("pay"), F.struct("epoch_s", "seq", "tx_id"))).alias("p"))
 
 
-def classify(firsts: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
-    """``order_id, status, create_ts, pay_ts`` from first create ``c`` and first pay ``p``."""
+def classify(firsts: DataFrame, within: int = PAY_WITHIN_S, *more: Column) -> DataFrame:
+    """``order_id, status, create_ts, pay_ts`` and ``more`` from first create ``c`` and first pay ``p``."""
     c, p = F.col("c.epoch_s"), F.col("p.epoch_s")
     has_c, has_p = F.col("c").isNotNull(), F.col("p").isNotNull()
     status = (F.when(has_c & has_p & (p < c + within), "paid")
@@ -50,7 +50,7 @@ def classify(firsts: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
               .when(has_c, "timeout")
               .otherwise("paid_without_create"))
     return firsts.select("order_id", status.alias("status"),
-                         from_epoch_seconds(c).alias("create_ts"), from_epoch_seconds(p).alias("pay_ts"))
+                         from_epoch_seconds(c).alias("create_ts"), from_epoch_seconds(p).alias("pay_ts"), *more)
 
 
 def order_status(orders: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
@@ -210,9 +210,8 @@ def run_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_order_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order outcomes; timed-out orders are also written to their own output."""
-    result = order_timeouts(_orders(spark, tables_dir))
-    out = run_folder(spark, "order_timeouts")
-    result.where(F.col("status") == "timeout").write.mode("overwrite").parquet(os.path.join(out, "timeouts"))
+    result = store(spark, "order_outcomes", order_timeouts(_orders(spark, tables_dir)))
+    store(spark, "order_timeouts", result.where(F.col("status") == "timeout"))
     return result
 
 

@@ -26,7 +26,7 @@ from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES, has_n
 from eventlens.operators.ranking import collect_ranking, rank_by_count
 from eventlens.operators.watermark import with_prior_max
 from eventlens.operators.windows import sliding_counts
-from eventlens.session import run_folder
+from eventlens.session import run_folder, store
 from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import read_table
 
@@ -151,7 +151,8 @@ def run_hot_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_view_counts(access_log.requests(_raw(spark, tables_dir)))
+    """Write the counts to an output table and return them."""
+    return store(spark, "page_view_counts", page_view_counts(access_log.requests(_raw(spark, tables_dir))))
 
 
 def run_hot_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,11 +164,13 @@ def run_hot_pages_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_page_events(access_log.parse_access_log(_raw(spark, tables_dir)))
+    """Write the late requests to an output of their own and return them."""
+    return store(spark, "late_page_events", late_page_events(access_log.parse_access_log(_raw(spark, tables_dir))))
 
 
 def run_hot_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reports = hot_pages_reports(access_log.requests(_raw(spark, tables_dir)))
+    """Write the reports as a table and as text, and return the table."""
+    reports = store(spark, "hot_pages_report", hot_pages_reports(access_log.requests(_raw(spark, tables_dir))))
     write_reports(reports, os.path.join(run_folder(spark, "hot_pages_report"), "reports"))
     return reports
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds, utc_date
 from eventlens.operators.matching import earliest_per_key, match_within
-from eventlens.plans.orders import first_events, classify
+from eventlens.plans.orders import PAY_WITHIN_S, classify, first_events
 from eventlens.session import run_folder
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
@@ -82,13 +82,13 @@ def reconcile_daily(reconciled: DataFrame) -> DataFrame:
 
 def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per order: deadline status, first pay's ``tx_id``, whether its receipt matched, settled flag."""
-    firsts = first_events(orders)
-    status = classify(firsts).join(firsts.select("order_id", F.col("p.tx_id").alias("tx_id")), "order_id")
-    tx = F.when(F.col("tx_id") != "", F.col("tx_id"))
-    status = status.select("order_id", "status", tx.alias("tx_id"))
+    tx = F.when(F.col("p.tx_id") != "", F.col("p.tx_id"))
+    # Orders without a transaction join by their own id, so that they don't all meet in one task; they match nothing.
+    key = F.coalesce(tx, F.concat(F.lit("order "), F.col("order_id")))
+    status = classify(first_events(orders), PAY_WITHIN_S, tx.alias("tx_id"), key.alias("_key"))
     matched = (reconcile(orders, receipts).where(F.col("status") == "matched")
-               .select("tx_id", F.col("order_id").alias("_matched_order")))
-    out = status.join(matched, on="tx_id", how="left")
+               .select(F.col("tx_id").alias("_key"), F.col("order_id").alias("_matched_order")))
+    out = status.join(matched, on="_key", how="left")
     receipt_status = (F.when(F.col("tx_id").isNull(), F.lit(None).cast("string"))
                       .when(F.col("_matched_order") == F.col("order_id"), "matched")
                       .otherwise("no_receipt"))

@@ -88,9 +88,14 @@ def run_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest behaviour records into a date-partitioned table and a quarantine; return both."""
+    """Ingest behaviour records into a date-partitioned table and a quarantine; return both.
+
+    The numbers of accepted and rejected rows are written beside them.
+    """
     out = run_folder(spark, "ingest_behavior")
     checked = ingest.ingest_behavior(read_table(spark, tables_dir, "behavior_log"), with_reason=True)
     ingest.write_ingested(checked, os.path.join(out, "behavior"), os.path.join(out, "quarantine"))
-    return ingest.read_ingested(spark, BEHAVIOR_INGEST_SCHEMA, os.path.join(out, "behavior"),
-                                os.path.join(out, "quarantine"), BEHAVIOR_INGEST_COLUMNS)
+    ingested = ingest.read_ingested(spark, BEHAVIOR_INGEST_SCHEMA, os.path.join(out, "behavior"),
+                                    os.path.join(out, "quarantine"), BEHAVIOR_INGEST_COLUMNS)
+    ingested.groupBy("accepted").count().write.parquet(os.path.join(out, "counts"))
+    return ingested

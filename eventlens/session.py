@@ -79,5 +79,12 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def store(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the output table of a new run of ``job``, and return that table."""
+    table = f"{run_folder(spark, job)}/{job}"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import duration_seconds, from_epoch_seconds, int_floor_div
 from eventlens.operators.watermark import with_prior_max
 from eventlens.operators.windows import sliding_counts_from_panes
-from eventlens.plans.logins import login_failure_pattern
+from eventlens.plans.logins import login_failure_pattern, login_failures
 from eventlens.plans.orders import PAY_WITHIN_S, OrderDeadlineTable
-from eventlens.session import read_written
+from eventlens.session import path_exists, read_written
+from eventlens.streaming.sinks import upsert_latest
 
 LOGIN_SCHEMA = "seq long, user_id long, login_state string, epoch_s long"
 MATCH_SCHEMA = "seq long, user_id long, first_fail_ts timestamp, last_fail_ts timestamp, message string"
@@ -121,6 +122,34 @@ class ArrivalWindowSink:
         return final.select(*still_open.columns).unionByName(still_open)
 
 
+class AdjacentFailureSink:
+    """``foreachBatch`` sink over logins: two failures of a user in a row, as they arrive.
+
+    The last attempt of every user is kept in a table, of which a batch only
+    touches the parts that hold its users. A batch that runs again after its
+    warnings were stored completely doesn't look for them again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap: int = 2):
+        self.spark, self.folder, self.gap = spark, folder, gap
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("user_id", "seq", "login_state", "epoch_s").persist()
+        warnings = f"{self.folder}/warnings/batch={batch_id}"
+        if not path_exists(self.spark, f"{warnings}/_SUCCESS"):
+            earlier = (read_written(self.spark, f"{self.folder}/last", f"{LOGIN_SCHEMA}, part long")
+                       .join(batch.select("user_id").distinct(), "user_id", "left_semi"))
+            found = login_failures(earlier.drop("part").unionByName(batch), self.gap)
+            found.write.mode("overwrite").parquet(warnings)
+        last = batch.groupBy("user_id").agg(F.max(F.struct("seq", "login_state", "epoch_s")).alias("last"))
+        upsert_latest(self.spark, last.select("user_id", "last.*"), f"{self.folder}/last", "user_id", LOGIN_SCHEMA)
+        batch.unpersist()
+
+    def result(self) -> DataFrame:
+        """All warnings so far."""
+        return read_written(self.spark, f"{self.folder}/warnings", f"{MATCH_SCHEMA}, batch long").drop("batch")
+
+
 class FailurePatternSink:
     """``foreachBatch`` sink over logins: two adjacent failures of a user in time order, late rows dropped.
 

@@ -25,13 +25,13 @@ from eventlens.plans.pages import (ALLOWED_LATENESS, OUT_OF_ORDERNESS, PAGE_SLID
 from eventlens.session import read_written, run_folder
 from eventlens.sources import access_log, ingest
 from eventlens.sources.tables import SCHEMAS, read_table
-from eventlens.streaming.arrivals import ArrivalClock, ArrivalWindowSink, FailurePatternSink, OrderDeadlineSink
+from eventlens.streaming.arrivals import (AdjacentFailureSink, ArrivalClock, ArrivalWindowSink, FailurePatternSink,
+                                          OrderDeadlineSink)
 from eventlens.streaming.changelog import RankingChangelogSink
 from eventlens.streaming.quota import ClickQuotaSink
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.settlement import SettlementSink, settlement_feed
 from eventlens.streaming.sinks import write_batch_under_id
-from eventlens.streaming.stateful import LOGIN_WARNING_SCHEMA, login_failure_warnings
 from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
 
 REPLAY_SLICES = 4
@@ -144,24 +144,15 @@ def run_stream_marketing_total(spark: SparkSession, tables_dir: str) -> DataFram
     return sink.result("channel string, behavior string, window_end timestamp, cnt long")
 
 
-# Stateful detectors --------------------------------------------------------------------
-
-def _append_to(folder: str):
-    return write_batch_under_id(folder)
-
-
-def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return read_written(spark, folder, schema + ", batch long")
-
+# Detectors --------------------------------------------------------------------
 
 def run_stream_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two failed logins of a user in a row, in arrival order."""
     folder = run_folder(spark, "stream_login_failures")
+    sink = AdjacentFailureSink(spark, os.path.join(folder, "out"))
     logins = replay_source(spark, tables_dir, "login_log", "seq", folder)
-    out = os.path.join(folder, "warnings")
-    writer = login_failure_warnings(logins).writeStream.outputMode("append").foreachBatch(_append_to(out))
-    run_bounded(writer, os.path.join(folder, "checkpoint"))
-    cols = [c.split()[0] for c in LOGIN_WARNING_SCHEMA.split(", ")]
-    return _read_batches(spark, out, LOGIN_WARNING_SCHEMA).select(*cols)
+    run_bounded(logins.writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    return sink.result()
 
 
 def run_stream_ad_blacklist(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
@@ -348,8 +339,8 @@ def run_stream_late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_late_requests")
     lines = replay_source(spark, tables_dir, "access_log", "offset", folder)
     live_page_ranking(lines, folder, lateness=ALLOWED_LATENESS)
-    return _read_batches(spark, os.path.join(folder, "late"),
-                         "offset long, ip string, url string, ts timestamp").drop("batch")
+    return read_written(spark, os.path.join(folder, "late"),
+                        "offset long, ip string, url string, ts timestamp, batch long").drop("batch")
 
 
 def live_clicks_by_province(clicks: DataFrame, folder: str, limit: int = CLICK_LIMIT) -> ArrivalWindowSink:

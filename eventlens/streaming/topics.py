@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import from_epoch_seconds, utc_text
@@ -88,14 +89,12 @@ def publish_reports(reports: DataFrame, topic: str, batch_id: int,
         records.write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
 
 
-def run_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
-                        options: dict[str, str] | None = None, n: int = 3, delay: str = "10 minutes",
-                        bounded: bool = True) -> ClosedWindowSink:
+def hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
+                    options: dict[str, str] | None = None, n: int = 3,
+                    delay: str = "10 minutes") -> tuple[DataStreamWriter, ClosedWindowSink]:
     """Rank hot items from a message topic and publish one report per closed window.
 
-    ``folder`` holds the checkpoint and the job's window state. With
-    ``bounded`` the job runs over what the topic holds now and flushes the
-    still-open windows at the end; otherwise it keeps running.
+    ``folder`` holds the job's window state.
     """
     if input_topic == output_topic:
         raise ValueError("reports must go to a topic other than the one read")
@@ -104,9 +103,19 @@ def run_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str
                             finish=hot_item_report_finisher(n),
                             publish=lambda rows, batch_id: publish_reports(rows, output_topic, batch_id, options))
     panes = pane_counts(item_page_views(records), ["item_id"], "ts", "5 minutes", delay)
-    writer = panes.writeStream.outputMode("update").foreachBatch(sink)
-    if bounded:
-        run_bounded(writer, f"{folder}/checkpoint", sink.flush)
-    else:
-        writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    return panes.writeStream.outputMode("update").foreachBatch(sink), sink
+
+
+def run_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
+                        **settings) -> ClosedWindowSink:
+    """Run ``hot_items_topic`` over what the topic holds now, the still-open windows included."""
+    writer, sink = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
+    run_bounded(writer, f"{folder}/checkpoint", sink.flush)
     return sink
+
+
+def start_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
+                          **settings) -> StreamingQuery:
+    """Keep ``hot_items_topic`` running, from where its checkpoint in ``folder`` stands."""
+    writer, _ = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -7,8 +7,8 @@ stream never expands events into windows. Instead:
    pane is a tumbling ``slide``-wide bucket; state is one row per key and
    pane, evicted by the watermark, and late rows within the watermark delay
    still update their pane;
-2. ``ClosedWindowSink`` (a ``foreachBatch`` sink) stores every batch's pane
-   updates, and once the watermark has passed a window's end, all of that
+2. ``ClosedWindowSink`` (a ``foreachBatch`` sink) carries the panes of open
+   windows from batch to batch, and once the watermark has passed a window's end, all of that
    window's panes are final: it then computes the window from its panes with
    the batch operator ``sliding_counts_from_panes`` and appends it, once;
 3. at the end of a bounded input, ``flush`` emits the windows still open.
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_micros, int_floor_div
 from eventlens.operators.windows import sliding_counts_from_panes
-from eventlens.session import path_exists, read_written
+from eventlens.session import read_written
 
-PROGRESS_SCHEMA = "max_pane_us long, closed_us long, batch long"
+PROGRESS_SCHEMA = "max_pane_us long, closed_us long"
 
 
 def pane_counts(events: DataFrame, keys: Sequence[str], time_col: str, slide: str,
@@ -52,14 +52,12 @@ class ClosedWindowSink:
     makes a window's value the number of distinct pane keys instead of the
     sum of counts (distinct users per hour). ``publish`` is called with the
     rows of every emission after they are stored (for example to send them to
-    a message topic). With ``cumulative=False`` each batch brings counts of
-    new rows only (not running counts), and they are added up.
+    a message topic).
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], size: str, slide: str,
                  delay: str, finish: WindowFinisher | None = None, reduce_keys: Sequence[str] = (),
-                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None,
-                 cumulative: bool = True):
+                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
@@ -71,47 +69,28 @@ class ClosedWindowSink:
         self.reduce_keys = list(reduce_keys)
         self.count_keys = count_keys
         self.publish = publish
-        self.cumulative = cumulative
-        self._progress: dict[int, tuple[int | None, int | None]] | None = None
 
-    # Storage layout: panes/batch=N/span=S, progress/batch=N, windows/batch=N.
-    # ``span`` numbers window-sized spans of pane ends, so reading the panes of
-    # the windows being closed prunes every other span.
+    # Each batch stores its progress and the panes that later windows need, in
+    # panes/batch=N and progress/batch=N; the next batch reads only those.
     def _dir(self, what: str) -> str:
         return f"{self.folder}/{what}"
 
-    def _load_progress(self) -> dict[int, tuple[int | None, int | None]]:
-        """Progress per batch, read from storage once per sink (after a restart too)."""
-        if self._progress is None:
-            rows = read_written(self.spark, self._dir("progress"), PROGRESS_SCHEMA).collect()
-            self._progress = {r["batch"]: (r["max_pane_us"], r["closed_us"]) for r in rows}
-        return self._progress
-
-    def _progress_before(self, batch_id: int) -> tuple[int | None, int | None]:
-        earlier = [v for b, v in self._load_progress().items() if b < batch_id]
-        maxes = [m for m, _ in earlier if m is not None]
-        closes = [c for _, c in earlier if c is not None]
-        return (max(maxes) if maxes else None), (max(closes) if closes else None)
-
-    def _span(self, end_us: int) -> int:
-        return end_us // self.size_us
-
-    def _panes(self, lo_us: int | None, hi_us: int | None) -> DataFrame:
-        panes = self.spark.read.parquet(self._dir("panes"))
-        end_us = F.unix_micros("pane_end")
-        if lo_us is not None:
-            panes = panes.where((F.col("span") >= self._span(lo_us)) & (end_us > lo_us))
-        if hi_us is not None:
-            panes = panes.where((F.col("span") <= self._span(hi_us)) & (end_us <= hi_us))
-        all_keys = self.keys + self.reduce_keys
-        # Update mode re-emits a pane's running count, so the latest is the
-        # largest; per-batch counts of new rows instead add up.
-        value = F.max("n") if self.cumulative else F.sum("n")
-        return panes.groupBy(*all_keys, "pane_end").agg(value.alias("n"))
-
-    def _windows(self, closed_from: int | None, closed_to: int | None) -> DataFrame:
-        lo = None if closed_from is None else closed_from - self.size_us
-        panes = self._panes(lo, closed_to)
+    def _progress(self, batch_id: int) -> tuple[int | None, int | None]:
+        """The newest pane and the last closed window after a batch."""
+        if batch_id < 0:
+            return None, None
+        row = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self._dir('progress')}/batch={batch_id}").first()
+        return row["max_pane_us"], row["closed_us"]
+
+    def _panes(self, batch_id: int, closed: int | None) -> DataFrame:
+        """The stored panes of a batch that lie in windows ending after ``closed``."""
+        panes = self.spark.read.parquet(f"{self._dir('panes')}/batch={batch_id}")
+        return panes if closed is None else panes.where(F.unix_micros("pane_end") > closed - self.size_us)
+
+    def _windows(self, batch_id: int, closed_from: int | None, closed_to: int | None) -> DataFrame:
+        panes = self._panes(batch_id, closed_from)
+        if closed_to is not None:
+            panes = panes.where(F.unix_micros("pane_end") <= closed_to)
         if self.size_us == self.slide_us:
             value = F.count(F.lit(1)) if self.count_keys else F.sum("n")
             windows = panes.groupBy(*self.keys, F.col("pane_end").alias("window_end")).agg(value.alias("cnt"))
@@ -127,12 +106,13 @@ class ClosedWindowSink:
         return self.finish(windows) if self.finish else windows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        span = int_floor_div(F.unix_micros("pane_end"), self.size_us)
-        batch.withColumn("span", span).write.mode("overwrite").partitionBy("span") \
-            .parquet(f"{self._dir('panes')}/batch={batch_id}")
-        prev_max, prev_closed = self._progress_before(batch_id)
-        batch_max = batch.agg(F.max(F.unix_micros("pane_end"))).first()[0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
+        prev_max, prev_closed = self._progress(batch_id - 1)
+        panes = batch if batch_id == 0 else self._panes(batch_id - 1, prev_closed).unionByName(batch)
+        # Update mode emits a pane's running count again, so the latest is the largest.
+        (panes.groupBy(*self.keys, *self.reduce_keys, "pane_end").agg(F.max("n").alias("n"))
+         .write.mode("overwrite").parquet(f"{self._dir('panes')}/batch={batch_id}"))
+        newest = self._panes(batch_id, None).agg(F.max(F.unix_micros("pane_end"))).first()[0]
+        seen = [v for v in (prev_max, newest) if v is not None]
         max_pane = max(seen) if seen else None
         closed = prev_closed
         if max_pane is not None:
@@ -143,16 +123,16 @@ class ClosedWindowSink:
             if prev_closed is not None:
                 closed = max(closed, prev_closed)
         if closed is not None and (prev_closed is None or closed > prev_closed):
-            self._emit(self._windows(prev_closed, closed), batch_id)
-        self.spark.createDataFrame([(max_pane, closed)], "max_pane_us long, closed_us long") \
-            .write.mode("overwrite").parquet(f"{self._dir('progress')}/batch={batch_id}")
-        self._load_progress()[batch_id] = (max_pane, closed)
+            self._emit(self._windows(batch_id, prev_closed, closed), batch_id)
+        (self.spark.createDataFrame([(max_pane, closed)], PROGRESS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self._dir('progress')}/batch={batch_id}"))
 
     def flush(self) -> None:
         """End of a bounded input: emit every window not emitted yet."""
-        _, closed = self._progress_before(FLUSH_BATCH)
-        if path_exists(self.spark, self._dir("panes")):
-            self._emit(self._windows(closed, None), FLUSH_BATCH)
+        progress = read_written(self.spark, self._dir("progress"), f"{PROGRESS_SCHEMA}, batch long")
+        last = progress.agg(F.max("batch")).first()[0]
+        if last is not None:
+            self._emit(self._windows(last, self._progress(last)[1], None), FLUSH_BATCH)
 
     def _emit(self, rows: DataFrame, batch_id: int) -> None:
         target = f"{self._dir('windows')}/batch={batch_id}"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES, has_no_suffix
-from eventlens.operators.quota import flag_over_quota
 from eventlens.plans import ads
 from eventlens.sources.access_log import parse_access_log
 
@@ -31,18 +30,11 @@ def test_quota_limit_and_daily_reset(spark):
     assert sorted(r.user_id for r in no_reset) == [2, 3]
 
 
-def test_flag_over_quota_matches_ranking(spark):
-    rows = [(u, 1, "P", "c", DAY + (i * 7919) % 50) for u in (1, 2) for i in range(9)]
-    clicks = ads.with_day(_clicks(spark, rows))
-    order = [F.col("epoch_s"), F.col("seq")]
-    flagged = {r.seq: r.over for r in flag_over_quota(clicks, ["user_id", "ad_id", "day"], order, 4, "over")
-               .collect()}
-    expected = {}
-    for u in (1, 2):
-        group = sorted((r for r in enumerate(rows) if r[1][0] == u), key=lambda r: (r[1][4], r[0]))
-        for rank, (seq, _) in enumerate(group, start=1):
-            expected[seq] = rank > 4
-    assert flagged == expected
+def test_quota_impact_counts_blocked_clicks_where_they_were_made(spark):
+    # User 1 makes 9 clicks in turn from two regions, one unknown; the last 5 are blocked.
+    rows = [(1, 1, "P" if i % 2 else None, "c", DAY + i) for i in range(9)] + [(2, 1, "P", "c", DAY)]
+    impact = ads.ad_quota_impact(_clicks(spark, rows), limit=4).drop("day").collect()
+    assert {tuple(r) for r in impact} == {("P", 5, 3, 2, 1), (None, 5, 2, 3, 1)}
 
 
 def test_url_suffix_filters(spark):

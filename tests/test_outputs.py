@@ -38,7 +38,7 @@ def test_reports_are_written_in_window_order(spark, data_dir, tmp_path):
     out = str(tmp_path / "reports")
     items.write_reports(reports, out)
     lines = spark.read.text(out).collect()
-    headers = [r.value for r in lines if r.value.startswith("==== window end: ")]
+    headers = [r.value for r in lines if r.value.startswith("Until ")]
     assert headers == sorted(headers) and len(headers) == reports.count()
 
 

@@ -7,31 +7,57 @@ import os
 import pytest
 
 from eventlens.plans import ads, items, logins, marketing, orders, pages, payments, traffic
+from eventlens.sources import access_log
+from eventlens.sources.tables import read_table
 
-BATCH_JOBS = [items.run_hot_items, items.run_hot_items_sql, traffic.run_hourly_traffic, pages.run_hot_pages,
-              pages.run_late_page_events, pages.run_replayed_hot_pages, marketing.run_marketing_total,
-              ads.run_ad_quota_impact, ads.run_replayed_clicks_by_province, logins.run_login_failure_bursts,
-              logins.run_login_risk_daily, orders.run_order_timeouts, payments.run_reconcile,
-              payments.run_order_settlement]
+def requests(read):
+    return access_log.parse_access_log(read("access_log"))
+
+
+JOBS = {
+    "hot_items": lambda read: items.hot_items(read("behavior_log")),
+    "hourly_traffic": lambda read: traffic.hourly_traffic(read("behavior_log")),
+    "hot_pages": lambda read: pages.hot_pages(access_log.requests(read("access_log"))),
+    "late_page_events": lambda read: pages.late_page_events(requests(read)),
+    "replayed_hot_pages": lambda read: pages.replayed_hot_pages(requests(read)),
+    "marketing_total": lambda read: marketing.marketing_total(read("marketing_events")),
+    "ad_quota_impact": lambda read: ads.ad_quota_impact(read("ad_clicks")),
+    "replayed_clicks_by_province": lambda read: ads.replayed_clicks_by_province(read("ad_clicks")),
+    "login_failure_bursts": lambda read: logins.login_failure_bursts(read("login_log")),
+    "login_risk_daily": lambda read: logins.login_risk_daily(read("login_log")),
+    "order_timeouts": lambda read: orders.order_timeouts(read("order_log")),
+    "reconcile": lambda read: payments.reconcile(read("order_log"), read("receipt_log")),
+    "order_settlement": lambda read: payments.order_settlement(read("order_log"), read("receipt_log")),
+}
+
+
+@pytest.fixture
+def read(spark, data_dir):
+    return lambda table: read_table(spark, os.path.join(data_dir, "sf0.001"), table)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
-def test_no_python_and_no_cartesian(spark, data_dir, job):
-    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_no_python_and_no_cartesian(read, job):
+    plan = _plan(JOBS[job](read))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
 
 
-def test_page_view_filter_reaches_the_scan(spark, data_dir):
-    plan = _plan(items.run_hot_items(spark, os.path.join(data_dir, "sf0.001")))
+def test_page_view_filter_reaches_the_scan(read):
+    plan = _plan(items.hot_items(read("behavior_log")))
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan
 
 
-def test_top_n_is_limited_before_the_shuffle(spark, data_dir):
-    plan = _plan(items.run_hot_items(spark, os.path.join(data_dir, "sf0.001")))
+def test_top_n_is_limited_before_the_shuffle(read):
+    plan = _plan(items.hot_items(read("behavior_log")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_access_lines_are_parsed_once(spark, read):
+    plan = _plan(pages.hot_pages_sql(spark, access_log.requests(read("access_log"))))
+    assert plan.count("split(") == 1

@@ -22,6 +22,12 @@ STREAMS = {
     "stream_ad_blacklist": (jobs.run_stream_ad_blacklist, "stream_ad_blacklist"),
     "stream_order_status": (jobs.run_stream_order_status, "order_status"),
     "stream_reconcile": (jobs.run_stream_reconcile, "reconcile"),
+    "stream_hot_pages": (jobs.run_stream_hot_pages, "stream_hot_pages"),
+    "stream_hot_pages_sql": (jobs.run_stream_hot_pages_sql, "stream_hot_pages_sql"),
+    "stream_hot_requests": (jobs.run_stream_hot_requests, "stream_hot_requests"),
+    "stream_ad_clicks_by_province": (jobs.run_stream_clicks_by_province, "stream_ad_clicks_by_province"),
+    "stream_login_failure_pattern": (jobs.run_stream_failure_pattern, "stream_login_failure_pattern"),
+    "stream_order_timeouts": (jobs.run_stream_order_timeouts, "stream_order_timeouts"),
     "stream_ingest_behavior": (jobs.run_stream_ingest_behavior, "ingest_behavior"),
     "stream_ingest_access_log": (jobs.run_stream_ingest_access_log, "ingest_access_log"),
 }
@@ -83,25 +89,12 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path):
     assert max(got_rows.values()) == 1
 
 
-def test_live_late_requests_are_late_by_the_arrival_rule(spark, data_dir):
+def test_live_late_requests_are_those_of_the_arrival_log(spark, data_dir):
     from eventlens.plans import pages
 
     tables = os.path.join(data_dir, "sf0.01")
-    live = {tuple(r) for r in jobs.run_stream_late_requests(spark, tables).collect()}
-    exact = {tuple(r) for r in pages.run_late_page_events(spark, tables).collect()}
-    # The live watermark advances per micro-batch, never ahead of the per-arrival maximum.
-    assert live and live <= exact
-
-
-@pytest.mark.parametrize("folder,slices", [("odd", 1), ("sf0.01", 4)])
-def test_live_event_time_patterns_match_batch_when_nothing_is_late(spark, data_dir, folder, slices):
-    from eventlens.plans import logins, orders
-
-    tables = os.path.join(data_dir, folder)
-    live = Counter(tuple(r) for r in jobs.run_stream_failure_pattern_live(spark, tables, slices).collect())
-    assert live == Counter(tuple(r) for r in logins.run_login_failure_pattern(spark, tables).collect())
-    live = Counter(tuple(r) for r in jobs.run_stream_order_timeouts_live(spark, tables, slices).collect())
-    assert live == Counter(tuple(r) for r in orders.run_order_timeouts(spark, tables).collect())
+    live = Counter(tuple(r) for r in jobs.run_stream_late_requests(spark, tables).collect())
+    assert live and live == Counter(tuple(r) for r in pages.run_late_page_events(spark, tables).collect())
 
 
 def test_combined_order_stream_gives_status_and_reconciliation(spark, data_dir):
@@ -136,27 +129,3 @@ def test_page_changelog_replays_into_the_live_ranking(spark, data_dir):
     assert final == latest
     # Nothing in this replay is behind the watermark, so the live ranking is the full one.
     assert latest == Counter(tuple(r) for r in pages.run_hot_pages(spark, tables).collect())
-
-
-def test_live_province_counts_lie_between_replay_and_no_drop(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from eventlens.operators.quota import within_quota
-    from eventlens.operators.windows import sliding_counts
-    from eventlens.plans import ads
-    from eventlens.sources.tables import read_table
-
-    tables = os.path.join(data_dir, "sf0.01")
-    clicks = ads.with_day(read_table(spark, tables, "ad_clicks"))
-    passing = within_quota(clicks, ["user_id", "ad_id", "day"], [F.col("seq")], 100) \
-        .where(F.col("province").isNotNull())
-    no_drop = {(r[0], r[1]): r[2] for r in sliding_counts(
-        passing.select("province", F.timestamp_seconds("epoch_s").alias("ts")), ["province"], "ts",
-        "1 hour", "5 seconds").collect()}
-    replay = {(r[0], r[1]): r[2] for r in ads.run_replayed_clicks_by_province(spark, tables).collect()}
-    single = {(r[0], r[1]): r[2] for r in jobs.run_stream_clicks_by_province_live(spark, tables, 1).collect()}
-    assert single == no_drop
-    live = {(r[0], r[1]): r[2] for r in jobs.run_stream_clicks_by_province_live(spark, tables, 4).collect()}
-    # The live watermark lags the latest arrival, so it drops no more than the per-arrival rule.
-    assert all(replay.get(k, 0) <= live.get(k, 0) <= no_drop[k] for k in no_drop)
-    assert set(live) <= set(no_drop)
