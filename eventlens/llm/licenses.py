@@ -1,9 +1,10 @@
 """Licence recognition by sentence rules.
 
-A text is split into sentences, and each normalised sentence is looked up among
-the sentences that licences are known to consist of. The identifiers found, in
-text order, are then matched against ordered rules; each rule takes the
-sentences it explains, so that longer licences come before those they contain.
+A text is split at line ends and after punctuation, and runs of these pieces
+are looked up, normalised, among the sentences that licences are known to
+consist of. The identifiers found, in text order, are then matched against
+ordered rules; each rule takes the sentences it explains, so that longer
+licences come before those they contain.
 """
 
 from __future__ import annotations
@@ -72,8 +73,8 @@ SENTENCES = {
 }
 SENTENCES |= {f"{subject}{verb}{article}{name}": f"under {licence}" for name, licence in NAMES.items()
               for subject in _SUBJECTS for verb in _VERBS for article in ("", "the ", "a ")}
-SENTENCES |= {"spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", x.lower()): f"under {x}"
-              for x in set(NAMES.values())}
+LICENCES = sorted({*NAMES.values(), *(x + end for x in NAMES.values() if "GPL" in x for end in ("-only", "-or-later"))})
+SENTENCES |= {"spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", x.lower()): f"under {x}" for x in LICENCES}
 
 # Sentence identifiers in text order, and the licence they stand for; the first rule that fits is used.
 RULES = [
@@ -88,12 +89,14 @@ RULES = [
     (("gpl3-later",), "GPL-3.0-or-later"),
     (("mpl-subject",), "MPL-2.0"),
     (("unlicense",), "Unlicense"),
-    *(((f"under {x}",), x) for x in sorted(set(NAMES.values()))),
+    *(((f"under {x}",), x) for x in LICENCES),
 ]
 
 _TELLING = ("license", "licence", "licensed", "permission", "redistribut", "copyright", "public domain", "under cc")
 _SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
+# What known sentences begin with, up to any word.
+_BEGINNINGS = {sentence[:space.start()] for sentence in SENTENCES for space in re.finditer(" ", sentence)}
 
 
 def normalised(sentence: str) -> str:
@@ -104,27 +107,31 @@ def normalised(sentence: str) -> str:
 def sentence_ids(text: str) -> tuple[list[str], int]:
     """Identifiers of the known sentences in text order, and how many others speak of licences.
 
-    A notice that starts on a new line is also found where the line before it has no full stop.
+    A known sentence may hold colons, semicolons and abbreviations, and may
+    begin or end with a line where its neighbours have no full stop.
     """
-    found, unknown = [], 0
+    found, unknown = [], set()
     if not any(word in text.lower() for word in _TELLING):
-        return found, unknown
-    for sentence in _SENTENCE_END.split(text):
-        lowered = sentence.lower()
-        if not any(word in lowered for word in _TELLING) and normalised(sentence) not in SENTENCES:
-            continue
-        at, known = 0, None
-        while known is None and at >= 0:
-            known = SENTENCES.get(normalised(sentence[at:]))
-            at = sentence.find("\n", at + 1)
-        if known is None:
-            known = SENTENCES.get(normalised(sentence.rpartition("\n")[0])) or next(
-                (SENTENCES[x] for x in map(normalised, sentence.split("\n")) if x in SENTENCES), None)
+        return found, 0
+    pieces = []
+    for number, sentence in enumerate(_SENTENCE_END.split(text)):
+        if any(word in sentence.lower() for word in _TELLING):
+            unknown.add(number)
+        pieces += [(number, words) for words in map(normalised, sentence.split("\n")) if words]
+    at = 0
+    while at < len(pieces):
+        words, end, known = pieces[at][1], at + 1, None
+        while True:
+            if words in SENTENCES:
+                known = end, SENTENCES[words]
+            if words not in _BEGINNINGS or end == len(pieces):
+                break
+            words, end = f"{words} {pieces[end][1]}", end + 1
         if known:
-            found.append(known)
-        else:
-            unknown += 1
-    return found, unknown
+            unknown.difference_update(number for number, _ in pieces[at:known[0]])
+            found.append(known[1])
+        at = known[0] if known else at + 1
+    return found, len(unknown)
 
 
 def licences_of(ids: list[str]) -> list[str]:

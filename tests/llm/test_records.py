@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from eventlens.llm import warc
 from eventlens.llm.embedding_dedup import similar_embeddings
-from eventlens.llm.licenses import licences_of, scan_licenses, sentence_ids
+from eventlens.llm.licenses import LICENCES, RULES, licences_of, scan_licenses, sentence_ids
 from eventlens.llm.packing import PieceTokenizer, pack, pack_documents
 from eventlens.llm.surrogates import find_entities, replace_entities, surrogate
 from tests.llm.corpus import documents, frame, with_odd_rows
@@ -110,3 +110,43 @@ def test_licences_by_sentences(spark):
     rows = [(1, "no stop here\nReleased under the MIT License."), (2, None), (3, "A license of our own."), (None, "x")]
     found = {r.id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].licenses == ["MIT"] and found[2].licenses == [] and found[3].n_unknown == 1
+
+
+def test_every_rule_knows_its_notice():
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without "
+           "limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the "
+           "Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following "
+           "conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or "
+           "substantial portions of the Software.\n\n")
+    warranty = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED, INCLUDING BUT NOT "
+                "LIMITED TO THE WARRANTIES OF MERCHANTABILITY,\nFITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+                "EVENT SHALL THE\nAUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER\nLIABILITY, WHETHER "
+                "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,\nOUT OF OR IN CONNECTION WITH THE SOFTWARE OR "
+                "THE USE OR OTHER DEALINGS IN THE\nSOFTWARE.\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, "
+           "this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the "
+           "above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or "
+           "other materials provided with the distribution.\n")
+    endorse = ("\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+               "promote products derived from\n   this software without specific prior written permission.\n")
+    apache = "Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+    gpl = (" * This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU General "
+           "Public License as published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your "
+           "option) any later version.\n *\n * This program is distributed in the hope that it will be useful.\n")
+    notices = [
+        (mit + warranty, "MIT", 4), (mit, "MIT", 2), (bsd + endorse, "BSD-3-Clause", 4), (bsd, "BSD-2-Clause", 3),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC", 1),
+        (apache + "you may not use this file except in compliance with the License.\nYou may obtain a copy of the License "
+         "at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n", "Apache-2.0", 3), (apache, "Apache-2.0", 1),
+        (gpl.format(";", ";", 2), "GPL-2.0-or-later", 1), (gpl.format(":", ",", 3), "GPL-3.0-or-later", 1),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+         "was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "MPL-2.0", 1),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense", 1),
+        *((f"// SPDX-License-Identifier: {x}\n#include <stdio.h>\n", x, 1) for x in LICENCES)]
+    for notice, licence, sentences in notices:
+        ids, unknown = sentence_ids("int a;\n" + notice)
+        assert (licences_of(ids), len(ids), unknown) == ([licence], sentences, 0), notice
+    assert {x for _, x, _ in notices} == {x for _, x in RULES}
