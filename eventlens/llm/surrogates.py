@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
+from unicodedata import combining, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,47 @@ from eventlens.session import table_path
 
 # Common given names by script and gender, for recognition and as surrogates.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Amelia Anna Barbara Carmen Caroline Charlotte Claire Elena Elizabeth Emma Eva Hannah Helen "
-                    "Isabel Jennifer Julia Karen Laura Linda Lucia Maria Marie Mary Patricia Sarah Sophie Susan "
-                    "Teresa Ursula".split(),
-    ("latin", "m"): "Alexander Andrew Antonio Carlos Charles Daniel David Edward Felix Francis George Hans Henry James "
-                    "Jean John Jose Juan Karl Louis Martin Michael Miguel Paul Peter Pierre Richard Robert Thomas "
-                    "William".split(),
+    ("latin", "f"): "Abigail Adriana Agnes Aisha Alexandra Alice Alicia Alison Amanda Amelia Amina Amy Ana "
+                    "Anastasia Andrea Angela Angelica Anita Ann Anna Anne Annette Annie Antonia Ashley Astrid "
+                    "Audrey Ayesha Barbara Beatrice Beatriz Bella Beth Betty Beverly Bianca Birgit Brenda "
+                    "Brigitte Camila Camille Carmen Carol Carolina Caroline Carolyn Catherine Cecilia Charlotte "
+                    "Cheryl Chiara Chloe Christina Christine Cindy Claire Clara Claudia Colleen Cristina Cynthia "
+                    "Daniela Deborah Debra Deepa Denise Diana Diane Donna Doris Dorothy Edith Eileen Elaine "
+                    "Eleanor Elena Elisa Elizabeth Ella Ellen Emily Emma Erica Erin Esther Eva Evelyn Fatima "
+                    "Fiona Frances Francesca Gabriela Gabrielle Gertrude Giulia Gloria Greta Hannah Heather Heidi "
+                    "Helen Helena Hilda Ingrid Irene Irina Isabel Isabella Jacqueline Jane Janet Janice Jasmine "
+                    "Jean Jennifer Jessica Jill Joan Joanna Josephine Joyce Judith Judy Julia Julie Karen Karin "
+                    "Katarzyna Kate Katherine Kathleen Kathryn Katie Kavita Kelly Kimberly Lakshmi Laura Lauren "
+                    "Leila Lena Leslie Lillian Linda Lisa Lois Lorraine Louise Lucia Lucy Lydia Magdalena "
+                    "Margaret Maria Mariam Marie Marilyn Marta Martha Mary Maureen Megan Mei Melissa Mercedes "
+                    "Michelle Mildred Miriam Monica Monika Nadia Nancy Naomi Natalia Natalie Natasha Neha Nicole "
+                    "Nina Noor Nora Olga Olivia Pamela Patricia Paula Pauline Phyllis Pooja Priya Rachel Rebecca "
+                    "Renata Renee Rita Roberta Rosa Rosemary Ruth Sabine Samantha Sandra Sara Sarah Shannon "
+                    "Sharon Sheila Shirley Silvia Simone Sofia Sonia Sophia Sophie Stella Stephanie Sunita Susan "
+                    "Susanne Suzanne Svetlana Sylvia Tamara Tanya Tara Tatiana Teresa Theresa Tiffany Tina Tracy "
+                    "Ursula Valentina Valerie Vanessa Vera Veronica Wendy Yasmin Yolanda Yuki Yvonne Zainab Zoe".split(),
+    ("latin", "m"): "Aaron Abdul Abdullah Abraham Adam Adrian Ahmed Alan Albert Alejandro Alessandro Alex "
+                    "Alexander Alfred Ali Allen Amit Anders Andre Andreas Andrew Andrzej Anil Anthony Antoine "
+                    "Antonio Arjun Arnold Arthur Arun Ashok Barry Benjamin Bernard Bernd Bill Bob Boris Brandon "
+                    "Brian Bruce Bruno Bryan Carl Carlos Charles Chen Chris Christian Christopher Claude Craig "
+                    "Curtis Daniel Dave David Deepak Dennis Derek Diego Dieter Dmitri Donald Douglas Edgar "
+                    "Eduardo Edward Edwin Emil Emmanuel Enrique Eric Erik Ernest Eugene Fabio Felix Ferdinand "
+                    "Fernando Francesco Francis Francisco Frank Franz Fred Frederick Gabriel Gary Geoffrey George "
+                    "Gerald Gerard Giorgio Giovanni Giuseppe Glenn Gordon Greg Gregory Guillermo Gustav Hans "
+                    "Harold Harry Hassan Hector Heinrich Henri Henry Herbert Hiroshi Howard Hugo Ian Ibrahim Igor "
+                    "Isaac Ivan Jack Jacob Jacques Jakob James Jamal Jan Jason Javier Jeff Jeffrey Jeremy Jerome "
+                    "Jerry Jesse Jim Joe Johann Johannes John Jonathan Jorge Jose Joseph Joshua Juan Julian "
+                    "Jürgen Karl Keith Kenji Kenneth Kevin Klaus Krzysztof Kumar Kurt Kyle Lars Laurent Lawrence "
+                    "Leo Leonard Leonardo Louis Luca Lucas Luis Lukas Manuel Marc Marcel Marco Marcus Mario Mark "
+                    "Martin Marvin Matteo Matthew Matthias Maurice Max Michael Michel Miguel Mike Mikhail Mohamed "
+                    "Mohammad Mohammed Muhammad Nathan Nathaniel Neil Nicholas Nicolas Nikolai Norman Olaf Oliver "
+                    "Omar Oscar Otto Pablo Pascal Patrick Paul Pavel Pedro Peter Philip Philippe Phillip Pierre "
+                    "Piotr Rafael Rahul Raj Rajesh Ralph Ramesh Ramon Raymond Ricardo Richard Robert Roberto "
+                    "Rodrigo Roger Roland Ronald Roy Rudolf Russell Ryan Salvatore Sam Samuel Sanjay Santiago "
+                    "Scott Sean Sebastian Sergei Sergio Simon Stanley Stefan Stephen Steve Steven Stuart Sunil "
+                    "Suresh Sven Takashi Terry Theodore Thomas Tim Timothy Todd Tom Tomasz Tony Travis Tyler Umar "
+                    "Victor Vijay Vikram Vincent Vladimir Walter Wayne Wei Werner Wilhelm William Wolfgang Yusuf "
+                    "Zachary".split(),
     ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия".split(),
     ("cyrillic", "m"): "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир Пётр".split(),
     ("greek", "f"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Βασιλική".split(),
@@ -46,22 +82,44 @@ _SYLLABLES = {"latin": ("ba ber cor dal den fer gar hol kem lan mar mol nor pel
                         "den er ford i man ner o s son t".split()),
               "cyrillic": ("бал вор гор дан зор кам лев мар ник пол рад сол тар яр".split(), ["ов", "ин"]),
               "greek": ("βαλ γαλ δημ καρ λαμ μαν παπ σαρ".split(), ["άκης", "ίδης", "όπουλος"])}
-_GENDER = {name.lower(): (script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names}
+_INITIALS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщэюя",
+             "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+
+
+def _plain(word: str) -> str:
+    """Lower-case letters without accents."""
+    return "".join(c for c in normalize("NFD", word.lower()) if not combining(c))
+
+
+_GENDER = {_plain(name): (script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names}
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 _UPPER = "A-ZÀ-ÖØ-ÞΆ-ΏΑ-ΫА-ЯЁ"
-_NAMES = re.compile(rf"\b[{_UPPER}][\w'’-]*(?:\.? [{_UPPER}][\w'’-]*)+")
+# Small words inside names.
+_SMALL = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|al|el|y) ){0,3}"
+_NAMES = re.compile(rf"\b[{_UPPER}][\w'’-]*(?:\.? {_SMALL}[{_UPPER}][\w'’-]*)+")
+_CAPITALISED = re.compile(rf"\b[{_UPPER}][\w'’-]+")
+# Capitalised words that are no part of a name, and those that follow a whole name but may be a surname too.
+_NO_NAMES = set("a an the and or nor but of in on at to for from by with as is was are were has had have will would can "
+                "could may did does do said says he she it they we you i his her its their our your my this that these "
+                "those if when then there who what where why how which not no yes after before about into over under "
+                "monday tuesday wednesday thursday friday saturday sunday january february march april june july august "
+                "september october november december jr sr ii iii iv phd md inc ltd llc".split())
+_AFTER_NAMES = set("university college school institute foundation center centre hospital museum library airport street "
+                   "avenue road square park bridge island county company corporation group award prize president "
+                   "director manager chairman professor minister senator editor author phone email tel".split())
 _NAME = re.compile(r"[\w'’-]+")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBERS = re.compile(
     rf"(?P<address>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
-    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-]))"
+    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"
+    r"|(?<![\w.+-])(?<!\d )(?:1[ .-])?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-]|[ .]\d))"
     r"|(?P<card>(?<!\w)\d{4}(?:[ -]\d{4}){3}(?!\w)|(?<!\w)\d{13,19}(?!\w))"
     r"|(?P<person>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
 # Quick to search for: what any of the above begins with or holds.
 _DIGITS = re.compile(r"[0-9][0-9.() +-]{6,}")
-_TWO_NAMES = re.compile(rf"[{_UPPER}][\w'’-]*\.? (?=[{_UPPER}])")
+_TWO_NAMES = re.compile(rf"[{_UPPER}][\w'’-]*\.? (?={_SMALL}[{_UPPER}])")
 _LOCAL = re.compile(r"[\w.%+-]+$")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _SECRET_WORDS = ("token", "secret", "password", "key", "TOKEN", "SECRET", "PASSWORD", "KEY", "Token", "Password", "Key")
@@ -94,12 +152,20 @@ def find_entities(text: str) -> list[Entity]:
             found.append(Entity(*match.span(), match.lastgroup, value))
     if any(word in text for word in _SECRET_WORDS):
         found += [Entity(*match.span(1), "secret", match[1].lower()) for match in _SECRET.finditer(text)]
-    at = 0
+    at, names = 0, []
     for two in _TWO_NAMES.finditer(text):
         match = _NAMES.match(text, two.start()) if two.start() >= at else None
         if match:
-            found += _names(match)
+            names += _names(match)
             at = match.end()
+    found += names
+    kinds = {x.value: x.kind for x in reversed(names) if not x.kind.startswith("initial")}
+    for word in _CAPITALISED.finditer(text) if kinds else ():
+        value = _bare(word[0])
+        if value.lower() not in kinds:
+            value = re.split("['’-]", value)[0]
+        if value.lower() in kinds:
+            found.append(Entity(word.start(), word.start() + len(value), kinds[value.lower()], value.lower()))
     found.sort(key=lambda x: (x.start, -x.end))
     kept: list[Entity] = []
     for entity in found:
@@ -108,25 +174,49 @@ def find_entities(text: str) -> list[Entity]:
     return kept
 
 
+def _bare(word: str) -> str:
+    """A word without the ending of a possessive."""
+    return re.sub("['’-]+(?:[sS]['’-]*)?$", "", word)
+
+
 def _names(match: re.Match) -> Iterator[Entity]:
-    """Names in a run of capitalised words: after a title, or a known given name with a word behind it."""
-    words = list(_NAME.finditer(match.string, *match.span()))
+    """Names in a run of capitalised words: all words after a title, or from a known given name on.
+
+    A name ends at a full stop, unless that follows an initial, and at words that are no names.
+    """
+    text, words = match.string, list(_NAME.finditer(match.string, *match.span()))
     i = 0
     while i < len(words) - 1:
-        gender, given = _TITLE.get(words[i][0]), _GENDER.get(words[i][0].lower())
-        if gender is not None:
-            i += 1
-            given = _GENDER.get(words[i][0].lower()) or (_script(words[i][0]), gender or "m")
-            if i + 1 == len(words) or words[i][0].lower() not in _GENDER and not gender:
-                given = None
-        elif given is None:
+        first, gender = i, None
+        while first < len(words) - 1 and words[first][0] in _TITLE:
+            gender = _TITLE[words[first][0]] or gender or ""
+            first += 1
+        if gender is None and _plain(words[i][0]) not in _GENDER:
             i += 1
             continue
-        if given:
-            yield Entity(*words[i].span(), f"given {given[0]} {given[1]}", words[i][0].lower())
-            i += 1
-        yield Entity(*words[i].span(), f"surname {_script(words[i][0])}", words[i][0].lower())
-        i += 1
+        end, surname = first, False
+        while end < len(words):
+            word = words[end][0]
+            initial = len(word) == 1 and text[words[end].end():words[end].end() + 1] == "."
+            if (end > first and len(words[end - 1][0]) > 1 and text[words[end - 1].end()] == "."
+                    or word.lower() in _NO_NAMES and not initial or surname and word.lower() in _AFTER_NAMES):
+                break
+            surname |= word[0].isupper() and not initial and end > first and _plain(word) not in _GENDER
+            end += 1
+        while end > first and words[end - 1][0][0].islower():
+            end -= 1
+        if end - first < (2 if gender is None else 1):
+            i = first + 1
+            continue
+        for at in range(first, end):
+            word = _bare(words[at][0])
+            if word[0].islower():
+                continue
+            given = _GENDER.get(_plain(word)) or at == first and gender and (_script(word), gender)
+            kind = (f"initial {_script(word)}" if len(word) == 1 else
+                    f"given {given[0]} {given[1]}" if given and at < end - 1 else f"surname {_script(word)}")
+            yield Entity(words[at].start(), words[at].start() + len(word), kind, word.lower())
+        i = end
 
 
 def _script(word: str) -> str:
@@ -169,8 +259,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         check = (10 - _luhn(body + "0")) % 10
         return body + str(check if _luhn(value) == 0 else (check + 1 + next(numbers) % 9) % 10)
     if kind == "phone":
-        return value[0] + _alike(value[1:], numbers)
+        digits = list(value[0] + _alike(value[1:], numbers))
+        for at in (-10, -7) if len(digits) >= 10 else ():
+            # Area codes and exchanges begin with 2 to 9.
+            if value[at] > "1" >= digits[at]:
+                digits[at] = str(2 + next(numbers) % 8)
+        return "".join(digits)
     what, *about = kind.split(" ")
+    if what == "initial":
+        letters = _INITIALS[about[0]]
+        return letters[(letters.find(value) + 1 + next(_stream(key, kind)) % (len(letters) - 1)) % len(letters)]
     if what == "given":
         names = GIVEN_NAMES[about[0], about[1]]
         name = names[next(numbers) % len(names)].lower()
@@ -189,7 +287,7 @@ def _written(mention: str, kind: str, new: str) -> str:
     if kind in ("phone", "card", "person"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
-    if kind.startswith(("given", "surname")):
+    if kind.startswith(("given", "surname", "initial")):
         return new.upper() if len(mention) > 1 and mention.isupper() else new.capitalize()
     if len(new) == len(mention):
         return "".join(n.upper() if c.isupper() else n for n, c in zip(new, mention))
@@ -227,7 +325,8 @@ def later_attempts(texts: DataFrame, key: bytes) -> list[str]:
                                              ["kind", "value", "attempt", "new"])
 
     schema = "kind string, value string, attempt int, new string"
-    real = saved(texts.mapInArrow(_entities, "kind string, value string").distinct())
+    # Initials are too few to avoid those of others; each alphabet is shifted as a whole.
+    real = saved(texts.mapInArrow(_entities, "kind string, value string").where("kind not like 'initial%'").distinct())
     named = saved(real.withColumn("attempt", F.lit(0)).mapInArrow(name, schema))
     while True:
         first = named.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n"))
@@ -280,7 +379,9 @@ def replace_entities(documents: DataFrame, key: bytes, text_column: str = "text"
     """``documents`` with surrogates in the text column, and the new columns ``n_replaced`` and ``kinds``.
 
     Different entities of a kind have different surrogates, none of which is a
-    real entity of these documents, and all mentions of an entity share one.
+    real entity of these documents (but for initials), and all mentions of an
+    entity share one. A part of a name also counts where it stands alone in the
+    same text.
     ``key`` must be kept secret: who has it can tell which surrogate a guessed
     value gets. Null texts stay null and texts without entities unchanged. All
     rows and other columns are carried along, but for ones that are already

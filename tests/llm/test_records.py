@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -100,6 +101,19 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_kind(spark):
     assert surrogate(b"k", "card", "4111111111111111") != surrogate(b"other", "card", "4111111111111111")
 
 
+def test_all_personal_data_of_labelled_texts_is_found():
+    # Invented people and numbers; what must be replaced stands in brackets.
+    texts = ["[John] [F]. [Kentworth] met [Mary] [Ann] [Kentworth]. Then [Kentworth] left, and [Mary]’s car too.",
+             "[Kevin] [Marlowe], [Priya] [Raman] and [José] [Belmonte] of Marlin University. The end.",
+             "Dr. [Xaver] [Quill] called [212.555.0101], [212 555 0101], [(212) 555 0101] or [1-212-555-0101].",
+             "[Pedro] de la [Fontana] wrote to Mrs [Oakhurst]. [Oakhurst]'s reply: see [Fontana].",
+             "[Anna] [Smithson] The Daily News. In March Kevin said: 100 200 3000 and 1.212.555 are numbers."]
+    for text in texts:
+        parts = re.split(r"[\[\]]", text)
+        plain = "".join(parts)
+        assert [plain[x.start:x.end] for x in find_entities(plain)] == parts[1::2]
+
+
 def test_licences_by_sentences(spark):
     notice = ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in "
               "compliance with the License.\n# You may obtain a copy of the License at\n#\n"
