@@ -74,34 +74,69 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     return header, block, after + 4
 
 
-def _member(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
-    """The one record of the gzip member at ``start``, with the member's end."""
+def _plain(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+    """Every valid record of uncompressed bytes, and the gaps between them with their bytes."""
+    at = gap = 0
+    while at < len(data):
+        found = _parse(data, at)
+        if found:
+            if gap < at:
+                yield gap, at, None, data[gap:at]
+            header, block, end = found
+            yield at, end, header, block
+            at = gap = end
+        else:
+            version = _VERSION.search(data, at + 1)
+            at = version.start() if version else len(data)
+    if gap < len(data):
+        yield gap, len(data), None, data[gap:]
+
+
+def _member(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``start`` unpacks to, where that ends, and whether the member is whole."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof and at < len(data):
+    while not unpacker.eof and at < len(data):
+        before = unpacker.copy()
+        try:
             parts.append(unpacker.decompress(data[at:at + _READ]))
-            at += _READ
-    except zlib.error:
-        return None
-    found = _parse(b"".join(parts), 0) if unpacker.eof else None
-    return found and (found[0], found[1], min(at, len(data)) - len(unpacker.unused_data))
+        except zlib.error:
+            # Byte by byte up to the damage.
+            try:
+                while True:
+                    parts.append(before.decompress(data[at:at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(parts), at, False
+        at += _READ
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), unpacker.eof
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Every valid record of an archive as start, end, header and block; gaps between them have no header.
 
-    Compressed and plain records may follow each other in any order.
+    Compressed and plain records may follow each other in any order. Records
+    and gaps inside a gzip member have the member's start and end, and such a
+    gap has its unpacked bytes as block. Of a damaged member, the records that
+    another one follows are kept, and its bytes are a gap as well.
     """
     at = gap = 0
     while at < len(data):
-        found = _member(data, at) if data.startswith(_MEMBER, at) else _parse(data, at)
-        if found:
-            if gap < at:
-                yield gap, at, None, b""
-            header, block, end = found
-            yield at, end, header, block
+        if data.startswith(_MEMBER, at):
+            unpacked, end, whole = _member(data, at)
+            found = [(at, end, header, block) for _, after, header, block in _plain(unpacked)
+                     if whole or header and _VERSION.match(unpacked, after)]
+            whole = whole and any(header for _, _, header, _ in found)
+        else:
+            record_at = _parse(data, at)
+            whole = record_at is not None
+            found = [(at, end := record_at[2], *record_at[:2])] if whole else []
+        if whole and gap < at:
+            yield gap, at, None, b""
+        if whole:
+            yield from found
             at = gap = end
         else:
+            yield from (x for x in found if x[2])
             version = _VERSION.search(data, at + 1)
             starts = [x for x in (data.find(_MEMBER, at + 1), version.start() if version else -1) if x >= 0]
             at = min(starts, default=len(data))
@@ -154,6 +189,7 @@ def _reader(batches: Batches) -> Batches:
         for path, content in zip(*batch.columns):
             rows = []
             for start, end, header, block in salvage(content.as_buffer().to_pybytes()):
+                left_out = len(block) or None if header is None else None
                 header = header or {}
                 http, _, payload = block.partition(b"\r\n\r\n")
                 length = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
@@ -161,7 +197,7 @@ def _reader(batches: Batches) -> Batches:
                     "archive": path.as_py(), "start": start, "end": end, "record_type": header.get("warc-type"),
                     "record_id": header.get("warc-record-id"), "refers_to": header.get("warc-refers-to"),
                     "url": header.get("warc-target-uri"), "payload_digest": header.get("warc-payload-digest"),
-                    "payload_bytes": int(length[1]) if length else None,
+                    "payload_bytes": int(length[1]) if header and length else left_out,
                     "payload": payload if header.get("warc-type") == "response" else None})
             yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
@@ -176,7 +212,8 @@ def read_archives(spark: SparkSession, files: list[str]) -> DataFrame:
     """All records of the archives, one row each, and the gaps between them.
 
     A gap is a row without ``record_type``: the bytes ``start`` to ``end`` of
-    ``archive`` hold no record that passes its checks. Revisits have no
+    ``archive`` hold bytes that pass no check; inside a gzip member these are the
+    member's, and ``payload_bytes`` counts the unpacked bytes left out. Revisits have no
     ``payload``; their ``payload_bytes`` and ``payload_digest`` are those of the
     page they refer to. An archive is read whole by one task.
     """

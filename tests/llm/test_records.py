@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import random
 import re
 
 import numpy as np
@@ -66,6 +68,19 @@ def test_archives_round_trip_and_survive_damage(spark):
     assert [(a, b) for a, b, h, _ in parts if not h] == [(len(records[0]), len(data) - len(records[3]))]
 
 
+def test_archives_in_one_gzip_member_give_all_records():
+    records = [gzip.decompress(warc.record("response", i, "u", random.Random(i).randbytes(9000))) for i in range(9)]
+    # Noise and damage made for the test.
+    data = gzip.compress(b"".join(records[:5]) + b"noise" + b"".join(records[5:]))
+    parts = list(warc.salvage(data))
+    assert [h and h["warc-record-id"] for _, _, h, _ in parts] == [
+        *(f"<urn:page:{i}>" for i in range(5)), None, *(f"<urn:page:{i}>" for i in range(5, 9))]
+    assert parts[5] == (0, len(data), None, b"noise")
+    parts = list(warc.salvage(data[:len(data) // 2] + warc.record("response", 9, "u", b"")))
+    assert [h and h["warc-record-id"] for _, _, h, _ in parts] == [
+        *(f"<urn:page:{i}>" for i in range(4)), None, "<urn:page:9>"]
+
+
 def test_embedding_links_equal_all_cosines(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(300, 24))
