@@ -1,7 +1,8 @@
 """A training corpus from raw documents: drop poor text, near copies and benchmark leaks, hide people, and pack.
 
 Each stage is a function from (spark, documents, tables folder) to a DataFrame.
-All but the last return the columns they were given.
+All but the last return the columns they were given. Stages that drop rows tell
+them apart by a key of their own, as document ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import rows_with
+from eventlens.llm.components import rows_with, with_row_keys
 from eventlens.llm.decontamination import contamination
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.packing import pack_documents
@@ -22,23 +23,30 @@ from eventlens.session import run_folder, table_path
 # Replace it for texts that leave your hands: who has the key can test guesses about whom a surrogate stands for.
 SURROGATE_KEY = b"replace this key"
 
+_ROW = "_row_key"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier passes."""
-    scores = labelled_scores(spark, docs, sf_dir)
-    return rows_with(docs, "doc_id", scores.where(F.col("score") < KEPT_FROM).select("id"), keep=False)
+    rows = with_row_keys(docs, _ROW)
+    scores = labelled_scores(spark, rows, sf_dir, _ROW)
+    return rows_with(rows, _ROW, scores.where(F.col("score") < KEPT_FROM).select("id"), keep=False).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return rows_with(docs, "doc_id", groups.where("component <> id").select("id"), keep=False)
+    """One document of each group of near copies: the one with the smallest id, or any if all ids are null."""
+    rows = with_row_keys(docs, _ROW)
+    groups = near_duplicates(rows, _ROW).select(F.col("id").alias(_ROW), "component")
+    first = (groups.join(rows.select(_ROW, "doc_id"), _ROW).groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)).alias("first")))
+    return rows_with(rows, _ROW, first.select(f"first.{_ROW}")).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return rows_with(docs, "doc_id", found.where("contaminated").select("id"), keep=False)
+    rows = with_row_keys(docs, _ROW)
+    found = contamination(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), _ROW)
+    return rows_with(rows, _ROW, found.where("contaminated").select("id"), keep=False).select(*docs.columns)
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

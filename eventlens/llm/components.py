@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,25 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_row_keys(frame: DataFrame, column: str) -> DataFrame:
+    """``frame`` with a long in ``column`` that no two rows share, and that a row keeps however often it is read.
+
+    Rows of a Parquet table are known by their file and place. Other frames are
+    saved first, as they might be computed in another order the next time.
+    """
+    if frame._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation":
+        try:
+            placed = frame.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        except AnalysisException:
+            placed = None
+        if placed is not None:
+            files = sorted(row[0] for row in placed.select("_file").distinct().collect())
+            numbers = frame.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+            return placed.join(F.broadcast(numbers), "_file").select(
+                *frame.columns, F.shiftleft("_number", 40).bitwiseOR(F.col("_row")).alias(column))
+    return saved(frame).withColumn(column, F.monotonically_increasing_id())
+
+
 def rows_with(frame: DataFrame, column: str, ids: DataFrame, keep: bool = True) -> DataFrame:
     """Rows of ``frame`` whose ``column`` is in the one column of ``ids``, or without ``keep`` the others.
 

@@ -173,9 +173,11 @@ class Network:
 
 def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column, id_column: str = "doc_id",
                   text_column: str = "text", label_column: str = "quality",
-                  training_rows: int = TRAINING_ROWS) -> DataFrame:
+                  training_rows: int = TRAINING_ROWS, key_column: str | None = None) -> DataFrame:
     """Per row of ``documents``: ``id``, ``held_out`` and ``score``, the probability that its label is 1.
 
+    With a ``key_column``, ``id`` is that column's value instead of the id.
+
     ``labels`` has ``id_column`` and ``label_column``. The network learns from
     labelled rows that ``held_out``, an expression over the id, doesn't hold
     out: from all of them, or from ``training_rows`` picked by a hash of the id.
@@ -214,13 +216,17 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column, id_
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(scores)],
                                              ["id", "held_out", "score"])
 
+    if key_column is not None:
+        rows = documents.select(F.col(key_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                                held.alias("held_out"))
     return rows.mapInArrow(score, "id long, held_out boolean, score double")
 
 
-def labelled_scores(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, documents: DataFrame, tables_dir: str,
+                    key_column: str | None = None) -> DataFrame:
     """Scores of ``documents`` from the quality labels, a fifth of which are held out."""
     return score_quality(documents, spark.read.parquet(table_path(tables_dir, "labels")),
-                         F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+                         F.crc32(F.col("doc_id").cast("string")) % 5 == 0, key_column=key_column)
 
 
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
