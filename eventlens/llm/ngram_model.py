@@ -1,11 +1,12 @@
 """An interpolated modified Kneser-Ney n-gram model: counted in Spark, memory-mapped by the tasks that score texts.
 
-Tasks count the n-grams of runs of documents and deal them out by key range.
-Each range is merged by one task, which writes it as a sorted array of keys
-with their counts, and a sorted array of contexts with what smoothing needs.
-Words are numbered, so a key is the n-gram itself: its word numbers side by
-side in 64 bits. Scoring tasks map the arrays and look up sorted batches of
-n-grams in them; no process holds the model in its own memory.
+Tasks count the n-grams of runs of documents and deal them out by a hash of their
+contexts, the words before the last. Each share is merged by one task, which
+writes a sorted array of contexts with what smoothing needs, and a sorted array
+of n-grams with their counts. Words are numbered. A context is its word numbers
+side by side in 64 bits, and an n-gram is its context's row and its last word.
+Scoring tasks map the arrays and look up sorted batches of n-grams in them; no
+process holds the model in its own memory.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import saved
-from eventlens.llm.counts import PACKED, dealt_counts, merged_counts, packed_rows, write_counts, written
-from eventlens.llm.files import Table, new_folder, write_file
-from eventlens.llm.textbytes import slices, word_hashes
+from eventlens.llm.counts import PACKED, dealt_counts, packed_rows, write_counts, written
+from eventlens.llm.files import Table, mapped, new_folder, write_file
+from eventlens.llm.textbytes import dealt, gathered, slices, spread, word_hashes
 from eventlens.session import table_path
 
-ORDER = 2
+ORDER = 3
 _END = np.uint64(0x656E64)
 _RUN = 1 << 21
+_HALF = np.uint64(32)
+_WORD = np.uint64((1 << 32) - 1)
+_GRAMS = {"before": np.uint64, "words": np.uint32, "counts": np.uint32}
+_DEALT = "shard int, before binary, words binary, counts binary"
+_MERGED = f"{_DEALT}, file string, contexts string, stats array<long>"
+_FILES = pa.schema([("shard", pa.int32()), *((x, pa.binary()) for x in _GRAMS), ("file", pa.string()),
+                    ("contexts", pa.string()), ("stats", pa.list_(pa.int64()))])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,46 +70,106 @@ def _numbers(words: np.ndarray, table: Table, types: int) -> tuple[np.ndarray, n
     return np.where(rows < 0, types + 1, rows).astype(np.uint64)[back], counts[back]
 
 
-def _grams(numbers: np.ndarray, offsets: np.ndarray, order: int, types: int) -> np.ndarray:
-    """The n-gram that ends at each token; before a text's first word stands the start mark, number ``types``."""
-    bits = np.uint64(64 // order)
-    keys = numbers.copy()
+def word_bits(order: int) -> int:
+    """Bits of a word number, so that all words but the last of an n-gram fit 64 bits."""
+    return min(32, 64 // max(1, order - 1))
+
+
+def _contexts(numbers: np.ndarray, offsets: np.ndarray, order: int, types: int) -> np.ndarray:
+    """The words before each token, the nearest lowest; before a text's first word stands the start mark, ``types``."""
+    context = np.zeros(len(numbers), np.uint64)
     place = np.arange(len(numbers)) - np.repeat(offsets[:-1], np.diff(offsets))
     for back in range(1, order):
         before = np.concatenate((np.zeros(back, np.uint64), numbers[:-back]))[:len(numbers)]
-        keys |= np.where(place >= back, before, np.uint64(types)) << (bits * np.uint64(back))
-    return keys
+        context |= np.where(place >= back, before, np.uint64(types)) << np.uint64(word_bits(order) * (back - 1))
+    return context
+
+
+def _nearest(context: np.ndarray, words: int, order: int) -> np.ndarray:
+    """Contexts cut to their nearest ``words``."""
+    return context & np.uint64((1 << word_bits(order) * words) - 1)
+
+
+def _keys(context: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts, and for each n-gram its context's row there and its last word, in one number."""
+    contexts, row = np.unique(context, return_inverse=True)
+    return contexts, row.astype(np.uint64) << _HALF | words.astype(np.uint64)
+
+
+def _shard(context: np.ndarray, words: np.ndarray, level: int, shards: int) -> np.ndarray:
+    """Where an n-gram is counted: with all others of its context, or single words anywhere."""
+    return spread(context if level > 1 else words, shards)
+
+
+def _dealt_grams(context: np.ndarray, words: np.ndarray, level: int, shards: int) -> pa.RecordBatch:
+    contexts, keys = _keys(context, words)
+    keys, counts = np.unique(keys, return_counts=True)
+    context, words = contexts[keys >> _HALF], keys & _WORD
+    return dealt({"before": context, "words": words.astype(np.uint32), "counts": counts.astype(np.uint32)},
+                 _shard(context, words, level, shards), shards)
 
 
 def _count_grams(words: list[str], order: int, types: int, shards: int) -> Callable[[Batches], Batches]:
     def count(batches: Batches) -> Batches:
         table = Table(words, 1)
         for _, tokens, offsets in _runs(batches):
-            keys = _grams(_numbers(tokens, table, types)[0], offsets, order, types)
-            keys, counts = np.unique(keys, return_counts=True)
-            yield packed_rows(dealt_counts(keys, counts, keys >> np.uint64(64 // order * (order - 1)), shards, types + 2))
+            numbers = _numbers(tokens, table, types)[0]
+            yield _dealt_grams(_contexts(numbers, offsets, order, types), numbers, order, shards)
     return count
 
 
-def _write_grams(folder: str, level: int, bits: int, types: int, shards: int) -> Callable[[pa.Table], pa.Table]:
-    """Write one range of n-grams of ``level`` words, and deal out how many words precede each shorter n-gram."""
+def _write_grams(folder: str, level: int, order: int, shards: int) -> Callable[[pa.Table], pa.Table]:
+    """Write one share of n-grams of ``level`` words, and deal out how many words precede each shorter n-gram."""
     def write(table: pa.Table) -> pa.Table:
-        keys, counts = merged_counts(table)
-        context = keys >> np.uint64(bits) if level > 1 else np.zeros(len(keys), np.uint64)
-        first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
+        context, words, counts = gathered(table, _GRAMS)
+        contexts, keys = _keys(context, words)
+        by_key = np.argsort(keys)
+        keys = keys[by_key]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        keys, counts = keys[first], np.add.reduceat(counts[by_key].astype(np.uint64), first)
+        row = keys >> _HALF
+        first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
         smoothing = [np.add.reduceat(x.astype(np.uint64), first) for x in (
             counts, counts == 1, counts == 2, counts >= 3)]
-        out = [{"shard": table.column("shard")[0].as_py(), "file": write_file(folder, f"grams{level}", keys, counts),
-                "contexts": write_file(folder, f"contexts{level}", context[first], *smoothing),
-                "stats": [int((counts == i).sum()) for i in (1, 2, 3, 4)] + [int(x.sum()) for x in smoothing]}]
+        out = pa.Table.from_pylist([{
+            "shard": table.column("shard")[0].as_py(), "file": write_file(folder, f"grams{level}", keys, counts),
+            "contexts": write_file(folder, f"contexts{level}", contexts, *smoothing),
+            "stats": [int((counts == i).sum()) for i in (1, 2, 3, 4)] + [int(x.sum()) for x in smoothing]}], _FILES)
         if level > 1:
-            rest = keys & np.uint64((1 << bits * (level - 1)) - 1)
-            rest, before = np.unique(rest, return_counts=True)
-            out += dealt_counts(rest, before, rest >> np.uint64(bits * (level - 2)), shards, types + 2)
-        return pa.Table.from_batches([packed_rows(out)])
+            shorter = _dealt_grams(_nearest(contexts[row], level - 2, order), keys & _WORD, level - 1, shards)
+            out = pa.concat_tables([out, pa.Table.from_batches([shorter])], promote_options="default")
+        return out
     return write
 
 
+class _Grams:
+    """The mapped n-grams of one length."""
+
+    def __init__(self, parts: list[tuple[int, str, str]], level: int, shards: int):
+        self._level, self._shards = level, shards
+        self._parts = [(shard, mapped(file, np.uint64).reshape(2, -1), mapped(contexts, np.uint64).reshape(5, -1))
+                       for shard, file, contexts in parts]
+
+    def find(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Five rows: each n-gram's count, and its context's sum and numbers of counts of 1, 2, and 3 or more."""
+        out = np.zeros((5, len(words)), np.uint64)
+        shard = _shard(context, words, self._level, self._shards)
+        order = np.argsort(shard, kind="stable")
+        ends = np.searchsorted(shard[order], np.arange(self._shards + 1, dtype=np.uint64))
+        for part, (keys, counts), (contexts, *about) in self._parts:
+            at = order[ends[part]:ends[part + 1]]
+            row = np.minimum(np.searchsorted(contexts, context[at]), len(contexts) - 1)
+            hit = contexts[row] == context[at]
+            at, row = at[hit], row[hit]
+            for values, known in zip(out[1:], about):
+                values[at] = known[row]
+            wanted = row.astype(np.uint64) << _HALF | words[at]
+            row = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = keys[row] == wanted
+            out[0, at[hit]] = counts[row[hit]]
+        return out
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     """What is taken off counts of one, two, and three or more, from the numbers of n-grams seen 1 to 4 times."""
     if not min(n1, n2, n3, n4):
@@ -113,31 +181,28 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
 class Model:
     """The files of a model and the few numbers that go with them; tasks open the files themselves."""
 
-    def __init__(self, order: int, words: list[str], types: int, tokens: int, levels: list[dict]):
-        self.order, self.words, self.types, self.tokens, self.levels = order, words, types, tokens, levels
+    def __init__(self, order: int, words: list[str], types: int, tokens: int, levels: list[dict], shards: int):
+        self.order, self.words, self.types, self.tokens = order, words, types, tokens
+        self.levels, self.shards = levels, shards
 
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from token hashes and text offsets to each token's training count and log10 probability."""
         words = Table(self.words, 1)
-        tables = [(Table(x["files"], 1), Table(x["contexts"], 4)) for x in self.levels]
-        bits = 64 // self.order
+        tables = [_Grams(x["parts"], level, self.shards) for level, x in enumerate(self.levels, 1)]
 
         def score(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             numbers, known = _numbers(tokens, words, self.types)
-            grams, back = np.unique(_grams(numbers, offsets, self.order, self.types), return_inverse=True)
-            chance = np.full(len(grams), 1 / (self.types + 1))
-            for level, (about, (counted, contexts)) in enumerate(zip(self.levels, tables), 1):
-                keys = grams & np.uint64((1 << bits * level) - 1)
-                if level < self.order:
-                    keys, again = np.unique(keys, return_inverse=True)
-                else:
-                    again = slice(None)
-                _, (count,) = counted.find(keys)
+            contexts, keys = _keys(_contexts(numbers, offsets, self.order, self.types), numbers)
+            keys, back = np.unique(keys, return_inverse=True)
+            context, last = contexts[keys >> _HALF], keys & _WORD
+            chance = np.full(len(keys), 1 / (self.types + 1))
+            for level, (about, table) in enumerate(zip(self.levels, tables), 1):
+                contexts, keys = _keys(_nearest(context, level - 1, self.order), last)
+                keys, again = np.unique(keys, return_inverse=True)
+                count, total, *seen = table.find(contexts[keys >> _HALF], keys & _WORD)
                 off = np.array([0.0, *about["discounts"]])
                 if level == 1:
                     total, *seen = (np.uint64(x) for x in about["all"])
-                else:
-                    _, (total, *seen) = contexts.find(keys >> np.uint64(bits))
                 total = np.maximum(total, np.uint64(1)).astype(np.float64)
                 kept = (count - off[np.minimum(count, np.uint64(3)).astype(np.int64)]) / total
                 spread = sum(d * n for d, n in zip(off[1:], seen)) / total
@@ -156,20 +221,20 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     words = written(texts.mapInArrow(_count_words(shards), PACKED).groupBy("shard")
                   .applyInArrow(write_counts(folder), PACKED))
     types, tokens = (sum(x.stats[i] for x in words) for i in (0, 1))
-    bits = 64 // order
+    bits = word_bits(order)
     if types + 2 > 1 << bits:
         raise ValueError(f"{types} distinct words don't fit an n-gram model of order {order}: {bits} bits a word")
     word_files, levels = [x.file for x in words], []
-    packed = texts.mapInArrow(_count_grams(word_files, order, types, shards), PACKED)
+    packed = texts.mapInArrow(_count_grams(word_files, order, types, shards), _DEALT)
     for level in range(order, 0, -1):
         packed = saved(packed.groupBy("shard").applyInArrow(
-            _write_grams(folder, level, bits, types, shards), PACKED))
+            _write_grams(folder, level, order, shards), _MERGED))
         parts = written(packed)
         stats = np.array([x.stats for x in parts] or [[0] * 8]).sum(axis=0).tolist()
-        levels.insert(0, {"files": [x.file for x in parts], "contexts": [x.contexts for x in parts],
+        levels.insert(0, {"parts": [(x.shard, x.file, x.contexts) for x in parts],
                           "discounts": discounts(*stats[:4]), "all": stats[4:]})
-        packed = packed.where("keys is not null")
-    return Model(order, word_files, types, tokens, levels)
+        packed = packed.where("words is not null").select("shard", *_GRAMS)
+    return Model(order, word_files, types, tokens, levels, shards)
 
 
 def _score(model: Model) -> Callable[[Batches], Batches]:
