@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from eventlens.llm.files import write_file
 from eventlens.llm.textbytes import from_planes, planes
 
-PACKED = "shard int, keys binary, counts binary, file string, contexts string, stats array<long>"
+PACKED = "shard int, keys binary, counts binary, file string, stats array<long>"
 
 
 def dealt_counts(keys: np.ndarray, counts: np.ndarray, lead: np.ndarray, shards: int, size: int) -> list[dict]:
@@ -32,7 +32,7 @@ def packed_rows(rows: list[dict]) -> pa.RecordBatch:
 
 
 SCHEMA = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("file", pa.string()),
-                     ("contexts", pa.string()), ("stats", pa.list_(pa.int64()))])
+                     ("stats", pa.list_(pa.int64()))])
 
 
 def merged_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -57,4 +57,4 @@ def write_counts(folder: str) -> Callable[[pa.Table], pa.Table]:
 
 def written(frame: DataFrame) -> list:
     """The files that a merge wrote, in the order of their key ranges."""
-    return frame.where("file is not null").select("shard", "file", "contexts", "stats").orderBy("shard").collect()
+    return frame.where("file is not null").select("shard", "file", "stats").orderBy("shard").collect()

@@ -2,11 +2,12 @@
 
 Tasks count the n-grams of runs of documents and deal them out by a hash of their
 contexts, the words before the last. Each share is merged by one task, which
-writes a sorted array of contexts with what smoothing needs, and a sorted array
-of n-grams with their counts. Words are numbered. A context is its word numbers
-side by side in 64 bits, and an n-gram is its context's row and its last word.
-Scoring tasks map the arrays and look up sorted batches of n-grams in them; no
-process holds the model in its own memory.
+writes a sorted array of contexts and, for each context in turn, the last words
+of its n-grams in order with their counts. Words are numbered, and a context is
+its word numbers side by side in 64 bits. That takes 12 bytes a context and 5
+an n-gram: what smoothing needs is summed from the counts, and stored only for
+contexts with many words. Scoring tasks map the arrays and look up batches of
+n-grams in them; no process holds the model in its own memory.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import saved
 from eventlens.llm.counts import PACKED, dealt_counts, packed_rows, write_counts, written
 from eventlens.llm.files import Table, mapped, new_folder, write_file
-from eventlens.llm.textbytes import dealt, gathered, slices, spread, word_hashes
-from eventlens.session import table_path
+from eventlens.llm.textbytes import dealt, from_squeezed, gathered, slices, spread, squeezed, word_hashes
+from eventlens.session import store, table_path
 
 ORDER = 3
 _END = np.uint64(0x656E64)
@@ -31,9 +31,13 @@ _HALF = np.uint64(32)
 _WORD = np.uint64((1 << 32) - 1)
 _GRAMS = {"before": np.uint64, "words": np.uint32, "counts": np.uint32}
 _DEALT = "shard int, before binary, words binary, counts binary"
-_MERGED = f"{_DEALT}, file string, contexts string, stats array<long>"
+_MERGED = f"{_DEALT}, file string, stats array<long>"
 _FILES = pa.schema([("shard", pa.int32()), *((x, pa.binary()) for x in _GRAMS), ("file", pa.string()),
-                    ("contexts", pa.string()), ("stats", pa.list_(pa.int64()))])
+                    ("stats", pa.list_(pa.int64()))])
+# Contexts with more words than this have the sums of their counts stored.
+_WIDE = 64
+# The one-byte count of n-grams whose count stands in a table of its own.
+_MANY = 255
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -106,7 +110,7 @@ def _dealt_grams(context: np.ndarray, words: np.ndarray, level: int, shards: int
     keys, counts = np.unique(keys, return_counts=True)
     context, words = contexts[keys >> _HALF], keys & _WORD
     return dealt({"before": context, "words": words.astype(np.uint32), "counts": counts.astype(np.uint32)},
-                 _shard(context, words, level, shards), shards)
+                 _shard(context, words, level, shards), shards, squeezed)
 
 
 def _count_grams(words: list[str], order: int, types: int, shards: int) -> Callable[[Batches], Batches]:
@@ -118,23 +122,33 @@ def _count_grams(words: list[str], order: int, types: int, shards: int) -> Calla
     return count
 
 
+def _smoothing(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For runs of counts that begin at ``first``: their sums, and how many are 1, 2, and 3 or more."""
+    return np.stack([np.add.reduceat(x.astype(np.uint64), first) for x in (
+        counts, counts == 1, counts == 2, counts >= 3)])
+
+
 def _write_grams(folder: str, level: int, order: int, shards: int) -> Callable[[pa.Table], pa.Table]:
     """Write one share of n-grams of ``level`` words, and deal out how many words precede each shorter n-gram."""
     def write(table: pa.Table) -> pa.Table:
-        context, words, counts = gathered(table, _GRAMS)
+        context, words, counts = gathered(table, _GRAMS, from_squeezed)
         contexts, keys = _keys(context, words)
         by_key = np.argsort(keys)
         keys = keys[by_key]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         keys, counts = keys[first], np.add.reduceat(counts[by_key].astype(np.uint64), first)
         row = keys >> _HALF
-        first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
-        smoothing = [np.add.reduceat(x.astype(np.uint64), first) for x in (
-            counts, counts == 1, counts == 2, counts >= 3)]
+        starts = np.searchsorted(row, np.arange(len(contexts) + 1, dtype=np.uint64))
+        smoothing = _smoothing(counts, starts[:-1])
+        wide, many = np.flatnonzero(np.diff(starts) > _WIDE), np.flatnonzero(counts >= _MANY)
+        # Wide numbers come first, so that all are aligned in the mapped file.
+        file = write_file(folder, f"grams{level}", contexts, smoothing[:, wide].copy(), counts[many],
+                          *(x.astype(np.uint32) for x in (starts, wide, many, keys & _WORD)),
+                          np.minimum(counts, _MANY).astype(np.uint8))
         out = pa.Table.from_pylist([{
-            "shard": table.column("shard")[0].as_py(), "file": write_file(folder, f"grams{level}", keys, counts),
-            "contexts": write_file(folder, f"contexts{level}", contexts, *smoothing),
-            "stats": [int((counts == i).sum()) for i in (1, 2, 3, 4)] + [int(x.sum()) for x in smoothing]}], _FILES)
+            "shard": table.column("shard")[0].as_py(), "file": file,
+            "stats": [int((counts == i).sum()) for i in (1, 2, 3, 4)] + smoothing.sum(axis=1).tolist()
+            + [len(contexts), len(wide), len(many)]}], _FILES)
         if level > 1:
             shorter = _dealt_grams(_nearest(contexts[row], level - 2, order), keys & _WORD, level - 1, shards)
             out = pa.concat_tables([out, pa.Table.from_batches([shorter])], promote_options="default")
@@ -142,31 +156,77 @@ def _write_grams(folder: str, level: int, order: int, shards: int) -> Callable[[
     return write
 
 
+class _Share:
+    """One mapped share of the n-grams of one length."""
+
+    def __init__(self, file: str, contexts: int, wide: int, many: int):
+        data, at = mapped(file, np.uint8), 0
+
+        def take(count: int, kind: type) -> np.ndarray:
+            nonlocal at
+            at += count * np.dtype(kind).itemsize
+            return data[at - count * np.dtype(kind).itemsize:at].view(kind)
+        self._contexts, self._sums, self._large = (take(n, np.uint64) for n in (contexts, 4 * wide, many))
+        self._starts, self._wide, self._many = (take(n, np.uint32) for n in (contexts + 1, wide, many))
+        grams = int(self._starts[-1])
+        self._words, self._counts = take(grams, np.uint32), take(grams, np.uint8)
+
+    def _count(self, grams: np.ndarray) -> np.ndarray:
+        counts = self._counts[grams].astype(np.uint64)
+        many = np.flatnonzero(counts == _MANY)
+        counts[many] = self._large[np.searchsorted(self._many, grams[many])]
+        return counts
+
+    def _smoothing(self, rows: np.ndarray) -> np.ndarray:
+        """The sums of :func:`_smoothing` for contexts."""
+        starts = self._starts[rows].astype(np.int64)
+        lengths = self._starts[rows + 1] - starts
+        out, wide = np.empty((4, len(rows)), np.uint64), lengths > _WIDE
+        out[:, wide] = self._sums.reshape(4, -1)[:, np.searchsorted(self._wide, rows[wide])]
+        starts, lengths = starts[~wide], lengths[~wide]
+        if len(starts):
+            first = np.cumsum(lengths) - lengths
+            out[:, ~wide] = _smoothing(self._count(np.repeat(starts - first, lengths) + np.arange(lengths.sum())), first)
+        return out
+
+    def find(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Five rows: each n-gram's count, and its context's sum and numbers of counts of 1, 2, and 3 or more."""
+        out = np.zeros((5, len(words)), np.uint64)
+        row = np.minimum(np.searchsorted(self._contexts, context), len(self._contexts) - 1)
+        known = np.flatnonzero(self._contexts[row] == context)
+        rows, back = np.unique(row[known], return_inverse=True)
+        out[1:, known] = self._smoothing(rows)[:, back]
+        # A binary search of all words at once, each within its context.
+        low, high = (self._starts[row[known] + i].astype(np.int64) for i in (0, 1))
+        ends, open_ = high.copy(), np.arange(len(known))
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            less = self._words[middle] < words[known[open_]]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[low[open_] < high[open_]]
+        found = np.flatnonzero(low < ends)
+        found = found[self._words[low[found]] == words[known[found]]]
+        out[0, known[found]] = self._count(low[found])
+        return out
+
+
 class _Grams:
     """The mapped n-grams of one length."""
 
-    def __init__(self, parts: list[tuple[int, str, str]], level: int, shards: int):
+    def __init__(self, parts: list[tuple], level: int, shards: int):
         self._level, self._shards = level, shards
-        self._parts = [(shard, mapped(file, np.uint64).reshape(2, -1), mapped(contexts, np.uint64).reshape(5, -1))
-                       for shard, file, contexts in parts]
+        self._parts = [(shard, _Share(*about)) for shard, *about in parts]
 
     def find(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Five rows: each n-gram's count, and its context's sum and numbers of counts of 1, 2, and 3 or more."""
+        """What :meth:`_Share.find` returns, whichever shares the n-grams are in."""
         out = np.zeros((5, len(words)), np.uint64)
         shard = _shard(context, words, self._level, self._shards)
         order = np.argsort(shard, kind="stable")
         ends = np.searchsorted(shard[order], np.arange(self._shards + 1, dtype=np.uint64))
-        for part, (keys, counts), (contexts, *about) in self._parts:
+        for part, share in self._parts:
             at = order[ends[part]:ends[part + 1]]
-            row = np.minimum(np.searchsorted(contexts, context[at]), len(contexts) - 1)
-            hit = contexts[row] == context[at]
-            at, row = at[hit], row[hit]
-            for values, known in zip(out[1:], about):
-                values[at] = known[row]
-            wanted = row.astype(np.uint64) << _HALF | words[at]
-            row = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[row] == wanted
-            out[0, at[hit]] = counts[row[hit]]
+            if len(at):
+                out[:, at] = share.find(context[at], words[at])
         return out
 
 
@@ -227,11 +287,11 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     word_files, levels = [x.file for x in words], []
     packed = texts.mapInArrow(_count_grams(word_files, order, types, shards), _DEALT)
     for level in range(order, 0, -1):
-        packed = saved(packed.groupBy("shard").applyInArrow(
+        packed = store(texts.sparkSession, "ngram-shares", packed.groupBy("shard").applyInArrow(
             _write_grams(folder, level, order, shards), _MERGED))
-        parts = written(packed)
-        stats = np.array([x.stats for x in parts] or [[0] * 8]).sum(axis=0).tolist()
-        levels.insert(0, {"parts": [(x.shard, x.file, x.contexts) for x in parts],
+        parts = packed.where("file is not null").select("shard", "file", "stats").collect()
+        stats = np.array([x.stats[:8] for x in parts] or [[0] * 8]).sum(axis=0).tolist()
+        levels.insert(0, {"parts": [(x.shard, x.file, *x.stats[8:]) for x in parts],
                           "discounts": discounts(*stats[:4]), "all": stats[4:]})
         packed = packed.where("words is not null").select("shard", *_GRAMS)
     return Model(order, word_files, types, tokens, levels, shards)

@@ -7,11 +7,12 @@ per word in Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 SLICE_BYTES = 1 << 19
 
@@ -139,18 +140,32 @@ def spread(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((mix(keys.astype(np.uint64)) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def dealt(columns: dict[str, np.ndarray], shard: np.ndarray, shards: int) -> pa.RecordBatch:
+def squeezed(values: np.ndarray) -> bytes:
+    """Integers as a zstd frame; wide ones by their differences, which are small where they ascend."""
+    return ZstdCompressor(level=1).compress(planes(np.diff(values, prepend=values.dtype.type(0))
+                                                   if values.itemsize == 8 else values))
+
+
+def from_squeezed(data: bytes, kind: type) -> np.ndarray:
+    """The integers that :func:`squeezed` wrote."""
+    values = from_planes(ZstdDecompressor().decompress(data), kind)
+    return np.cumsum(values, dtype=kind) if values.itemsize == 8 else values
+
+
+def dealt(columns: dict[str, np.ndarray], shard: np.ndarray, shards: int,
+          pack: Callable[[np.ndarray], bytes] = planes) -> pa.RecordBatch:
     """Integer columns packed into one row per shard, so that a shuffle moves few and compact rows."""
     order = np.argsort(shard, kind="stable")
     ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=shard.dtype))
     full = np.flatnonzero(np.diff(ends))
-    packed = [[planes(values[order[ends[i]:ends[i + 1]]]) for i in full] for values in columns.values()]
+    packed = [[pack(values[order[ends[i]:ends[i + 1]]]) for i in full] for values in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32))] + [pa.array(x, pa.binary()) for x in packed],
                                       ["shard", *columns])
 
 
-def gathered(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
+def gathered(table: pa.Table, kinds: dict[str, type],
+             unpack: Callable[[bytes, type], np.ndarray] = from_planes) -> list[np.ndarray]:
     """The columns of all rows that :func:`dealt` packed for one shard."""
-    return [np.concatenate([np.empty(0, kind)] + [from_planes(x.as_buffer(), kind)
+    return [np.concatenate([np.empty(0, kind)] + [unpack(x.as_buffer(), kind)
                                                   for x in table.column(name) if x.is_valid])
             for name, kind in kinds.items()]
