@@ -14,6 +14,7 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ END_ID = 1
 # Windows of the largest size whose tokens make one step group.
 STEP_WINDOWS = 64
 
-_RUN_BYTES = 1 << 22
-_CACHED_PIECES = 1 << 20
+_RUN_BYTES = 1 << 21
+_CACHED_PIECES = 1 << 18
 
 
 # How byte-level vocabularies part a text before they merge bytes.
@@ -52,8 +53,10 @@ def word_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     Its merges must be numbered in the order in which they apply, as is usual;
     stretches that hold an added token are left to the tokenizer itself.
     """
-    tokenizer, file = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
-    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    file = json.loads(vocabulary)
+    # It takes much memory, and few texts need it.
+    tokenizer = cache(lambda: Tokenizer.from_str(vocabulary))
+    whole = lambda text: tokenizer().encode(text, add_special_tokens=False).ids
     added = [x["content"] for x in file["added_tokens"]]
     ids, letters = file["model"]["vocab"], _byte_letters()
     merged = [ids["".join(x.split(" ") if isinstance(x, str) else x)] for x in file["model"]["merges"]]
