@@ -26,7 +26,9 @@ from eventlens.session import store, table_path
 
 ORDER = 3
 _END = np.uint64(0x656E64)
+# So many tokens are counted, or scored, at once.
 _RUN = 1 << 21
+_SCORED = 1 << 19
 _HALF = np.uint64(32)
 _WORD = np.uint64((1 << 32) - 1)
 _GRAMS = {"before": np.uint64, "words": np.uint32, "counts": np.uint32}
@@ -42,7 +44,7 @@ _MANY = 255
 Batches = Iterator[pa.RecordBatch]
 
 
-def _runs(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def _runs(batches: Batches, size: int = _RUN) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids, token hashes and row offsets of runs of whole texts; every text ends with the end token."""
     ids, held, lengths, total = [], [], [], 0
     for batch in batches:
@@ -52,7 +54,7 @@ def _runs(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
             lengths.append(np.diff(rows) + 1)
             ids.append(batch.slice(part.first, part.last - part.first))
             total += len(held[-1])
-            if total >= _RUN:
+            if total >= size:
                 yield ids, np.concatenate(held), np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
                 ids, held, lengths, total = [], [], [], 0
     if held:
@@ -300,7 +302,7 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
 def _score(model: Model) -> Callable[[Batches], Batches]:
     def emit(batches: Batches) -> Batches:
         score = model.scorer()
-        for rows, tokens, offsets in _runs(batches):
+        for rows, tokens, offsets in _runs(batches, _SCORED):
             known, chance = score(tokens, offsets)
             base = np.log10((known + 1.0) / (model.tokens + model.types + 1))
             first = offsets[:-1]
