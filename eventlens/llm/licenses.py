@@ -2,7 +2,7 @@
 
 A text is split at line ends and after punctuation, and runs of these pieces
 are looked up, normalised, among the sentences that licences are known to
-consist of. The identifiers found, in text order, are then matched against
+consist of. Where notices name their owner, any name will do. The identifiers found, in text order, are then matched against
 ordered rules; each rule takes the sentences it explains, so that longer
 licences come before those they contain.
 """
@@ -62,19 +62,54 @@ SENTENCES = {
     "licensed under the apache license version 2 0 the license": "apache-under",
     "you may not use this file except in compliance with the license": "apache-comply",
     "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-copy",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl2-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl3-later",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific "
+    "prior written permission": "bsd-endorse",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-subject",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 SENTENCES |= {f"{subject}{verb}{article}{name}": f"under {licence}" for name, licence in NAMES.items()
               for subject in _SUBJECTS for verb in _VERBS for article in ("", "the ", "a ")}
-LICENCES = sorted({*NAMES.values(), *(x + end for x in NAMES.values() if "GPL" in x for end in ("-only", "-or-later"))})
-SENTENCES |= {"spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", x.lower()): f"under {x}" for x in LICENCES}
+
+# The first lines of licence texts.
+SENTENCES |= {
+    "mit license": "under MIT", "the mit license": "under MIT", "the mit license mit": "under MIT",
+    "isc license": "under ISC", "bsd 2 clause license": "under BSD-2-Clause", "bsd 3 clause license": "under BSD-3-Clause",
+    "apache license version 2 0 january 2004": "under Apache-2.0",
+    "gnu general public license version 2 june 1991": "under GPL-2.0",
+    "gnu general public license version 3 29 june 2007": "under GPL-3.0",
+    "gnu lesser general public license version 2 1 february 1999": "under LGPL-2.1",
+    "gnu lesser general public license version 3 29 june 2007": "under LGPL-3.0",
+    "gnu affero general public license version 3 19 november 2007": "under AGPL-3.0",
+    "mozilla public license version 2 0": "under MPL-2.0",
+    "boost software license version 1 0 august 17th 2003": "under BSL-1.0",
+}
+
+# The notice of the GNU licences: "only" names one version, before or after the publisher.
+_GNU = {"general": ("GPL", "2 3"), "lesser general": ("LGPL", "2.1 3"), "library general": ("LGPL", "2"),
+        "affero general": ("AGPL", "3")}
+for _name, (_short, _versions) in _GNU.items():
+    for _version in _versions.split():
+        _licence = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        for _what in ("program", "library", "software", "file"):
+            _start = (f"this {_what} is free software you can redistribute it and or modify it under the terms of the gnu "
+                      f"{_name} public license")
+            _by, _number = "as published by the free software foundation", f"version {_version.replace('.', ' ')}"
+            SENTENCES |= {
+                f"{_start} {_by} either {_number} of the license or at your option any later version":
+                    f"under {_licence}-or-later",
+                f"{_start} {_by} {_number} of the license": f"under {_licence}-only",
+                f"{_start} {_by} {_number}": f"under {_licence}-only",
+                f"{_start} {_number} {_by}": f"under {_licence}-only",
+                f"{_start} {_number} only {_by}": f"under {_licence}-only"}
+
+LICENCES = sorted({*NAMES.values(), "LGPL-2.0", "Unlicense", *(
+    x + end for x in [*NAMES.values(), "LGPL-2.0"] if "GPL" in x for end in ("-only", "-or-later"))})
+# What may be added to a licence, and stands after WITH in its SPDX expression.
+EXCEPTIONS = ("Autoconf-exception-3.0", "Bison-exception-2.2", "Classpath-exception-2.0", "GCC-exception-3.1",
+              "Linux-syscall-note", "LLVM-exception", "OpenSSL-exception")
+_OTHER = re.compile(r"[^a-z0-9]+")
+SENTENCES |= {f"spdx license identifier {_OTHER.sub(' ', x.lower())}": f"under {x}" for x in LICENCES}
+SENTENCES |= {f"spdx exception {_OTHER.sub(' ', x.lower())}": f"with {x}" for x in EXCEPTIONS}
 
 # Sentence identifiers in text order, and the licence they stand for; the first rule that fits is used.
 RULES = [
@@ -85,20 +120,40 @@ RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("apache-under", "apache-comply", "apache-copy"), "Apache-2.0"),
     (("apache-under",), "Apache-2.0"),
-    (("gpl2-later",), "GPL-2.0-or-later"),
-    (("gpl3-later",), "GPL-3.0-or-later"),
     (("mpl-subject",), "MPL-2.0"),
     (("unlicense",), "Unlicense"),
+    *(((f"under {x}", f"with {y}"), f"{x} WITH {y}") for x in LICENCES if "GPL" in x or "Apache" in x for y in EXCEPTIONS),
     *(((f"under {x}",), x) for x in LICENCES),
 ]
 
 _TELLING = ("license", "licence", "licensed", "permission", "redistribut", "copyright", "public domain", "under cc")
 _SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
-_OTHER = re.compile(r"[^a-z0-9]+")
 # What known sentences begin with, up to any word.
 _BEGINNINGS = {sentence[:space.start()] for sentence in SENTENCES for space in re.finditer(" ", sentence)}
 
 
+
+def _named(before: str, name: str, after: str) -> tuple[re.Pattern, str]:
+    """A pattern for any name of up to 200 characters between known words, and the text with the usual name."""
+    words = [r"\W+".join(x.split()) for x in (before, after)]
+    return re.compile(rf"\b{words[0]}\b.{{1,200}}?\b{words[1]}\b", re.I | re.S), f"{before} {name} {after}"
+
+
+# Where sentences name the owner.
+_OWNERS = [
+    ("neither", *_named("neither the name of", "the copyright holder", "nor the names of its")),
+    ("in no event", *_named("in no event shall", "the authors or copyright holders", "be liable for any claim")),
+]
+_SPDX = re.compile(r"(?i)(SPDX-License-Identifier:)[ \t(]*([\w.+-]+(?:[ \t()]+(?:AND|OR|WITH)[ \t()]+[\w.+-]+)+)[^\n]*")
+
+
+def _spelled_out(expression: re.Match) -> str:
+    """An SPDX expression as one line for each licence and exception in it."""
+    first, *more = re.findall(r"[\w.+-]+", expression[2])
+    return "\n".join([f"{expression[1]} {first}", *(
+        f"{'SPDX exception:' if link.upper() == 'WITH' else expression[1]} {x}" for link, x in zip(more[::2], more[1::2]))])
+
+
 def normalised(sentence: str) -> str:
     """Lower-case words and digits, single-spaced; comment signs, bullets and quotes vanish with the punctuation."""
     return _OTHER.sub(" ", sentence.lower()).strip()
@@ -110,9 +165,14 @@ def sentence_ids(text: str) -> tuple[list[str], int]:
     A known sentence may hold colons, semicolons and abbreviations, and may
     begin or end with a line where its neighbours have no full stop.
     """
-    found, unknown = [], set()
-    if not any(word in text.lower() for word in _TELLING):
+    found, unknown, lower = [], set(), text.lower()
+    if not any(word in lower for word in _TELLING):
         return found, 0
+    for word, pattern, usual in _OWNERS:
+        if word in lower:
+            text = pattern.sub(usual, text)
+    if "spdx" in lower:
+        text = _SPDX.sub(_spelled_out, text)
     pieces = []
     for number, sentence in enumerate(_SENTENCE_END.split(text)):
         if any(word in sentence.lower() for word in _TELLING):

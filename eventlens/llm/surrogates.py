@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import blake2b
 from typing import NamedTuple
 from unicodedata import combining, normalize
@@ -78,10 +79,17 @@ GIVEN_NAMES = {
 TITLES = {"f": "Mrs Ms Miss Frau Señora Sra Madame Mme Госпожа Κυρία".split(),
           "m": "Mr Herr Señor Sr Monsieur Господин Κύριος".split(), "": "Dr Prof".split()}
 
-_SYLLABLES = {"latin": ("ba ber cor dal den fer gar hol kem lan mar mol nor pel ran rie sal ten var wel".split(),
-                        "den er ford i man ner o s son t".split()),
-              "cyrillic": ("бал вор гор дан зор кам лев мар ник пол рад сол тар яр".split(), ["ов", "ин"]),
-              "greek": ("βαλ γαλ δημ καρ λαμ μαν παπ σαρ".split(), ["άκης", "ίδης", "όπουλος"])}
+# Beginnings and endings that make up common surnames.
+SURNAMES = {
+    "latin": ("Ash Barn Birch Black Brad Bran Brook Burn Carl Clay Clif Crom Dal Den Ed Elm Fair Farn Green Hal Hamp Hart "
+              "Hasel Haw Hazel Hol Horn Kings Lang Lin Lock Long Marsh Mil New North Oak Old Pem Ray Red Rock Row Rush San "
+              "Shel Stan Sten Sut Thorn Wake Wal War Web West Whit Wil Win Wood".split(),
+              "berg bourne bridge brook burn bury by croft dale den don field ford gate grove ham hurst land ley low man mere "
+              "more ridge shaw stead stein stone ton wald wall way well wick wood worth".split()),
+    "cyrillic": ("Иван Петр Волк Сидор Смирн Кузнец Федор Павл Семён Егор Макар Никит Борис Антон Яковл Тимофе Белк Орл Комар "
+                 "Жук".split(), ["ов", "овский"]),
+    "greek": ("Παπαδ Δημητρ Γιανν Νικολ Κωστ Αντων Γεωργ Βασιλ Μιχαλ Πετρ".split(), ["άκης", "ίδης", "όπουλος"]),
+}
 _INITIALS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщэюя",
              "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
@@ -142,8 +150,12 @@ def find_entities(text: str) -> list[Entity]:
     found = []
     at = text.find("@")
     while at >= 0:
-        local, domain = _LOCAL.search(text, max(0, at - 64), at), _DOMAIN.match(text, at + 1)
-        if local and domain:
+        domain, reach = _DOMAIN.match(text, at + 1), 64
+        local = domain and _LOCAL.search(text, max(0, at - reach), at)
+        while local and 0 < local.start() == at - reach:
+            reach *= 2
+            local = _LOCAL.search(text, max(0, at - reach), at)
+        if local:
             found.append(Entity(local.start(), domain.end(), "email", text[local.start():domain.end()].lower()))
         at = text.find("@", at + 1)
     for digits in _DIGITS.finditer(text):
@@ -243,6 +255,13 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+@cache
+def _other_names(key: bytes, script: str, gender: str) -> dict[str, str]:
+    """For each listed given name another one, so that different names stay different."""
+    names = sorted(GIVEN_NAMES[script, gender], key=lambda x: blake2b(x.encode(), key=key).digest())
+    return {_plain(name): other.lower() for name, other in zip(names, names[1:] + names[:1])}
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The surrogate of an entity's value; further attempts give others, from spaces that grow where they are small."""
     numbers = _stream(key, kind, value, attempt)
@@ -269,16 +288,20 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if what == "initial":
         letters = _INITIALS[about[0]]
         return letters[(letters.find(value) + 1 + next(_stream(key, kind)) % (len(letters) - 1)) % len(letters)]
+    # With each attempt there are more names to choose from: double ones, then longer ones.
+    count = 1 + attempt // 2 + (attempt > 0)
     if what == "given":
+        listed = _other_names(key, *about)
+        if not attempt and _plain(value) in listed:
+            return listed[_plain(value)]
         names = GIVEN_NAMES[about[0], about[1]]
-        name = names[next(numbers) % len(names)].lower()
-        first = _SYLLABLES[about[0]][0]
-        return "".join(first[next(numbers) % len(first)] for _ in range(attempt)) + name
+        return "-".join(names[next(numbers) % len(names)].lower() for _ in range(max(2, count)))
     if what == "surname":
-        first, last = _SYLLABLES[about[0]]
-        end = last[next(numbers) % len(last)]
-        ending = "а" if about[0] == "cyrillic" and value.endswith("а") else ""
-        return "".join(first[next(numbers) % len(first)] for _ in range(2 + attempt)) + end + ending
+        first, last = SURNAMES[about[0]]
+        name = "-".join(first[next(numbers) % len(first)] + last[next(numbers) % len(last)] for _ in range(count)).lower()
+        if about[0] == "cyrillic" and value.endswith("а"):
+            name = re.sub("ов(?=-|$)", "ова", name.replace("овский", "овская"))
+        return name
     return _alike(value, numbers)
 
 
@@ -288,7 +311,7 @@ def _written(mention: str, kind: str, new: str) -> str:
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
     if kind.startswith(("given", "surname", "initial")):
-        return new.upper() if len(mention) > 1 and mention.isupper() else new.capitalize()
+        return new.upper() if len(mention) > 1 and mention.isupper() else "-".join(x.capitalize() for x in new.split("-"))
     if len(new) == len(mention):
         return "".join(n.upper() if c.isupper() else n for n, c in zip(new, mention))
     return new.upper() if mention.isupper() else new
@@ -330,7 +353,9 @@ def later_attempts(texts: DataFrame, key: bytes) -> list[str]:
     named = saved(real.withColumn("attempt", F.lit(0)).mapInArrow(name, schema))
     while True:
         first = named.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n"))
-        taken = (first.join(real.withColumnRenamed("value", "new").withColumn("real", F.lit(True)), ["kind", "new"], "left")
+        # Many people share a given name, so a surrogate may be one that is in use.
+        used = real.where("kind not like 'given%'").select("kind", F.col("value").alias("new"), F.lit(True).alias("real"))
+        taken = (first.join(used, ["kind", "new"], "left")
                  .where("n > 1 or real"))
         clashing = named.join(taken, ["kind", "new"]).where("real or value <> first.value").select("kind", "value")
         clashing = saved(clashing)
@@ -378,9 +403,9 @@ def _replace(key: bytes, files: list[str], text_column: str) -> Callable[[Batche
 def replace_entities(documents: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
     """``documents`` with surrogates in the text column, and the new columns ``n_replaced`` and ``kinds``.
 
-    Different entities of a kind have different surrogates, none of which is a
-    real entity of these documents (but for initials), and all mentions of an
-    entity share one. A part of a name also counts where it stands alone in the
+    Different entities of a kind have different surrogates, and all mentions of
+    an entity share one. None is a real entity of these documents, but for
+    initials and given names, which many people share. A part of a name also counts where it stands alone in the
     same text.
     ``key`` must be kept secret: who has it can tell which surrogate a guessed
     value gets. Null texts stay null and texts without entities unchanged. All

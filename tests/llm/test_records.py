@@ -14,7 +14,7 @@ from eventlens.llm import warc
 from eventlens.llm.embedding_dedup import similar_embeddings
 from eventlens.llm.licenses import LICENCES, RULES, licences_of, scan_licenses, sentence_ids
 from eventlens.llm.packing import PieceTokenizer, pack, pack_documents
-from eventlens.llm.surrogates import find_entities, replace_entities, surrogate
+from eventlens.llm.surrogates import GIVEN_NAMES, find_entities, replace_entities, surrogate
 from tests.llm.corpus import documents, frame, with_odd_rows
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -116,6 +116,36 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_kind(spark):
     assert surrogate(b"k", "card", "4111111111111111") != surrogate(b"other", "card", "4111111111111111")
 
 
+def test_surrogates_stay_names_when_all_listed_names_are_in_use(spark):
+    # Invented people: every listed name, some unlisted ones after titles, and more surnames than there are simple ones.
+    people = [(script, gender, name, surname) for (script, gender), names in GIVEN_NAMES.items() for name in names
+              for surname in [{"latin": "Smith", "cyrillic": "Петров", "greek": "Παππάς"}[script]]]
+    people += [("latin", "f", f"Xan{chr(97 + i)}", f"Quill{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(26)]
+    people += [("latin", "m", "Paul", f"Jon{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}") for i in range(3000)]
+    title = {"f": {"latin": "Mrs", "cyrillic": "Госпожа", "greek": "Κυρία"},
+             "m": {"latin": "Mr", "cyrillic": "Господин", "greek": "Κύριος"}}
+    rows = [(i, f"{title[gender][script]} {given} {surname} came", 5) for i, (script, gender, given, surname) in enumerate(people)]
+    found = replace_entities(spark.createDataFrame(rows, "doc_id long, text string, kinds int"), b"k").collect()
+    hidden_given, hidden_surname = {}, {}
+    for row in found:
+        script, gender, given, surname = people[row.doc_id]
+        _, new_given, new_surname, _ = row.text.split()
+        assert set(new_given.split("-")) <= set(GIVEN_NAMES[script, gender]) and new_given != given
+        hidden_given.setdefault((script, gender, given), set()).add(new_given)
+        hidden_surname.setdefault(surname, set()).add(new_surname)
+    for hidden in (hidden_given, hidden_surname):
+        assert all(len(x) == 1 for x in hidden.values())
+    assert len({(*k[:2], *v) for k, v in hidden_given.items()}) == len(hidden_given)
+    assert len({x for v in hidden_surname.values() for x in v}) == len(hidden_surname)
+    assert replace_entities(spark.createDataFrame([], "text string"), b"k").count() == 0
+
+
+def test_long_addresses_are_replaced_whole():
+    # An invented address in a very long text.
+    text = "word " * 200_000 + "a" * 500 + ".b@c.example and " + "x" * 100_000 + "@d.example"
+    assert [(x.kind, x.end - x.start) for x in find_entities(text)] == [("email", 512), ("email", 100_010)]
+
+
 def test_all_personal_data_of_labelled_texts_is_found():
     # Invented people and numbers; what must be replaced stands in brackets.
     texts = ["[John] [F]. [Kentworth] met [Mary] [Ann] [Kentworth]. Then [Kentworth] left, and [Mary]’s car too.",
@@ -178,4 +208,37 @@ def test_every_rule_knows_its_notice():
     for notice, licence, sentences in notices:
         ids, unknown = sentence_ids("int a;\n" + notice)
         assert (licences_of(ids), len(ids), unknown) == ([licence], sentences, 0), notice
-    assert {x for _, x, _ in notices} == {x for _, x in RULES}
+    assert {x for _, x, _ in notices} == {x for _, x in RULES if "WITH" not in x}
+
+
+def test_notices_with_owners_versions_and_expressions(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n * Redistributions of source code must retain the above copyright notice, this list "
+           "of conditions and the following disclaimer.\n * Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+           "with the distribution.\n * Neither the name of\n   Example Inc. nor the names of its contributors may be used to "
+           "endorse or promote products derived from this software without specific prior written permission.\n")
+    free = "/* This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}\n * {} */"
+    by = "as published by the Free Software Foundation"
+    cases = {
+        bsd: ["BSD-3-Clause"],
+        free.format("library", "Lesser General Public", f"License {by}; either\n * version 2.1 of the License, or (at your "
+                    "option) any later version."): ["LGPL-2.1-or-later"],
+        free.format("program", "General Public License", f"version 2 {by}."): ["GPL-2.0-only"],
+        free.format("program", "General Public License", f"{by}; version 2 of the License."): ["GPL-2.0-only"],
+        free.format("program", "Affero General Public License", f"{by}, either version 3 of the License, or (at your option) "
+                    "any later version."): ["AGPL-3.0-or-later"],
+        "                 Apache License\n           Version 2.0, January 2004\n\n1. Definitions.": ["Apache-2.0"],
+        "MIT License\n\nCopyright (c) 2020 Example": ["MIT"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND MIT */": [
+            "GPL-2.0-only WITH Linux-syscall-note", "MIT"],
+        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0 WITH LLVM-exception"],
+        "// SPDX-License-Identifier: LicenseRef-own or more": [],
+        # A very long text, with its notice at the end.
+        "word " * 400_000 + "\nneither " * 2000 + "\n\n" + bsd: ["BSD-3-Clause"],
+    }
+    rows = [(i, text, "x") for i, text in enumerate(cases)]
+    found = {r.id: r.licenses for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, id string")).collect()}
+    assert [found[i] for i in range(len(rows))] == list(cases.values())
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
