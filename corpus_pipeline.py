@@ -3,6 +3,8 @@
 Each stage is a function from (spark, documents, tables folder) to a DataFrame.
 All but the last return the columns they were given. Stages that drop rows tell
 them apart by a key of their own, as document ids may be null or repeated.
+Null and empty texts pass all stages but the first, which scores them like any
+other text; the last gives them a closing token each.
 """
 
 from __future__ import annotations
@@ -23,36 +25,44 @@ from eventlens.session import run_folder, table_path
 # Replace it for texts that leave your hands: who has the key can test guesses about whom a surrogate stands for.
 SURROGATE_KEY = b"replace this key"
 
-_ROW = "_row_key"
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key per row, and the name of its column, which they don't have yet."""
+    name = "_row_key"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return with_row_keys(docs, name), name
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier passes."""
-    rows = with_row_keys(docs, _ROW)
-    scores = labelled_scores(spark, rows, sf_dir, _ROW)
-    return rows_with(rows, _ROW, scores.where(F.col("score") < KEPT_FROM).select("id"), keep=False).select(*docs.columns)
+    rows, key = _keyed(docs)
+    scores = labelled_scores(spark, rows, sf_dir, key)
+    return rows_with(rows, key, scores.where(F.col("score") < KEPT_FROM).select("id"), keep=False).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, or any if all ids are null."""
-    rows = with_row_keys(docs, _ROW)
-    groups = near_duplicates(rows, _ROW).select(F.col("id").alias(_ROW), "component")
-    first = (groups.join(rows.select(_ROW, "doc_id"), _ROW).groupBy("component")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)).alias("first")))
-    return rows_with(rows, _ROW, first.select(f"first.{_ROW}")).select(*docs.columns)
+    rows, key = _keyed(docs)
+    groups = near_duplicates(rows, key).select(F.col("id").alias(key), "component")
+    first = (groups.join(rows.select(key, "doc_id"), key).groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")))
+    return rows_with(rows, key, first.select(f"first.{key}")).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    rows = with_row_keys(docs, _ROW)
-    found = contamination(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), _ROW)
-    return rows_with(rows, _ROW, found.where("contaminated").select("id"), keep=False).select(*docs.columns)
+    rows, key = _keyed(docs)
+    found = contamination(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key)
+    return rows_with(rows, key, found.where("contaminated").select("id"), keep=False).select(*docs.columns)
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data, and their new lengths."""
+    """All documents, with surrogates for personal data, and their new lengths if the table has them."""
     hidden = replace_entities(docs, SURROGATE_KEY)
-    return hidden.select(*docs.columns).withColumn("n_chars", F.char_length("text").cast("long"))
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.char_length("text").cast("long"))
+    return hidden.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
