@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.components import components, rows_with, saved
 from eventlens.llm.counts import PACKED, dealt_counts, packed_rows, write_counts, written
 from eventlens.llm.files import Table, new_folder
+from eventlens.llm.memory import lean
 from eventlens.llm.textbytes import from_planes, ngram_hashes, planes, slices, word_hashes
 from eventlens.session import table_path
 
@@ -37,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 _RUN = 1 << 21
-_PAIRS = 1 << 22
+_PAIRS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -69,7 +70,7 @@ def _repeated(size: int, shards: int) -> Callable[[Batches], Batches]:
             for found in _sets(batch.column(0), size):
                 held.append(found)
                 total += len(found)
-                if total >= 2 * _RUN:
+                if total >= _RUN:
                     yield flush()
                     held, total = [], 0
         if held:
@@ -82,7 +83,7 @@ def common_shingles(texts: DataFrame, size: int = SHINGLE_WORDS) -> list[str]:
     total = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
     folder = new_folder(texts.sparkSession, "common-shingles")
     shards = 1 + total // (64 * _RUN)
-    return [x.file for x in written(texts.mapInArrow(_repeated(size, shards), PACKED).groupBy("shard")
+    return [x.file for x in written(texts.mapInArrow(lean(_repeated(size, shards)), PACKED).groupBy("shard")
                                     .applyInArrow(write_counts(folder), PACKED))]
 
 
@@ -141,11 +142,11 @@ def verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     """Those of the pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
     pairs = saved(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")))
-    sets = saved(rows_with(texts, "id", ids).select("id", "text").mapInArrow(_whole_sets(size), "id long, shingles binary"))
+    sets = saved(rows_with(texts, "id", ids).select("id", "text").mapInArrow(lean(_whole_sets(size)), "id long, shingles binary"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(_similar(percent), "a long, b long"))
+            .mapInArrow(lean(_similar(percent)), "a long, b long"))
 
 
 _POSTING = {"shingle": np.uint64, "grp": np.int64, "n": np.int32, "at": np.int32, "apart": np.int64}
@@ -236,7 +237,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     common = common_shingles(texts.select("text"), shingle_words)
     hashed = saved(texts.mapInArrow(
-        _prefixes(shingle_words, similar_percent, common),
+        lean(_prefixes(shingle_words, similar_percent, common)),
         "id long, n long, set_key binary, heads array<long>, prefix binary, prefix_key binary"))
     linked = hashed.where("n > 0 and id is not null")
     sets = saved(linked.groupBy("set_key", "n", "prefix_key").agg(F.min("id").alias("class"))
@@ -256,12 +257,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     # A group whose members lie in several components gets a label of its own, so that it is compared with all.
     mixed = F.when(F.col("label") == F.col("last"), F.col("label")).otherwise(-1 - F.col("grp"))
     total = groups.agg(F.sum("n")).first()[0] or 0
-    shards = 1 + int(total * (100 - similar_percent) / 100) // _RUN
+    shards = 1 + int(total * (100 - similar_percent) / 100) // (_RUN // 2)
     prefixes = linked.select("id", "prefix", F.col("prefix_key").alias("own_key"))
     candidates = (groups.join(prefixes, (groups.grp == prefixes.id) & (groups.prefix_key == prefixes.own_key))
                   .select("prefix", "grp", "n", mixed.alias("label"))
-                  .mapInArrow(_postings(shards), "shard int, shingle binary, grp binary, n binary, at binary, apart binary")
-                  .groupBy("shard").applyInArrow(_candidates(similar_percent), "a long, b long")
+                  .mapInArrow(lean(_postings(shards)), "shard int, shingle binary, grp binary, n binary, at binary, apart binary")
+                  .groupBy("shard").applyInArrow(lean(_candidates(similar_percent)), "a long, b long")
                   .union(groups.where("label <> last").select("grp", "grp")).distinct())
     named = members.join(groups.select("n", "prefix_key", "grp"), ["n", "prefix_key"]).select("grp", "class", "label")
     named = saved(named)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventlens.llm.memory import lean
 from eventlens.llm.textbytes import slices
 from eventlens.session import table_path
 
@@ -225,7 +226,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, id_column: str = "
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
     return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _packer(vocabulary, context_sizes, end_id, step_windows * context_sizes[-1]),
+        lean(_packer(vocabulary, context_sizes, end_id, step_windows * context_sizes[-1])),
         "id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, context_size long, "
         "step_group long")
 

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.memory import lean
 from eventlens.llm.textbytes import Slice, prefix_sums, slices, span_hashes
 from eventlens.session import table_path
 
@@ -95,10 +96,10 @@ def _sum_blocks(table: pa.Table) -> pa.Table:
 def word_vectors(texts: DataFrame) -> np.ndarray:
     """One vector per hash row, from the neighbours of every token in one text column; 8 MB at any corpus size."""
     schema = "block int, task int, rows binary"
-    blocks, tasks = texts.mapInArrow(_sum_neighbours, schema), texts.rdd.getNumPartitions()
+    blocks, tasks = texts.mapInArrow(lean(_sum_neighbours), schema), texts.rdd.getNumPartitions()
     while tasks > 1:
         blocks = (blocks.withColumn("task", (F.col("task") / _SUMMED).cast("int")).groupBy("block", "task")
-                  .applyInArrow(_sum_blocks, schema))
+                  .applyInArrow(lean(_sum_blocks), schema))
         tasks = -(-tasks // _SUMMED)
     out = np.zeros((_BLOCKS, _ROWS // _BLOCKS * _SIZE))
     for row in blocks.collect():
@@ -202,7 +203,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column, id_
                                              ["features", "label"])
 
     sample = (rows.join(F.broadcast(known), "id").select("text", "label")
-              .mapInArrow(features, "features binary, label double").toPandas())
+              .mapInArrow(lean(features), "features binary, label double").toPandas())
     network = None
     if len(sample):
         network = Network(np.stack([np.frombuffer(x, np.float32) for x in sample["features"]]),
@@ -219,7 +220,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column, id_
     if key_column is not None:
         rows = documents.select(F.col(key_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                                 held.alias("held_out"))
-    return rows.mapInArrow(score, "id long, held_out boolean, score double")
+    return rows.mapInArrow(lean(score), "id long, held_out boolean, score double")
 
 
 def labelled_scores(spark: SparkSession, documents: DataFrame, tables_dir: str,

@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from eventlens.llm.components import saved
 from eventlens.llm.files import Table, new_folder, write_file
+from eventlens.llm.memory import lean
 from eventlens.session import table_path
 
 # Common given names by script and gender, for recognition and as surrogates.
@@ -349,7 +350,7 @@ def later_attempts(texts: DataFrame, key: bytes) -> list[str]:
 
     schema = "kind string, value string, attempt int, new string"
     # Initials are too few to avoid those of others; each alphabet is shifted as a whole.
-    real = saved(texts.mapInArrow(_entities, "kind string, value string").where("kind not like 'initial%'").distinct())
+    real = saved(texts.mapInArrow(lean(_entities), "kind string, value string").where("kind not like 'initial%'").distinct())
     named = saved(real.withColumn("attempt", F.lit(0)).mapInArrow(name, schema))
     while True:
         first = named.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n"))
@@ -416,7 +417,7 @@ def replace_entities(documents: DataFrame, key: bytes, text_column: str = "text"
     files = later_attempts(documents.select(text_column), key)
     schema = StructType([*documents.schema.fields, StructField("n_replaced", LongType()),
                          StructField("kinds", ArrayType(StringType()))])
-    return documents.mapInArrow(_replace(key, files, text_column), schema)
+    return documents.mapInArrow(lean(_replace(key, files, text_column)), schema)
 
 
 def run_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key") -> DataFrame:
