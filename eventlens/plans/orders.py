@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_hour_start
 from eventlens.operators.sequences import first_following
 from eventlens.operators.watermark import with_prior_max
-from eventlens.session import read_written, run_folder, store
+from eventlens.session import path_exists, read_written, run_folder, store
 from eventlens.sources import ingest
 from eventlens.sources.tables import read_table
 
@@ -41,16 +41,19 @@ def first_events(orders: DataFrame) -> DataFrame:
         F.min(F.when(_is("pay"), F.struct("epoch_s", "seq", "tx_id"))).alias("p"))
 
 
+def payment_status(c: Column, p: Column, within: int) -> Column:
+    """The status of an order by its first create and first pay."""
+    return (F.when(c.isNotNull() & p.isNotNull() & (p["epoch_s"] < c["epoch_s"] + within), "paid")
+            .when(c.isNotNull() & p.isNotNull(), "paid_late")
+            .when(c.isNotNull(), "timeout")
+            .otherwise("paid_without_create"))
+
+
 def classify(firsts: DataFrame, within: int = PAY_WITHIN_S, *more: Column) -> DataFrame:
     """``order_id, status, create_ts, pay_ts`` and ``more`` from first create ``c`` and first pay ``p``."""
-    c, p = F.col("c.epoch_s"), F.col("p.epoch_s")
-    has_c, has_p = F.col("c").isNotNull(), F.col("p").isNotNull()
-    status = (F.when(has_c & has_p & (p < c + within), "paid")
-              .when(has_c & has_p, "paid_late")
-              .when(has_c, "timeout")
-              .otherwise("paid_without_create"))
-    return firsts.select("order_id", status.alias("status"),
-                         from_epoch_seconds(c).alias("create_ts"), from_epoch_seconds(p).alias("pay_ts"), *more)
+    return firsts.select("order_id", payment_status(F.col("c"), F.col("p"), within).alias("status"),
+                         from_epoch_seconds("c.epoch_s").alias("create_ts"),
+                         from_epoch_seconds("p.epoch_s").alias("pay_ts"), *more)
 
 
 def order_status(orders: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
@@ -127,9 +130,14 @@ class OrderStatusTable:
     those partitions. Merged slice ids are recorded next to the table, and a
     recorded slice is skipped. The work per merge grows with the slice and the
     partitions it touches, not with the whole table.
+
+    A merge that was stopped while it overwrote partitions loses nothing: the
+    staged result is whole, and the same merge, which must be repeated before
+    any other, writes it again instead of reading the damaged partitions.
     """
 
     schema = FIRSTS_SCHEMA
+    fields = ("c", "p")
 
     def __init__(self, spark: SparkSession, root: str, partition_width: int = 1 << 20):
         self.spark = spark
@@ -138,8 +146,8 @@ class OrderStatusTable:
         self.table = f"{self.root}/table"
         self.log = f"{self.root}/slices"
 
-    def merged_slices(self) -> set[str]:
-        return {r.slice_id for r in read_written(self.spark, self.log, "slice_id string").collect()}
+    def is_merged(self, slice_id: str) -> bool:
+        return not read_written(self.spark, self.log, "slice_id string").where(F.col("slice_id") == slice_id).isEmpty()
 
     def firsts(self) -> DataFrame:
         return read_written(self.spark, self.table, self.schema + ", part long")
@@ -149,20 +157,31 @@ class OrderStatusTable:
         return merge_firsts(current, first_events(events))
 
     def merge(self, slice_id: str, events: DataFrame) -> bool:
-        if slice_id in self.merged_slices():
+        if self.is_merged(slice_id):
             return False
         part = int_floor_div(F.col("order_id"), self.width)
-        touched = events.where(_is("create") | _is("pay")).select(part.alias("part")).distinct()
-        current = self.firsts().join(touched, "part", "left_semi").drop("part")
-        merged = self.fold(current, events).withColumn("part", part)
         staging = f"{self.root}/staging/{slice_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (self.spark.read.schema(self.schema + ", part long").parquet(staging)
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
+            touched = events.where(_is("create") | _is("pay")).select(part.alias("part")).distinct()
+            current = self.firsts().join(touched, "part", "left_semi").drop("part")
+            before = current.select("order_id", F.struct(*self.fields).alias("was"))
+            (self.fold(current, events).join(before, "order_id", "left").withColumn("part", part)
+             .write.mode("overwrite").parquet(staging))
+        (self._staged(slice_id).drop("was")
          .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(self.table))
         self.spark.createDataFrame([(slice_id,)], "slice_id string").write.mode("append").parquet(self.log)
         return True
 
+    def _staged(self, slice_id: str) -> DataFrame:
+        old = self.schema.removeprefix("order_id long, ").replace(" struct", ": struct")
+        return self.spark.read.schema(f"{self.schema}, was struct<{old}>, part long").parquet(
+            f"{self.root}/staging/{slice_id}")
+
+    def changes(self, slice_id: str) -> DataFrame:
+        """Orders that a merged slice changed, with what held before in ``was``."""
+        return self._staged(slice_id).where(~F.struct(*self.fields).eqNullSafe(F.col("was"))).drop("part")
+
     def status(self, within: int = PAY_WITHIN_S) -> DataFrame:
         return classify(self.firsts().drop("part"), within)
 
@@ -171,6 +190,7 @@ class OrderDeadlineTable(OrderStatusTable):
     """The first create and the first pay after it of every order, for events that come in time order."""
 
     schema = "order_id long, start struct<epoch_s: long, seq: long>, next struct<epoch_s: long, seq: long>"
+    fields = ("start", "next")
 
     def fold(self, current: DataFrame, events: DataFrame) -> DataFrame:
         known = current.select("order_id", F.inline(F.array(

@@ -19,7 +19,6 @@ from eventlens.functions.time import from_epoch_millis, from_epoch_seconds
 from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES
 from eventlens.operators.ranking import rank_by_count
 from eventlens.plans.ads import CLICK_LIMIT, PROVINCE_SLIDE, PROVINCE_WINDOW, with_day
-from eventlens.plans.orders import OrderStatusTable
 from eventlens.plans.pages import (ALLOWED_LATENESS, OUT_OF_ORDERNESS, PAGE_SLIDE, PAGE_WINDOW, get_requests,
                                    past_all_windows)
 from eventlens.session import read_written, run_folder
@@ -28,9 +27,10 @@ from eventlens.sources.tables import SCHEMAS, read_table
 from eventlens.streaming.arrivals import (AdjacentFailureSink, ArrivalClock, ArrivalWindowSink, FailurePatternSink,
                                           OrderDeadlineSink)
 from eventlens.streaming.changelog import RankingChangelogSink
+from eventlens.streaming.deadlines import END, EventClock
 from eventlens.streaming.quota import ClickQuotaSink
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
-from eventlens.streaming.settlement import SettlementSink, settlement_feed
+from eventlens.streaming.settlement import LiveOrders, SettlementSink, settlement_feed
 from eventlens.streaming.sinks import write_batch_under_id
 from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
 
@@ -170,23 +170,35 @@ def settle_orders(spark: SparkSession, tables_dir: str, folder: str) -> Settleme
     orders = replay_source(spark, tables_dir, "order_log", "seq", os.path.join(folder, "orders"))
     receipts = replay_source(spark, tables_dir, "receipt_log", "seq", os.path.join(folder, "receipts"))
     sink = SettlementSink(spark, os.path.join(folder, "out"))
-    run_bounded(settlement_feed(orders, receipts).writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"))
+    run_bounded(settlement_feed(orders, receipts).writeStream.foreachBatch(sink), os.path.join(folder, "checkpoint"),
+                sink.finish)
     return sink
 
 
 def run_stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status table of a live job that merges each micro-batch of order events into it."""
+    """The status table of a live job that reports each order when it is paid or its deadline passes."""
     folder = run_folder(spark, "stream_order_status")
     orders = replay_source(spark, tables_dir, "order_log", "seq", folder)
-    table = OrderStatusTable(spark, os.path.join(folder, "status"))
-    writer = orders.writeStream.foreachBatch(lambda batch, batch_id: table.merge(f"batch-{batch_id}", batch) and None)
-    run_bounded(writer, os.path.join(folder, "checkpoint"))
-    return table.status()
+    live, clock, last = LiveOrders(spark, os.path.join(folder, "out")), EventClock(spark, f"{folder}/clock"), []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        live.update(f"{batch_id:012d}", batch, *clock.advance(batch, batch_id))
+        last[:] = [batch_id]
+        batch.unpersist()
+
+    def finish() -> None:
+        if last:
+            nothing = spark.createDataFrame([], orders.schema)
+            live.update(f"{last[0]:012d}-end", nothing, clock.after(last[0]), END)
+
+    run_bounded(orders.writeStream.foreachBatch(process), os.path.join(folder, "checkpoint"), finish)
+    return live.statuses()
 
 
 def run_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and receipts of two streams, matched by the first of each per transaction."""
-    return settle_orders(spark, tables_dir, run_folder(spark, "stream_reconcile")).reconciliation()
+    return settle_orders(spark, tables_dir, run_folder(spark, "stream_reconcile")).payments.reconciliation()
 
 
 # Ingestion -----------------------------------------------------------------------------
@@ -273,8 +285,8 @@ def run_stream_hot_pages_live(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_order_events_to_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order statuses and reconciliation from one streaming query that reads both inputs once."""
     sink = settle_orders(spark, tables_dir, run_folder(spark, "order_events_to_status"))
-    return sink.statuses().withColumn("output", F.lit("status")).unionByName(
-        sink.reconciliation().withColumn("output", F.lit("reconciliation")), allowMissingColumns=True).select(
+    return sink.orders.statuses().withColumn("output", F.lit("status")).unionByName(
+        sink.payments.reconciliation().withColumn("output", F.lit("reconciliation")), allowMissingColumns=True).select(
         "output", "order_id", "tx_id", "status", "create_ts", "pay_ts", "pay_channel", "receipt_ts")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.time import int_floor_div
-from eventlens.session import read_written
+from eventlens.session import path_exists, read_written
 
 
 def write_batch_under_id(folder: str):
@@ -31,21 +31,24 @@ def console(df: DataFrame, output_mode: str = "append", label: str | None = None
 
 
 def upsert_latest(spark: SparkSession, rows: DataFrame, table: str, key: str, schema: str,
-                  partition_width: int = 1 << 20) -> None:
+                  partition_width: int = 1 << 20, step: str | None = None) -> None:
     """Upsert ``rows`` into a table keyed by ``key``, partitioned by ranges of the key.
 
     Only partitions holding a key of ``rows`` are read and rewritten (staged
     first, then replaced with dynamic partition overwrite); a key's new row
-    replaces its old one. Re-applying the same rows gives the same table.
+    replaces its old one. Re-applying the same rows gives the same table. A
+    named ``step`` that was stopped while it replaced partitions loses nothing
+    if it is the next one to run: its staged result is whole and is used again.
     Rows with other columns than the table's are refused before anything is
     written.
     """
     part = int_floor_div(F.col(key), partition_width)
     incoming = rows.withColumn("part", part)
     touched = incoming.select("part").distinct()
-    merged = (read_written(spark, table, f"{schema}, part long").join(touched, "part", "left_semi")
-              .join(incoming.select(key), key, "left_anti").unionByName(incoming))
-    staging = f"{table}-staging"
-    merged.write.mode("overwrite").parquet(staging)
+    staging = f"{table}-staging/{step}" if step else f"{table}-staging"
+    if not step or not path_exists(spark, f"{staging}/_SUCCESS"):
+        merged = (read_written(spark, table, f"{schema}, part long").join(touched, "part", "left_semi")
+                  .join(incoming.select(key), key, "left_anti").unionByName(incoming))
+        merged.write.mode("overwrite").parquet(staging)
     (spark.read.schema(f"{schema}, part long").parquet(staging).repartition("part")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table))

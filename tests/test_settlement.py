@@ -45,8 +45,54 @@ def test_late_and_repeated_rows_settle_as_in_batch_across_a_restart(spark, tmp_p
     for frame, place in zip((orders_df, receipts_df), places):
         stage_replay(frame.where("seq >= 3"), "seq", place, slices=2)
     sink = run()
-    assert rows(sink.statuses()) == rows(orders.order_status(orders_df))
-    assert rows(sink.reconciliation()) == rows(payments.reconcile(orders_df, receipts_df))
+    sink.finish()
+    assert rows(sink.orders.statuses()) == rows(orders.order_status(orders_df))
+    assert rows(sink.payments.reconciliation()) == rows(payments.reconcile(orders_df, receipts_df))
+
+
+def test_outcomes_are_reported_when_event_time_decides_them(spark, tmp_path):
+    sink = SettlementSink(spark, str(tmp_path / "out"))
+    schema = "is_order boolean, seq long, order_id long, event_type string, tx_id string, pay_channel string, epoch_s long"
+    create, pay = "create", "pay"
+    # Made up for the test: each batch with the order rows and transaction rows that it must report.
+    batches = [
+        ([(True, 0, 1, create, "", None, 1000), (True, 1, 2, create, "", None, 1000)], [], []),
+        ([(True, 2, 1, pay, "a", None, 1890), (False, 0, None, None, "b", "card", 1890)], [(1, "paid")], []),
+        # Five seconds after the payment nothing is late yet; three seconds after the receipt it is.
+        ([(True, 3, 9, "modify", None, None, 1895)], [], [("b", "unmatched_receipt", False)]),
+        ([(True, 4, 9, "modify", None, None, 1900)], [(2, "timeout")], [("a", "unmatched_pay", False)]),
+        ([(True, 5, 9, "modify", None, None, 9000)], [], []),
+        # Late rows supersede what was reported.
+        ([(True, 6, 2, pay, "b", None, 1891), (False, 1, None, None, "a", "card", 1892)], [(2, "paid")],
+         [("a", "matched", False), ("a", "unmatched_pay", True), ("b", "matched", False), ("b", "unmatched_receipt", True)]),
+        ([(True, 7, 3, create, "", None, 9000)], [], []),
+    ]
+    for batch_id, (events, order_rows, payment_rows) in enumerate(batches):
+        for _ in range(2 if batch_id in (3, 5) else 1):
+            # Some batches run twice, as after a failure.
+            sink(spark.createDataFrame(events, schema), batch_id)
+        step = f"step = '{batch_id:012d}'"
+        assert rows(sink.orders.changes().where(step).select("order_id", "status")) == Counter(order_rows)
+        assert rows(sink.payments.changes().where(step).select("tx_id", "status", "withdrawn")) == Counter(payment_rows)
+    assert rows(sink.orders.statuses().select("order_id", "status")) == Counter([(1, "paid"), (2, "paid")])
+    sink.finish()
+    assert (3, "timeout") in rows(sink.orders.statuses().select("order_id", "status"))
+    assert rows(sink.payments.reconciliation().select("tx_id", "status")) == Counter([("a", "matched"), ("b", "matched")])
+
+
+def test_a_merge_stopped_halfway_loses_no_order(spark, tmp_path):
+    table = orders.OrderStatusTable(spark, str(tmp_path / "status"), partition_width=2)
+    events = spark.createDataFrame(ORDERS, SCHEMAS["order_log"])
+    table.merge("a", events.where("seq < 4"))
+    log = tmp_path / "status" / "slices"
+    before = {x.name for x in log.iterdir()}
+    table.merge("b", events.where("seq >= 4"))
+    # As if the job had died after it removed the old partitions that "b" changes, before the new ones stood.
+    for gone in [*(tmp_path / "status" / "table").glob("part=[12]/*.parquet"), *(x for x in log.iterdir() if x.name not in before)]:
+        gone.unlink()
+    assert table.firsts().count() == 2 and not table.is_merged("b")
+    table.merge("b", events.where("seq >= 4"))
+    assert rows(table.status()) == rows(orders.order_status(events))
 
 
 def test_late_clicks_count_towards_the_quota(spark, tmp_path):
