@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventlens.plans import ads, items, logins, marketing, orders, pages, payments, traffic
+from eventlens.plans import ads, items, logins, marketing, orders, pages, payments, shoppers, traffic
 from eventlens.session import build_session
 from eventlens.streaming import jobs as live
 
@@ -51,6 +51,12 @@ JOBS = {
     "login_failure_bursts": logins.run_login_failure_bursts,
     "login_risk_daily": logins.run_login_risk_daily,
     "ingest_logins": logins.run_ingest_logins,
+    "login_takeovers": logins.run_login_takeovers,
+    "shopper_sessions": shoppers.run_shopper_sessions,
+    "bought_together": shoppers.run_bought_together,
+    "purchase_funnel": shoppers.run_purchase_funnel,
+    "visitor_retention": shoppers.run_visitor_retention,
+    "channel_conversion_daily": marketing.run_channel_conversion_daily,
     "order_status": orders.run_order_status,
     "order_timeouts": orders.run_order_timeouts,
     "order_payment_hourly": orders.run_order_payment_hourly,

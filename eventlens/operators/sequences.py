@@ -70,6 +70,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     return out.select("*", *extra).drop(*drop)
 
 
+def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, begins: Column,
+              name: str = "run") -> DataFrame:
+    """Number the runs of each key in a new column: a row for which ``begins`` holds starts the next one.
+
+    Rows are counted within their (key, bucket), as in ``with_previous``, and the
+    runs of earlier buckets are added, so that a run may cover any number of
+    buckets and no task needs all rows of a key.
+    """
+    part = [*keys, "_bucket"]
+    marked = df.withColumns({"_bucket": bucket, "_begins": begins.cast("long")})
+    own = marked.withColumn("_own", F.sum("_begins").over(Window.partitionBy(*part).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)))
+    earlier = F.sum("_runs").over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    carry = marked.groupBy(*part).agg(F.sum("_begins").alias("_runs")).select(*part, earlier.alias("_earlier"))
+    return (own.join(carry, part).withColumn(name, F.col("_own") + F.coalesce("_earlier", F.lit(0)))
+            .drop("_bucket", "_begins", "_own", "_earlier"))
+
+
 def first_following(df: DataFrame, key: str, order: Sequence[str], is_start: Column,
                     is_next: Column) -> DataFrame:
     """For each key: its first start row, and the first ``is_next`` row after it.

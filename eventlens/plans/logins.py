@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_date_of_seconds
-from eventlens.operators.sequences import with_previous
+from eventlens.operators.sequences import with_previous, with_runs
 from eventlens.operators.watermark import with_prior_max
 from eventlens.session import run_folder
 from eventlens.sources import ingest
@@ -83,6 +83,27 @@ def login_failure_bursts(logins: DataFrame, failures: int = 3, within: int = 5,
         F.lit(failures).cast("int").alias("failures"))
 
 
+def login_takeovers(logins: DataFrame, failures: int = 2, gap: int = 2,
+                    bucket_s: int = EVENT_TIME_BUCKET_S) -> DataFrame:
+    """Successes that end a run of quick failures: ``seq, user_id, ip, failures, first_fail_ts, success_ts``.
+
+    In event-time order, every failure of the run and the success come at most
+    ``gap`` seconds after the attempt before; the run has ``failures`` or more.
+    """
+    order, bucket = ["epoch_s", "seq"], int_floor_div(F.col("epoch_s"), bucket_s)
+    before = with_previous(logins, ["user_id"], order, bucket, ["login_state", "epoch_s"])
+    goes_on = (F.col("login_state").isin(FAIL, "success") & (F.col("prev1_login_state") == FAIL)
+               & (F.col("epoch_s") - F.col("prev1_epoch_s") <= gap))
+    runs = with_runs(before, ["user_id"], order, bucket, ~F.coalesce(goes_on, F.lit(False)))
+    failed = F.col("login_state") == FAIL
+    return (runs.groupBy("user_id", "run").agg(
+        F.count(F.when(failed, True)).alias("failures"), F.min(F.when(failed, F.col("epoch_s"))).alias("first"),
+        F.max(F.when(F.col("login_state") == "success", F.struct("seq", "ip", "epoch_s"))).alias("success"))
+            .where((F.col("failures") >= failures) & F.col("success").isNotNull())
+            .select("success.seq", "user_id", "success.ip", "failures", from_epoch_seconds("first").alias("first_fail_ts"),
+                    from_epoch_seconds("success.epoch_s").alias("success_ts")))
+
+
 def login_risk_daily(logins: DataFrame, gap: int = 2) -> DataFrame:
     """Per user and UTC day: attempts, failures, arrival-order warnings, distinct IPs."""
     group = ["user_id", "day"]
@@ -142,3 +163,7 @@ def run_ingest_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.write_ingested(checked, os.path.join(out, "logins"), os.path.join(out, "quarantine"))
     return ingest.read_ingested(spark, LOGIN_INGEST_SCHEMA, os.path.join(out, "logins"),
                                 os.path.join(out, "quarantine"), LOGIN_INGEST_COLUMNS)
+
+
+def run_login_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return login_takeovers(read_table(spark, tables_dir, "login_log"))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import from_epoch_millis, utc_date
+from eventlens.functions.time import from_epoch_millis, int_floor_div, utc_date
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import run_folder, store
 from eventlens.sources import ingest
@@ -80,3 +80,30 @@ def run_ingest_marketing_events(spark: SparkSession, tables_dir: str) -> DataFra
     ingest.write_ingested(checked, os.path.join(out, "events"), os.path.join(out, "quarantine"))
     return ingest.read_ingested(spark, MARKETING_INGEST_SCHEMA, os.path.join(out, "events"),
                                 os.path.join(out, "quarantine"), MARKETING_INGEST_COLUMNS)
+
+
+def channel_conversion_daily(events: DataFrame, within_ms: int = 86_400_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Clicks per UTC day and channel that the same user follows with an install: ``clicks, converted_clicks, conversion``.
+
+    The next install after a click is looked up among the user's events of the
+    same hour, and else it is the first install of a later hour. Each hour of a
+    user is a task's work at most, and no click meets more than one install.
+    """
+    hour = int_floor_div(F.col("epoch_ms"), bucket_ms).alias("hour")
+    installed = F.when(F.col("behavior") == "INSTALL", F.col("epoch_ms"))
+    rows = events.where("behavior = 'INSTALL' or behavior = 'CLICK' and channel is not null").select(
+        "user_id", "channel", "behavior", "epoch_ms", hour)
+    # In falling order, so that the rows before one are those after it in time.
+    later = Window.partitionBy("user_id", "hour").orderBy(F.col("epoch_ms").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    later_hours = Window.partitionBy("user_id").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy("user_id", "hour").agg(F.min(installed).alias("first"))
+             .select("user_id", "hour", F.min("first").over(later_hours).alias("later")))
+    clicks = rows.withColumn("next", F.min(installed).over(later)).where("behavior = 'CLICK'").join(hours, ["user_id", "hour"])
+    converted = F.coalesce("next", "later") - F.col("epoch_ms") < within_ms
+    return (clicks.groupBy(utc_date(from_epoch_millis("epoch_ms")).alias("day"), "channel")
+            .agg(F.count("*").alias("clicks"), F.count(F.when(converted, True)).alias("converted_clicks"))
+            .withColumn("conversion", F.col("converted_clicks") / F.col("clicks")))
+
+
+def run_channel_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_conversion_daily(read_table(spark, tables_dir, "marketing_events"))
