@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_seconds, from_epoch_seconds, int_floor_div
 from eventlens.operators.watermark import with_prior_max
-from eventlens.operators.windows import sliding_counts_from_panes
 from eventlens.plans.logins import login_failure_pattern, login_failures
 from eventlens.plans.orders import PAY_WITHIN_S, OrderDeadlineTable
 from eventlens.session import path_exists, read_written
+from eventlens.streaming.deadlines import END, START
 from eventlens.streaming.sinks import upsert_latest
+from eventlens.streaming.windowed import PaneTable
 
 LOGIN_SCHEMA = "seq long, user_id long, login_state string, epoch_s long"
 MATCH_SCHEMA = "seq long, user_id long, first_fail_ts timestamp, last_fail_ts timestamp, message string"
@@ -73,51 +74,32 @@ class ArrivalWindowSink:
     def __init__(self, spark: SparkSession, folder: str, clock: ArrivalClock, keys: dict[str, str], size: str,
                  slide: str, bound: str, lateness: str, finish: Callable[[DataFrame], DataFrame]):
         self.spark, self.folder, self.clock, self.finish = spark, folder, clock, finish
-        self.keys = list(keys)
-        self.size, self.slide = size, slide
-        self.slide_s, self.bound_s = duration_seconds(slide), duration_seconds(bound)
+        self.panes = PaneTable(spark, f"{folder}/panes", keys, size, slide)
+        self.bound_s = duration_seconds(bound)
         self.allowance_s = self.bound_s + duration_seconds(lateness)
-        self.panes_per_window = duration_seconds(size) // self.slide_s
-        self.schema = ", ".join([*(f"`{k}` {t}" for k, t in keys.items()), "pane long, first long, n long"])
 
-    def _open(self, batch_id: int) -> DataFrame:
-        """Counts per pane after a batch, for windows that may still change: ``first`` is the first such window."""
-        if batch_id < 0:
-            return self.spark.createDataFrame([], self.schema)
-        panes = self.spark.read.schema(self.schema).parquet(f"{self.folder}/open/batch={batch_id}")
-        latest = self.clock.after(batch_id)
-        if latest is None:
-            return panes
-        closed = (latest - self.allowance_s) // self.slide_s
-        return (panes.withColumn("first", F.greatest("first", F.lit(closed + 1)))
-                .where(F.col("first") <= F.col("pane") + self.panes_per_window))
-
-    def _windows(self, panes: DataFrame) -> DataFrame:
-        return sliding_counts_from_panes(panes, self.keys, "pane", "n", self.size, self.slide,
-                                         first_window_col="first")
+    def _final_upto(self, latest: int | None) -> int:
+        return START if latest is None else latest - self.allowance_s
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Count ``rows`` (the keys, ``epoch_s`` and ``max_seen``), and store the windows that are due."""
-        pane = int_floor_div(F.col("epoch_s"), self.slide_s)
-        first = int_floor_div(F.col("max_seen") - self.allowance_s, self.slide_s) + 1
-        fresh = (rows.select(*self.keys, pane.alias("pane"), F.greatest(first, pane + 1).alias("first"))
-                 .where(F.col("first") <= F.col("pane") + self.panes_per_window)
-                 .withColumn("n", F.lit(1).cast("long")))
-        counts = (self._open(batch_id - 1).unionByName(fresh)
-                  .groupBy(*self.keys, "pane", "first").agg(F.sum("n").alias("n")))
-        stored = f"{self.folder}/open/batch={batch_id}"
-        counts.write.mode("overwrite").parquet(stored)
+        keys, slide_s = self.panes.keys, self.panes.slide_s
+        pane = int_floor_div(F.col("epoch_s"), slide_s)
+        first = int_floor_div(F.col("max_seen") - self.allowance_s, slide_s) + 1
+        accepted = (rows.select(*keys, pane.alias("pane"), F.greatest(first, pane + 1).alias("first"))
+                    .where(F.col("first") <= F.col("pane") + self.panes.size_s // slide_s))
+        self.panes.append(accepted.groupBy(*keys, "pane", "first").agg(F.count(F.lit(1)).alias("n")), batch_id)
         latest = self.clock.after(batch_id)
         if latest is None:
             return
-        end = F.unix_seconds("window_end")
-        due = self._windows(self.spark.read.schema(self.schema).parquet(stored)).where(end + self.bound_s <= latest)
-        (self.finish(due).withColumn("final", end + self.allowance_s <= latest)
+        due = self.panes.windows(self._final_upto(self.clock.after(batch_id - 1)), latest - self.bound_s, batch_id)
+        (self.finish(due).withColumn("final", F.unix_seconds("window_end") <= self._final_upto(latest))
          .write.mode("overwrite").partitionBy("final").parquet(f"{self.folder}/windows/batch={batch_id}"))
 
     def result(self, schema: str) -> DataFrame:
         """Every window as it stands: final ones as stored, the others by the rows received so far."""
-        still_open = self.finish(self._windows(self._open(self.clock.last_batch())))
+        last = self.clock.last_batch()
+        still_open = self.finish(self.panes.windows(self._final_upto(self.clock.after(last)), END, last))
         final = read_written(self.spark, f"{self.folder}/windows", f"{schema}, batch long, final boolean").where("final")
         return final.select(*still_open.columns).unionByName(still_open)
 

@@ -19,6 +19,7 @@ from eventlens.functions.time import from_epoch_millis, from_epoch_seconds
 from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES
 from eventlens.operators.ranking import rank_by_count
 from eventlens.plans.ads import CLICK_LIMIT, PROVINCE_SLIDE, PROVINCE_WINDOW, with_day
+from eventlens.plans.marketing import MARKETING_SLIDE, MARKETING_WINDOW
 from eventlens.plans.pages import (ALLOWED_LATENESS, OUT_OF_ORDERNESS, PAGE_SLIDE, PAGE_WINDOW, get_requests,
                                    past_all_windows)
 from eventlens.session import read_written, run_folder
@@ -32,11 +33,13 @@ from eventlens.streaming.quota import ClickQuotaSink
 from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
 from eventlens.streaming.settlement import LiveOrders, SettlementSink, settlement_feed
 from eventlens.streaming.sinks import write_batch_under_id
-from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
+from eventlens.streaming.windowed import (ClosedWindowSink, SlidingWindowSink, pane_counts, run_closed_windows,
+                                          window_counts)
 
 REPLAY_SLICES = 4
 BEHAVIOR_DELAY = "10 minutes"
 MARKETING_DELAY = "30 seconds"
+PROMOTIONS_SCHEMA = "channel string, behavior string, window_end timestamp, cnt long"
 
 
 def replay_source(spark: SparkSession, tables_dir: str, table: str, order: str, folder: str,
@@ -47,15 +50,12 @@ def replay_source(spark: SparkSession, tables_dir: str, table: str, order: str,
     return read_replay(spark, source, SCHEMAS[table], files)
 
 
-def run_window_job(spark: SparkSession, events: DataFrame, folder: str, keys: Sequence[str], time_col: str,
-                   size: str, slide: str, delay: str, finish=None, reduce_keys: Sequence[str] = (),
-                   count_keys: bool = False) -> ClosedWindowSink:
-    """Run a closed-window count job over a bounded stream and flush it at the end."""
-    sink = ClosedWindowSink(spark, os.path.join(folder, "out"), keys, size, slide, delay, finish,
-                            reduce_keys, count_keys)
-    panes = pane_counts(events, [*keys, *reduce_keys], time_col, slide, delay)
-    writer = panes.writeStream.outputMode("update").foreachBatch(sink)
-    run_bounded(writer, os.path.join(folder, "checkpoint"), sink.flush)
+def run_window_job(spark: SparkSession, events: DataFrame, folder: str, keys: Sequence[str], size: str, slide: str,
+                   finish=None) -> ClosedWindowSink:
+    """Count windows of a bounded stream with event time ``ts``, each emitted when it closes."""
+    sink = ClosedWindowSink(spark, os.path.join(folder, "out"), finish)
+    run_closed_windows(window_counts(events, keys, "ts", size, slide, BEHAVIOR_DELAY), sink,
+                       os.path.join(folder, "checkpoint"))
     return sink
 
 
@@ -70,7 +70,7 @@ def run_stream_item_view_counts(spark: SparkSession, tables_dir: str) -> DataFra
     folder = run_folder(spark, "stream_item_view_counts")
     events = _page_views(replay_source(spark, tables_dir, "behavior_log", "epoch_s", folder)) \
         .where(F.col("item_id").isNotNull())
-    sink = run_window_job(spark, events, folder, ["item_id"], "ts", "1 hour", "5 minutes", BEHAVIOR_DELAY)
+    sink = run_window_job(spark, events, folder, ["item_id"], "1 hour", "5 minutes")
     return sink.result("item_id long, window_end timestamp, cnt long")
 
 
@@ -82,7 +82,7 @@ def run_stream_hot_items(spark: SparkSession, tables_dir: str, n: int = 3) -> Da
     def rank(windows: DataFrame) -> DataFrame:
         return rank_by_count(windows, ["item_id"], n).select("window_end", "rnk", "item_id", "cnt")
 
-    sink = run_window_job(spark, events, folder, ["item_id"], "ts", "1 hour", "5 minutes", BEHAVIOR_DELAY, rank)
+    sink = run_window_job(spark, events, folder, ["item_id"], "1 hour", "5 minutes", rank)
     return sink.result("window_end timestamp, rnk int, item_id long, cnt long")
 
 
@@ -95,11 +95,11 @@ def run_stream_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _page_views(replay_source(spark, tables_dir, "behavior_log", "epoch_s", folder))
     salted = events.withColumn("salt", F.pmod(F.xxhash64("user_id", "item_id", "ts"), F.lit(PAGE_VIEW_SALTS)))
 
-    def label(windows: DataFrame) -> DataFrame:
-        return windows.select(F.lit("pv").alias("label"), "window_end", "cnt")
+    def add_up(windows: DataFrame) -> DataFrame:
+        return (windows.groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+                .select(F.lit("pv").alias("label"), "window_end", "cnt"))
 
-    sink = run_window_job(spark, salted, folder, [], "ts", "1 hour", "1 hour", BEHAVIOR_DELAY, label,
-                          reduce_keys=["salt"])
+    sink = run_window_job(spark, salted, folder, ["salt"], "1 hour", "1 hour", add_up)
     return sink.result("label string, window_end timestamp, cnt long")
 
 
@@ -109,11 +109,11 @@ def run_stream_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFram
     events = _page_views(replay_source(spark, tables_dir, "behavior_log", "epoch_s", folder)) \
         .where(F.col("user_id").isNotNull())
 
-    def label(windows: DataFrame) -> DataFrame:
-        return windows.select(F.lit("uv").alias("label"), "window_end", "cnt")
+    def count_users(windows: DataFrame) -> DataFrame:
+        return (windows.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
+                .select(F.lit("uv").alias("label"), "window_end", "cnt"))
 
-    sink = run_window_job(spark, events, folder, [], "ts", "1 hour", "1 hour", BEHAVIOR_DELAY, label,
-                          reduce_keys=["user_id"], count_keys=True)
+    sink = run_window_job(spark, events, folder, ["user_id"], "1 hour", "1 hour", count_users)
     return sink.result("label string, window_end timestamp, cnt long")
 
 
@@ -124,24 +124,32 @@ def _promotions(events: DataFrame) -> DataFrame:
             .select("channel", "behavior", from_epoch_millis("epoch_ms").alias("ts")))
 
 
+def live_promotions(events: DataFrame, folder: str, keys: Sequence[str], finish=None,
+                    ended: bool = True) -> SlidingWindowSink:
+    """Promotion events per sliding hour and ``keys``, from where the checkpoint in ``folder`` stands."""
+    sink = SlidingWindowSink(events.sparkSession, os.path.join(folder, "out"), dict.fromkeys(keys, "string"),
+                             MARKETING_WINDOW, MARKETING_SLIDE, finish)
+    panes = window_counts(_promotions(events), keys, "ts", MARKETING_SLIDE, MARKETING_SLIDE, MARKETING_DELAY)
+    run_closed_windows(panes, sink, os.path.join(folder, "checkpoint"), ended)
+    return sink
+
+
 def run_stream_marketing_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion events per channel and behaviour in hours sliding by 5 seconds."""
     folder = run_folder(spark, "stream_marketing_by_channel")
-    events = _promotions(replay_source(spark, tables_dir, "marketing_events", "epoch_ms", folder))
-    sink = run_window_job(spark, events, folder, ["channel", "behavior"], "ts", "1 hour", "5 seconds",
-                          MARKETING_DELAY)
-    return sink.result("channel string, behavior string, window_end timestamp, cnt long")
+    events = replay_source(spark, tables_dir, "marketing_events", "epoch_ms", folder)
+    return live_promotions(events, folder, ["channel", "behavior"]).result(PROMOTIONS_SCHEMA)
 
 
 def run_stream_marketing_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion events of all channels in hours sliding by 5 seconds."""
     folder = run_folder(spark, "stream_marketing_total")
-    events = _promotions(replay_source(spark, tables_dir, "marketing_events", "epoch_ms", folder))
+    events = replay_source(spark, tables_dir, "marketing_events", "epoch_ms", folder)
 
     def label(windows: DataFrame) -> DataFrame:
-        return windows.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"),
-                              "window_end", "cnt")
+        return windows.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "window_end", "cnt")
 
-    sink = run_window_job(spark, events, folder, [], "ts", "1 hour", "5 seconds", MARKETING_DELAY, label)
-    return sink.result("channel string, behavior string, window_end timestamp, cnt long")
+    return live_promotions(events, folder, [], label).result(PROMOTIONS_SCHEMA)
 
 
 # Detectors --------------------------------------------------------------------

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import from_epoch_seconds, utc_text
 from eventlens.operators.ranking import collect_ranking, rank_by_count
-from eventlens.streaming.replay import run_bounded
-from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
+from eventlens.streaming.windowed import ClosedWindowSink, run_closed_windows, window_counts
 
 MESSAGE_FIELDS = 5
 
@@ -91,31 +90,30 @@ def publish_reports(reports: DataFrame, topic: str, batch_id: int,
 
 def hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
                     options: dict[str, str] | None = None, n: int = 3,
-                    delay: str = "10 minutes") -> tuple[DataStreamWriter, ClosedWindowSink]:
-    """Rank hot items from a message topic and publish one report per closed window.
+                    delay: str = "10 minutes") -> tuple[DataFrame, ClosedWindowSink]:
+    """Item counts of a message topic, and the sink that publishes one report per closed window.
 
-    ``folder`` holds the job's window state.
+    ``folder`` keeps the reports.
     """
     if input_topic == output_topic:
         raise ValueError("reports must go to a topic other than the one read")
     records = parse_behavior_messages(read_topic(spark, input_topic, options))
-    sink = ClosedWindowSink(spark, f"{folder}/out", ["item_id"], "1 hour", "5 minutes", delay,
-                            finish=hot_item_report_finisher(n),
-                            publish=lambda rows, batch_id: publish_reports(rows, output_topic, batch_id, options))
-    panes = pane_counts(item_page_views(records), ["item_id"], "ts", "5 minutes", delay)
-    return panes.writeStream.outputMode("update").foreachBatch(sink), sink
+    sink = ClosedWindowSink(spark, f"{folder}/out", hot_item_report_finisher(n),
+                            lambda rows, batch_id: publish_reports(rows, output_topic, batch_id, options))
+    return window_counts(item_page_views(records), ["item_id"], "ts", "1 hour", "5 minutes", delay), sink
 
 
 def run_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
                         **settings) -> ClosedWindowSink:
     """Run ``hot_items_topic`` over what the topic holds now, the still-open windows included."""
-    writer, sink = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
-    run_bounded(writer, f"{folder}/checkpoint", sink.flush)
+    counts, sink = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
+    run_closed_windows(counts, sink, f"{folder}/checkpoint")
     return sink
 
 
 def start_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
                           **settings) -> StreamingQuery:
     """Keep ``hot_items_topic`` running, from where its checkpoint in ``folder`` stands."""
-    writer, _ = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    counts, sink = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
+    return (counts.writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", f"{folder}/checkpoint").start())

@@ -1,18 +1,15 @@
 """Streaming window counts that emit each window once, when it closes.
 
-A sliding window of 1 hour by 5 seconds holds every event 720 times, so the
-stream never expands events into windows. Instead:
-
-1. a stateful streaming aggregation keeps one count per (key, pane), where a
-   pane is a tumbling ``slide``-wide bucket; state is one row per key and
-   pane, evicted by the watermark, and late rows within the watermark delay
-   still update their pane;
-2. ``ClosedWindowSink`` (a ``foreachBatch`` sink) carries the panes of open
-   windows from batch to batch, and once the watermark has passed a window's end, all of that
-   window's panes are final: it then computes the window from its panes with
-   the batch operator ``sliding_counts_from_panes`` and appends it, once;
-3. at the end of a bounded input, ``flush`` emits the windows still open.
+Spark's watermarked aggregation in append mode counts the windows, keeps the
+open ones as its state and hands each over once it is final. A ``foreachBatch``
+sink only turns what closed in a batch into the rows to store.
 
+A window of 1 hour by 5 seconds would copy every event 720 times. There Spark
+counts tumbling panes of 5 seconds, and ``SlidingWindowSink`` appends the final
+panes to a ``PaneTable``, from which it sums the windows that they close.
+
+A bounded input ends with windows open that no later event closes. They are
+read from the state in the query's checkpoint and released by ``finish_input``.
 Every write is keyed by batch id and overwrites, so a batch replayed after a
 failure rewrites the same files: the output is exactly-once.
 """
@@ -24,127 +21,128 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import duration_micros, int_floor_div
+from eventlens.functions.time import duration_seconds, int_floor_div
 from eventlens.operators.windows import sliding_counts_from_panes
-from eventlens.session import read_written
+from eventlens.session import path_exists, read_written
+from eventlens.streaming.deadlines import END, EventClock
+from eventlens.streaming.replay import run_bounded
 
-PROGRESS_SCHEMA = "max_pane_us long, closed_us long"
+# Batch number of the windows released at the end of a bounded input.
+LAST_BATCH = 1 << 40
 
+WindowFinisher = Callable[[DataFrame], DataFrame]
 
-def pane_counts(events: DataFrame, keys: Sequence[str], time_col: str, slide: str,
-                delay: str) -> DataFrame:
-    """Streaming count per (keys, pane of width ``slide``): ``keys, pane_end, n``."""
+
+def window_counts(events: DataFrame, keys: Sequence[str], time_col: str, size: str, slide: str,
+                  delay: str) -> DataFrame:
+    """Streaming count per key and window: ``keys, window_end, cnt``. Rows over ``delay`` late are dropped."""
     return (events.withWatermark(time_col, delay)
-            .groupBy(*keys, F.window(time_col, slide).alias("_pane"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(*keys, F.col("_pane.end").alias("pane_end"), "n"))
+            .groupBy(*keys, F.window(time_col, size, slide).alias("_window"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(*keys, F.col("_window.end").alias("window_end"), "cnt"))
 
 
-WindowFinisher = Callable[[DataFrame], DataFrame]
+def pane_counts(events: DataFrame, keys: Sequence[str], time_col: str, slide: str, delay: str) -> DataFrame:
+    """Streaming count per (keys, pane of width ``slide``): ``keys, pane_end, n``."""
+    return (window_counts(events, keys, time_col, slide, slide, delay)
+            .withColumnsRenamed({"window_end": "pane_end", "cnt": "n"}))
+
+
+def open_windows(like: DataFrame, checkpoint: str) -> DataFrame:
+    """The windows that a stopped ``window_counts`` query, ``like``, still keeps open."""
+    spark = like.sparkSession
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], like.schema)
+    *keys, end, count = like.columns
+    return (spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*keys, "_window", count)
+            .select(*keys, F.col("_window.end").alias(end), count))
 
 
 class ClosedWindowSink:
-    """``foreachBatch`` sink turning pane updates into closed windows.
-
-    ``finish`` maps the closed windows (``keys, window_end, cnt``) of a batch
-    to the rows to append, for example a top-N ranking. ``reduce_keys``, when
-    given, are the pane keys that are summed away (salts), and ``count_keys``
-    makes a window's value the number of distinct pane keys instead of the
-    sum of counts (distinct users per hour). ``publish`` is called with the
-    rows of every emission after they are stored (for example to send them to
-    a message topic).
+    """``foreachBatch`` sink over final window counts, storing what ``finish`` makes of them.
+
+    All windows of one end close in the same batch, so ``finish`` may rank or add
+    up the counts of a window. ``publish`` is called with the rows of a batch
+    after they are stored (for example to send them to a message topic).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], size: str, slide: str,
-                 delay: str, finish: WindowFinisher | None = None, reduce_keys: Sequence[str] = (),
-                 count_keys: bool = False, publish: Callable[[DataFrame, int], None] | None = None):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.keys = list(keys)
-        self.size_us = duration_micros(size)
-        self.slide_us = duration_micros(slide)
-        self.delay_us = duration_micros(delay)
-        self.size, self.slide = size, slide
-        self.finish = finish
-        self.reduce_keys = list(reduce_keys)
-        self.count_keys = count_keys
-        self.publish = publish
-
-    # Each batch stores its progress and the panes that later windows need, in
-    # panes/batch=N and progress/batch=N; the next batch reads only those.
-    def _dir(self, what: str) -> str:
-        return f"{self.folder}/{what}"
-
-    def _progress(self, batch_id: int) -> tuple[int | None, int | None]:
-        """The newest pane and the last closed window after a batch."""
-        if batch_id < 0:
-            return None, None
-        row = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self._dir('progress')}/batch={batch_id}").first()
-        return row["max_pane_us"], row["closed_us"]
-
-    def _panes(self, batch_id: int, closed: int | None) -> DataFrame:
-        """The stored panes of a batch that lie in windows ending after ``closed``."""
-        panes = self.spark.read.parquet(f"{self._dir('panes')}/batch={batch_id}")
-        return panes if closed is None else panes.where(F.unix_micros("pane_end") > closed - self.size_us)
-
-    def _windows(self, batch_id: int, closed_from: int | None, closed_to: int | None) -> DataFrame:
-        panes = self._panes(batch_id, closed_from)
-        if closed_to is not None:
-            panes = panes.where(F.unix_micros("pane_end") <= closed_to)
-        if self.size_us == self.slide_us:
-            value = F.count(F.lit(1)) if self.count_keys else F.sum("n")
-            windows = panes.groupBy(*self.keys, F.col("pane_end").alias("window_end")).agg(value.alias("cnt"))
-        else:
-            index = int_floor_div(F.unix_micros("pane_end"), self.slide_us) - 1
-            by_pane = panes.groupBy(*self.keys, index.alias("_pane")).agg(F.sum("n").alias("_n"))
-            windows = sliding_counts_from_panes(by_pane, self.keys, "_pane", "_n", self.size, self.slide)
-        end_us = F.unix_micros("window_end")
-        if closed_from is not None:
-            windows = windows.where(end_us > closed_from)
-        if closed_to is not None:
-            windows = windows.where(end_us <= closed_to)
-        return self.finish(windows) if self.finish else windows
+    def __init__(self, spark: SparkSession, folder: str, finish: WindowFinisher | None = None,
+                 publish: Callable[[DataFrame, int], None] | None = None):
+        self.spark, self.folder, self.finish, self.publish = spark, folder, finish, publish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev_max, prev_closed = self._progress(batch_id - 1)
-        panes = batch if batch_id == 0 else self._panes(batch_id - 1, prev_closed).unionByName(batch)
-        # Update mode emits a pane's running count again, so the latest is the largest.
-        (panes.groupBy(*self.keys, *self.reduce_keys, "pane_end").agg(F.max("n").alias("n"))
-         .write.mode("overwrite").parquet(f"{self._dir('panes')}/batch={batch_id}"))
-        newest = self._panes(batch_id, None).agg(F.max(F.unix_micros("pane_end"))).first()[0]
-        seen = [v for v in (prev_max, newest) if v is not None]
-        max_pane = max(seen) if seen else None
-        closed = prev_closed
-        if max_pane is not None:
-            # Panes ending at or before the watermark are final; the watermark
-            # is at least the newest pane's start minus the delay.
-            watermark = max_pane - self.slide_us - self.delay_us
-            closed = (watermark // self.slide_us) * self.slide_us
-            if prev_closed is not None:
-                closed = max(closed, prev_closed)
-        if closed is not None and (prev_closed is None or closed > prev_closed):
-            self._emit(self._windows(batch_id, prev_closed, closed), batch_id)
-        (self.spark.createDataFrame([(max_pane, closed)], PROGRESS_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self._dir('progress')}/batch={batch_id}"))
-
-    def flush(self) -> None:
-        """End of a bounded input: emit every window not emitted yet."""
-        progress = read_written(self.spark, self._dir("progress"), f"{PROGRESS_SCHEMA}, batch long")
-        last = progress.agg(F.max("batch")).first()[0]
-        if last is not None:
-            self._emit(self._windows(last, self._progress(last)[1], None), FLUSH_BATCH)
-
-    def _emit(self, rows: DataFrame, batch_id: int) -> None:
-        target = f"{self._dir('windows')}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(target)
+        target = f"{self.folder}/windows/batch={batch_id}"
+        (self.finish(batch) if self.finish else batch).write.mode("overwrite").parquet(target)
         if self.publish is not None:
             self.publish(self.spark.read.parquet(target), batch_id)
 
+    def finish_input(self, still_open: DataFrame) -> None:
+        """End of a bounded input: the windows still open close as they stand."""
+        self(still_open, LAST_BATCH)
+
     def result(self, schema: str) -> DataFrame:
         """Everything emitted so far, with ``schema`` (the finisher's output columns)."""
-        columns = [c.strip().split()[0] for c in schema.split(",")]
-        return read_written(self.spark, self._dir("windows"), schema + ", batch long").select(*columns)
+        return read_written(self.spark, f"{self.folder}/windows", f"{schema}, batch long").drop("batch")
+
+
+class PaneTable:
+    """Counts per key and pane that micro-batches append, in folders by hour.
+
+    ``first`` is the first window, by index, that a count may enter: late rows miss
+    those that had closed. Windows are summed from the hours that they cover.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str], size: str, slide: str):
+        self.spark, self.folder, self.keys = spark, folder, list(keys)
+        self.size, self.slide = size, slide
+        self.size_s, self.slide_s = duration_seconds(size), duration_seconds(slide)
+        columns = [*(f"`{k}` {t}" for k, t in keys.items()), "pane long", "first long", "n long"]
+        self.schema = ", ".join([*columns, "batch long", "hour long"])
+
+    def append(self, counts: DataFrame, batch_id: int) -> None:
+        """Add ``keys, pane, first, n``; a batch that runs again replaces its own counts."""
+        (counts.withColumn("hour", int_floor_div(F.col("pane") * self.slide_s, 3600))
+         .write.mode("overwrite").partitionBy("hour").parquet(f"{self.folder}/batch={batch_id}"))
+
+    def windows(self, after: int, upto: int, last_batch: int) -> DataFrame:
+        """Counts by the batches up to ``last_batch``, of windows with ``after`` < end <= ``upto`` in epoch seconds."""
+        start = F.col("pane") * self.slide_s
+        panes = (read_written(self.spark, self.folder, self.schema)
+                 .where((F.col("batch") <= last_batch) & F.col("hour").between((after - self.size_s) // 3600, upto // 3600)
+                        & (start + self.size_s > after) & (start < upto))
+                 .withColumn("first", F.greatest("first", F.lit(after // self.slide_s + 1)))
+                 .groupBy(*self.keys, "pane", "first").agg(F.sum("n").alias("n")))
+        return (sliding_counts_from_panes(panes, self.keys, "pane", "n", self.size, self.slide, first_window_col="first")
+                .where(F.unix_seconds("window_end") <= upto))
+
+
+class SlidingWindowSink(ClosedWindowSink):
+    """``foreachBatch`` sink over final pane counts (``keys, window_end, cnt``), storing the sliding windows they close."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str], size: str, slide: str,
+                 finish: WindowFinisher | None = None):
+        super().__init__(spark, folder, finish)
+        self.panes = PaneTable(spark, f"{folder}/panes", keys, size, slide)
+        self.clock = EventClock(spark, f"{folder}/clock")
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        pane = int_floor_div(F.unix_seconds("window_end"), self.panes.slide_s) - 1
+        self.panes.append(batch.select(*self.panes.keys, pane.alias("pane"), (pane + 1).alias("first"),
+                                       F.col("cnt").alias("n")), batch_id)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        self._append(batch, batch_id)
+        before, now = self.clock.advance(batch.select(F.unix_seconds("window_end").alias("epoch_s")), batch_id)
+        super().__call__(self.panes.windows(before, now, batch_id), batch_id)
+        batch.unpersist()
+
+    def finish_input(self, still_open: DataFrame) -> None:
+        self._append(still_open, LAST_BATCH)
+        super().__call__(self.panes.windows(self.clock.latest(), END, LAST_BATCH), LAST_BATCH)
 
 
-# Folder suffix of the windows released at the end of a bounded input.
-FLUSH_BATCH = 1 << 40
+def run_closed_windows(counts: DataFrame, sink: ClosedWindowSink, checkpoint: str, ended: bool = True) -> None:
+    """Count what a stream holds now, from where the checkpoint stands; ``ended``: no more input will come."""
+    run_bounded(counts.writeStream.outputMode("append").foreachBatch(sink), checkpoint,
+                (lambda: sink.finish_input(open_windows(counts, checkpoint))) if ended else None)

@@ -54,14 +54,15 @@ def test_item_changelog_replays_into_the_ranking(spark, data_dir):
     assert final == Counter(tuple(r) for r in ranking)
 
 
-def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path):
+@pytest.mark.parametrize("by_panes", [False, True])
+def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path, by_panes):
     import random
 
     from pyspark.sql import functions as F
 
     from eventlens.operators.windows import sliding_counts
-    from eventlens.streaming.replay import read_replay, run_bounded, stage_replay
-    from eventlens.streaming.windowed import ClosedWindowSink, pane_counts
+    from eventlens.streaming.replay import read_replay, stage_replay
+    from eventlens.streaming.windowed import ClosedWindowSink, SlidingWindowSink, run_closed_windows, window_counts
 
     rnd = random.Random(3)
     rows = [(i, rnd.choice(["a", "b", "c"]), 1_000_000 + rnd.randint(0, 7200)) for i in range(300)]
@@ -71,10 +72,12 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path):
     def run(flush: bool) -> ClosedWindowSink:
         stream = read_replay(spark, source, "seq long, k string, t long") \
             .withColumn("ts", F.timestamp_seconds("t"))
-        sink = ClosedWindowSink(spark, folder + "/out", ["k"], "10 minutes", "1 minute", "5 minutes")
-        writer = pane_counts(stream, ["k"], "ts", "1 minute", "5 minutes").writeStream \
-            .outputMode("update").foreachBatch(sink)
-        run_bounded(writer, folder + "/checkpoint", sink.flush if flush else None)
+        if by_panes:
+            sink = SlidingWindowSink(spark, folder + "/out", {"k": "string"}, "10 minutes", "1 minute")
+        else:
+            sink = ClosedWindowSink(spark, folder + "/out")
+        counts = window_counts(stream, ["k"], "ts", "1 minute" if by_panes else "10 minutes", "1 minute", "5 minutes")
+        run_closed_windows(counts, sink, folder + "/checkpoint", ended=flush)
         return sink
 
     stage_replay(events.where("t < 1003600"), "t", source, slices=3)
