@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventlens.plans import ads, items, logins, marketing, orders, pages, payments, shoppers, traffic
+from eventlens.plans import ads, items, logins, marketing, operations, orders, pages, payments, shoppers, traffic
 from eventlens.session import build_session
 from eventlens.streaming import jobs as live
 
@@ -21,6 +21,7 @@ JOBS = {
     "hot_items": items.run_hot_items,
     "hot_items_sql": items.run_hot_items_sql,
     "item_view_counts": items.run_item_view_counts,
+    "category_hot_items": items.run_category_hot_items,
     "hot_items_report": items.run_hot_items_report,
     "hot_items_backfill": items.run_hot_items_backfill,
     "page_views": traffic.run_page_views,
@@ -34,6 +35,8 @@ JOBS = {
     "hot_pages_sql": pages.run_hot_pages_sql,
     "hot_requests": pages.run_hot_requests,
     "late_page_events": pages.run_late_page_events,
+    "late_page_events_daily": pages.run_late_page_events_daily,
+    "next_pages": pages.run_next_pages,
     "hot_pages_report": pages.run_hot_pages_report,
     "replayed_hot_pages": pages.run_replayed_hot_pages,
     "marketing_by_channel": marketing.run_marketing_by_channel,
@@ -52,6 +55,7 @@ JOBS = {
     "login_risk_daily": logins.run_login_risk_daily,
     "ingest_logins": logins.run_ingest_logins,
     "login_takeovers": logins.run_login_takeovers,
+    "linked_accounts": logins.run_linked_accounts,
     "shopper_sessions": shoppers.run_shopper_sessions,
     "bought_together": shoppers.run_bought_together,
     "purchase_funnel": shoppers.run_purchase_funnel,
@@ -68,6 +72,7 @@ JOBS = {
     "reconcile_daily": payments.run_reconcile_daily,
     "order_settlement": payments.run_order_settlement,
     "ingest_receipts": payments.run_ingest_receipts,
+    "operations_daily": operations.run_operations_daily,
     "stream_hot_items": live.run_stream_hot_items,
     "stream_item_view_counts": live.run_stream_item_view_counts,
     "stream_page_views": live.run_stream_page_views,

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_date_of_seconds
+from eventlens.operators.components import connected_groups
 from eventlens.operators.sequences import with_previous, with_runs
 from eventlens.operators.watermark import with_prior_max
 from eventlens.session import run_folder
@@ -104,6 +105,26 @@ def login_takeovers(logins: DataFrame, failures: int = 2, gap: int = 2,
                     from_epoch_seconds("success.epoch_s").alias("success_ts")))
 
 
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """Accounts that log in from shared addresses: ``user_id, ring_id, accounts, addresses``.
+
+    Accounts are in one ring if a chain of shared addresses connects them; its
+    ``ring_id`` is its smallest account. Only successful logins from a known
+    address count. Each account is linked to the smallest one at the same
+    address, so an address that many share gives no more links than accounts.
+    """
+    used = (logins.where("login_state = 'success' and ip is not null and ip <> ''").select("user_id", "ip").distinct())
+    smallest = used.groupBy("ip").agg(F.min("user_id").alias("b"))
+    groups = connected_groups(used.join(smallest, "ip").select(F.col("user_id").alias("a"), "b"))
+    members = groups.select(F.col("node").alias("user_id"), F.col("root").alias("ring_id"))
+    # All accounts of an address are in one ring, so each address counts once, with its smallest account.
+    addresses = (smallest.join(members, smallest.b == members.user_id)
+                 .groupBy("ring_id").agg(F.count(F.lit(1)).alias("addresses")))
+    sizes = members.groupBy("ring_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return (members.join(sizes.join(addresses, "ring_id"), "ring_id")
+            .select("user_id", "ring_id", "accounts", "addresses"))
+
+
 def login_risk_daily(logins: DataFrame, gap: int = 2) -> DataFrame:
     """Per user and UTC day: attempts, failures, arrival-order warnings, distinct IPs."""
     group = ["user_id", "day"]
@@ -167,3 +188,7 @@ def run_ingest_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_login_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_takeovers(read_table(spark, tables_dir, "login_log"))
+
+
+def run_linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linked_accounts(_logins(spark, tables_dir))

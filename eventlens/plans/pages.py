@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import ranking_report
-from eventlens.functions.time import duration_seconds, int_floor_div
+from eventlens.functions.time import duration_seconds, int_floor_div, utc_date
 from eventlens.functions.urls import SQL_STATIC_SUFFIXES, STATIC_SUFFIXES, has_no_suffix
-from eventlens.operators.ranking import collect_ranking, rank_by_count
+from eventlens.operators.ranking import collect_ranking, rank_by_count, top_n
+from eventlens.operators.sequences import with_previous
 from eventlens.operators.watermark import with_prior_max
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import run_folder, store
@@ -94,12 +95,45 @@ def late_page_events(parsed: DataFrame, size: str = PAGE_WINDOW, slide: str = PA
 
 
 def past_all_windows(requests: DataFrame, size: str, slide: str, out_of_orderness: str,
-                     lateness: str) -> DataFrame:
-    """``offset, ip, url, ts`` of requests that arrived when all their windows were closed, by ``max_seen``."""
+                     lateness: str, *more: str) -> DataFrame:
+    """``offset, ip, url, ts`` and ``more`` of requests that arrived when all their windows were closed, by ``max_seen``."""
     slide_s = duration_seconds(slide)
     allowance = duration_seconds(out_of_orderness) + duration_seconds(lateness)
     last_end = int_floor_div(F.unix_seconds("ts"), slide_s) * slide_s + duration_seconds(size)
-    return requests.where(last_end + allowance <= F.col("max_seen")).select("offset", "ip", "url", "ts")
+    return requests.where(last_end + allowance <= F.col("max_seen")).select("offset", "ip", "url", "ts", *more)
+
+
+def late_page_events_daily(parsed: DataFrame) -> DataFrame:
+    """Late requests per UTC day and URL: ``day, url, late_requests, needed_lateness_s``.
+
+    With an allowed lateness above ``needed_lateness_s``, each of them would have
+    counted in a window.
+    """
+    rows = get_requests(with_arrival_watermark(parsed).where("valid"))
+    late = past_all_windows(rows, PAGE_WINDOW, PAGE_SLIDE, OUT_OF_ORDERNESS, ALLOWED_LATENESS, "max_seen")
+    slide_s = duration_seconds(PAGE_SLIDE)
+    last_end = int_floor_div(F.unix_seconds("ts"), slide_s) * slide_s + duration_seconds(PAGE_WINDOW)
+    behind = F.col("max_seen") - last_end - duration_seconds(OUT_OF_ORDERNESS)
+    return (late.groupBy(utc_date("ts").alias("day"), "url")
+            .agg(F.count(F.lit(1)).alias("late_requests"), F.max(behind).alias("needed_lateness_s")))
+
+
+def next_pages(requests: DataFrame, n: int = 5, gap: str = "30 minutes", bucket_s: int = 3600) -> DataFrame:
+    """The ``n`` pages opened most often right after each page: ``url, rnk, next_url, steps, share``.
+
+    A step leads to the next kept request of the same address, by time and then
+    arrival, if it follows within ``gap`` and opens another page. ``share`` is
+    that of all steps from the page. An address's requests are dealt out in
+    buckets of ``bucket_s`` seconds, so that a very busy one is no single task.
+    """
+    visits = get_requests(requests).select("ip", "url", "offset", F.unix_seconds("ts").alias("t"))
+    after = with_previous(visits, ["ip"], ["t", "offset"], int_floor_div(F.col("t"), bucket_s), ["url", "t"])
+    steps = (after.where((F.col("t") - F.col("prev1_t") <= duration_seconds(gap)) & (F.col("url") != F.col("prev1_url")))
+             .groupBy(F.col("prev1_url").alias("url"), F.col("url").alias("next_url"))
+             .agg(F.count(F.lit(1)).alias("steps")))
+    totals = steps.groupBy("url").agg(F.sum("steps").alias("total"))
+    return (top_n(steps, ["url"], [F.desc("steps"), F.asc("next_url")], n).join(totals, "url")
+            .select("url", "rnk", "next_url", "steps", (F.col("steps") / F.col("total")).alias("share")))
 
 
 def replayed_hot_pages(parsed: DataFrame, n: int = 5, size: str = PAGE_WINDOW, slide: str = PAGE_SLIDE,
@@ -190,3 +224,11 @@ def run_replayed_hot_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     """GET request ranking as the live job ends up: 1 minute out-of-orderness."""
     return replayed_hot_pages(access_log.parse_access_log(_raw(spark, tables_dir)), allowance=60,
                               keys=("method", "url"), suffixes=None)
+
+
+def run_late_page_events_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_page_events_daily(access_log.parse_access_log(_raw(spark, tables_dir)))
+
+
+def run_next_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_pages(access_log.requests(_raw(spark, tables_dir)))
