@@ -16,6 +16,7 @@ import sys
 from eventlens.plans import ads, items, logins, marketing, operations, orders, pages, payments, shoppers, traffic
 from eventlens.session import build_session
 from eventlens.streaming import jobs as live
+from eventlens.streaming import reminders
 
 JOBS = {
     "hot_items": items.run_hot_items,
@@ -94,6 +95,7 @@ JOBS = {
     "stream_late_requests": live.run_stream_late_requests,
     "stream_failure_pattern": live.run_stream_failure_pattern,
     "stream_order_timeouts": live.run_stream_order_timeouts,
+    "stream_cart_reminders": reminders.run_stream_cart_reminders,
     "stream_clicks_by_province": live.run_stream_clicks_by_province,
     "stream_order_events_to_status": live.run_order_events_to_status,
     "replayed_hot_pages_sql": pages.run_replayed_hot_pages_sql,

@@ -22,6 +22,7 @@ RECEIPTS = "seq long, tx_id string, pay_channel string, epoch_s long"
 
 SCHEMAS = {
     "behavior_log": BEHAVIOR,
+    "behavior_arrivals": f"seq long, {BEHAVIOR}",
     "access_log": ACCESS_LOG,
     "marketing_events": MARKETING_EVENTS,
     "ad_clicks": AD_CLICKS,
