@@ -26,11 +26,17 @@ class ClickQuotaSink:
     def __init__(self, spark: SparkSession, folder: str, limit: int = CLICK_LIMIT):
         self.spark, self.folder, self.limit = spark, folder, limit
 
+    def _clicks(self, batch: DataFrame) -> DataFrame:
+        """The stored clicks of the days from the batch's first to its last."""
+        first, last = batch.agg(F.min("day"), F.max("day")).first()
+        return (read_written(self.spark, f"{self.folder}/clicks", CLICKS_SCHEMA)
+                .where(F.col("day").between(F.lit(first), F.lit(last))))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (within_quota(batch, QUOTA_GROUP, [F.col("seq")], self.limit + 1)
          .select("user_id", "ad_id", "seq", "epoch_s", "day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/clicks/batch={batch_id}"))
-        clicks = read_written(self.spark, f"{self.folder}/clicks", CLICKS_SCHEMA).where(F.col("batch") <= batch_id)
+        clicks = self._clicks(batch).where(F.col("batch") <= batch_id)
         touched = clicks.where(F.col("batch") == batch_id).select(*QUOTA_GROUP).distinct()
         over = nth_in_group(clicks.join(touched, QUOTA_GROUP, "left_semi"), QUOTA_GROUP,
                             [F.col("batch"), F.col("seq")], self.limit + 1)
@@ -41,7 +47,7 @@ class ClickQuotaSink:
 
     def passing(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's clicks within the limit, counting those of earlier batches."""
-        earlier = (read_written(self.spark, f"{self.folder}/clicks", CLICKS_SCHEMA)
+        earlier = (self._clicks(batch)
                    .where(F.col("batch") < batch_id).groupBy(*QUOTA_GROUP).agg(F.count("*").alias("_earlier")))
         return (top_n(batch, QUOTA_GROUP, [F.col("seq")], self.limit, rank_col="_place")
                 .join(earlier, QUOTA_GROUP, "left")
