@@ -63,7 +63,8 @@ class ClosedWindowSink:
 
     All windows of one end close in the same batch, so ``finish`` may rank or add
     up the counts of a window. ``publish`` is called with the rows of a batch
-    after they are stored (for example to send them to a message topic).
+    after they are stored (for example to send them to a message topic). A batch
+    that runs again, since the query stopped before committing it, isn't published again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, finish: WindowFinisher | None = None,
@@ -73,8 +74,10 @@ class ClosedWindowSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.folder}/windows/batch={batch_id}"
         (self.finish(batch) if self.finish else batch).write.mode("overwrite").parquet(target)
-        if self.publish is not None:
+        sent = f"{self.folder}/sent/{batch_id}"
+        if self.publish is not None and (batch_id == LAST_BATCH or not path_exists(self.spark, f"{sent}/_SUCCESS")):
             self.publish(self.spark.read.parquet(target), batch_id)
+            self.spark.range(0).write.mode("overwrite").parquet(sent)
 
     def finish_input(self, still_open: DataFrame) -> None:
         """End of a bounded input: the windows still open close as they stand."""

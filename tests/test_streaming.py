@@ -92,6 +92,32 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path, by_
     assert max(got_rows.values()) == 1
 
 
+def test_reports_are_sent_once_if_the_job_stops_before_committing(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from eventlens.streaming.topics import hot_items_topic
+
+    topic, folder, sent = str(tmp_path / "in"), str(tmp_path / "job"), []
+    messages = [(f"1,{i % 3},1,pv,{1_714_953_600 + i * 60}",) for i in range(300)]  # made up
+    spark.createDataFrame(messages, "value string").coalesce(1).write.parquet(topic)
+    counts, sink = hot_items_topic(spark, topic, str(tmp_path / "out"), folder)
+    sink.publish = lambda rows, batch_id: sent.extend(r.window_end for r in rows.collect())
+
+    def run(stop: bool) -> None:
+        def process(batch, batch_id):
+            sink(batch, batch_id)
+            if stop and sent:
+                raise RuntimeError("stopped after sending")
+        counts.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint") \
+            .trigger(availableNow=True).start().awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(stop=True)
+    before = len(sent)
+    run(stop=False)
+    assert before and len(sent) == len(set(sent)) == sink.result("window_end timestamp, report string").count()
+
+
 def test_live_late_requests_are_those_of_the_arrival_log(spark, data_dir):
     from eventlens.plans import pages
 
