@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_micros, int_floor_div
@@ -22,6 +22,9 @@ from eventlens.operators.windows import sliding_counts_from_panes
 from eventlens.session import path_exists, read_written
 
 
+HOUR_US = duration_micros("1 hour")
+
+
 def ranking_changes(previous: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``added`` plus ``columns``: rows gained (true) and lost (false) between two rankings."""
     old, new = previous.select(*columns), current.select(*columns)
@@ -30,11 +33,23 @@ def ranking_changes(previous: DataFrame, current: DataFrame, columns: Sequence[s
     return lost.unionByName(gained).select("added", *columns)
 
 
+def _write_by_hour(rows: DataFrame, end: str, folder: str) -> None:
+    (rows.withColumn("hour", int_floor_div(F.unix_micros(end), HOUR_US))
+     .write.mode("overwrite").partitionBy("hour").parquet(folder))
+
+
+def _hours(lo_us: int, hi_us: int) -> Column:
+    """Whether a row's folder lies between two times, so that the others aren't read."""
+    return F.col("hour").between(lo_us // HOUR_US, hi_us // HOUR_US)
+
+
 class RankingChangelogSink:
     """``foreachBatch`` sink emitting a top-``n`` ranking's changes per batch.
 
     Input rows are pane counts ``keys, pane_end, n`` from ``pane_counts`` in
     update mode. Output folders: ``changes/batch=N`` and ``snapshots/batch=N``.
+    Panes and snapshots are stored by hour, and a batch reads only the hours of
+    the windows that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], size: str, slide: str, n: int,
@@ -51,7 +66,7 @@ class RankingChangelogSink:
     def _ranking(self, lo_us: int, hi_us: int) -> DataFrame:
         panes = self.spark.read.parquet(f"{self.folder}/panes")
         end_us = F.unix_micros("pane_end")
-        panes = panes.where((end_us > lo_us - self.size_us) & (end_us <= hi_us))
+        panes = panes.where(_hours(lo_us - self.size_us, hi_us) & (end_us > lo_us - self.size_us) & (end_us <= hi_us))
         latest = panes.groupBy(*self.keys, "pane_end").agg(F.max("n").alias("n"))
         index = int_floor_div(F.unix_micros("pane_end"), self.slide_us) - 1
         by_pane = latest.groupBy(*self.keys, index.alias("_pane")).agg(F.sum("n").alias("_n"))
@@ -65,19 +80,19 @@ class RankingChangelogSink:
             return self.spark.createDataFrame([], self._ranking(lo_us, lo_us).schema)
         snaps = self.spark.read.parquet(f"{self.folder}/snapshots")
         w_end = F.unix_micros("window_end")
-        snaps = snaps.where((F.col("batch") < batch_id) & (w_end >= lo_us) & (w_end <= hi_us))
+        snaps = snaps.where(_hours(lo_us, hi_us) & (F.col("batch") < batch_id) & (w_end >= lo_us) & (w_end <= hi_us))
         newest = F.max("batch").over(Window.partitionBy("window_end"))
         return snaps.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/panes/batch={batch_id}")
+        _write_by_hour(batch, "pane_end", f"{self.folder}/panes/batch={batch_id}")
         bounds = batch.agg(F.min(F.unix_micros("pane_end")), F.max(F.unix_micros("pane_end"))).first()
         if bounds[0] is None:
             return
         # A pane ending at p is in the windows ending at p .. p + size - slide.
         lo_us, hi_us = bounds[0], bounds[1] + self.size_us - self.slide_us
         current = self._ranking(lo_us, hi_us)
-        current.write.mode("overwrite").parquet(f"{self.folder}/snapshots/batch={batch_id}")
+        _write_by_hour(current, "window_end", f"{self.folder}/snapshots/batch={batch_id}")
         current = self.spark.read.parquet(f"{self.folder}/snapshots/batch={batch_id}").select(*self.columns)
         changes = ranking_changes(self._previous(batch_id, lo_us, hi_us), current, self.columns)
         changes.write.mode("overwrite").parquet(f"{self.folder}/changes/batch={batch_id}")
