@@ -67,3 +67,14 @@ def test_upsert_replaces_rows_by_key_and_is_idempotent(spark, tmp_path):
                   .select("order_id", "status").collect())
     assert rows == [(1, "paid_late"), (2, "paid"), (3, "timeout"), (5_000_000, "paid")]
     assert sorted(d for d in os.listdir(table) if d.startswith("part=")) == ["part=0", "part=5000"]
+
+
+def test_streams_print_under_a_name(spark, tmp_path):
+    from eventlens.streaming.sinks import console
+
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "in"))
+    query = console(spark.readStream.schema("id long").parquet(str(tmp_path / "in")), label="printed") \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.name == "printed" and query.exception() is None
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
