@@ -1,10 +1,10 @@
-"""Removal of long repeated byte strings by longest previous factors over a distributed suffix order.
+"""Removal of long repeated byte strings, found by the hashes of their first 200 bytes.
 
 A position is repeated when its suffix shares its first 200 bytes with the
 suffix of another position. Suffixes are ordered by a 64-bit hash of those
 bytes and then by position: equal beginnings are neighbours, and the nearest
-smaller position in that order is an earlier match. That is all of the
-longest-previous-factor array that a fixed minimum length asks for.
+smaller position in that order is an earlier match. How far a match goes beyond
+200 bytes isn't measured, and strings of equal hashes are taken for equal.
 
 Most suffixes never enter that order. The smallest hash among the 64-byte
 strings of a 200-byte window is its anchor, which copies of the window share,
