@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from eventlens.plans import items
+from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import jobs
 from tests.helpers import assert_same_rows, check_sql, duckdb_rows
 
@@ -92,6 +93,20 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path, by_
     assert max(got_rows.values()) == 1
 
 
+@pytest.mark.parametrize("name", ["hot_items"])
+def test_item_windows_keep_one_count_a_view_in_the_state(spark, tmp_path, monkeypatch, name):
+    rows = [(1, item, 1, "pv", 1_714_953_600 + item * 400) for item in range(400)]  # made up
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    behavior = spark.createDataFrame(rows, SCHEMAS["behavior_log"])
+    behavior.write.parquet(f"{tables}/behavior_log.parquet")
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, job: folder)
+    found = getattr(jobs, f"run_stream_{name}")(spark, tables)
+    expected = getattr(items, name)(behavior)
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.select(found.columns).collect()))
+    state = spark.read.format("statestore").option("batchId", 0).load(f"{folder}/checkpoint")
+    assert 0 < state.count() <= len(rows)
+
+
 def test_reports_are_sent_once_if_the_job_stops_before_committing(spark, tmp_path):
     from pyspark.errors import StreamingQueryException
 
