@@ -93,7 +93,7 @@ def test_window_job_resumes_from_checkpoint_without_repeats(spark, tmp_path, by_
     assert max(got_rows.values()) == 1
 
 
-@pytest.mark.parametrize("name", ["hot_items"])
+@pytest.mark.parametrize("name", ["hot_items", "item_view_counts"])
 def test_item_windows_keep_one_count_a_view_in_the_state(spark, tmp_path, monkeypatch, name):
     rows = [(1, item, 1, "pv", 1_714_953_600 + item * 400) for item in range(400)]  # made up
     tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
