@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import from_epoch_seconds, utc_text
 from eventlens.operators.ranking import collect_ranking, rank_by_count
-from eventlens.streaming.windowed import ClosedWindowSink, run_closed_windows, window_counts
+from eventlens.plans.items import ITEM_SLIDE, ITEM_WINDOW
+from eventlens.streaming.windowed import SlidingWindowSink, run_closed_windows, window_counts
 
 MESSAGE_FIELDS = 5
 
@@ -90,21 +91,23 @@ def publish_reports(reports: DataFrame, topic: str, batch_id: int,
 
 def hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
                     options: dict[str, str] | None = None, n: int = 3,
-                    delay: str = "10 minutes") -> tuple[DataFrame, ClosedWindowSink]:
-    """Item counts of a message topic, and the sink that publishes one report per closed window.
+                    delay: str = "10 minutes", files_per_batch: int = 1) -> tuple[DataFrame, SlidingWindowSink]:
+    """Item counts of a message topic per 5 minutes, and the sink that publishes one report per closed hour.
 
-    ``folder`` keeps the reports.
+    ``folder`` keeps the reports. Files of a folder topic whose times overlap by
+    more than ``delay`` must be read in one batch, or the later ones are late.
     """
     if input_topic == output_topic:
         raise ValueError("reports must go to a topic other than the one read")
-    records = parse_behavior_messages(read_topic(spark, input_topic, options))
-    sink = ClosedWindowSink(spark, f"{folder}/out", hot_item_report_finisher(n),
-                            lambda rows, batch_id: publish_reports(rows, output_topic, batch_id, options))
-    return window_counts(item_page_views(records), ["item_id"], "ts", "1 hour", "5 minutes", delay), sink
+    records = parse_behavior_messages(read_topic(spark, input_topic, options, files_per_batch))
+    sink = SlidingWindowSink(spark, f"{folder}/out", {"item_id": "long"}, ITEM_WINDOW, ITEM_SLIDE,
+                             hot_item_report_finisher(n),
+                             lambda rows, batch_id: publish_reports(rows, output_topic, batch_id, options))
+    return window_counts(item_page_views(records), ["item_id"], "ts", ITEM_SLIDE, ITEM_SLIDE, delay), sink
 
 
 def run_hot_items_topic(spark: SparkSession, input_topic: str, output_topic: str, folder: str,
-                        **settings) -> ClosedWindowSink:
+                        **settings) -> SlidingWindowSink:
     """Run ``hot_items_topic`` over what the topic holds now, the still-open windows included."""
     counts, sink = hot_items_topic(spark, input_topic, output_topic, folder, **settings)
     run_closed_windows(counts, sink, f"{folder}/checkpoint")
