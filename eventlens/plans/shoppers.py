@@ -6,12 +6,11 @@ Values of ``behavior`` count only if they are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_epoch_seconds, int_floor_div, utc_date_of_seconds
 from eventlens.operators.ranking import top_n
-from eventlens.operators.sequences import with_previous, with_runs
 from eventlens.sources.tables import read_table
 
 SESSION_GAP_S = 1800
@@ -19,22 +18,37 @@ SESSION_GAP_S = 1800
 BASKET_BLOCK = 1000
 
 
+def _join_visits(parts: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Join the parts of visits (``first, last`` and counts) of ``keys`` that are at most ``gap`` seconds apart."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True)).cast("long")
+    return (parts.withColumn("begins", begins)
+            .withColumn("visit", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 *(F.sum(x).alias(x) for x in ("events", "page_views", "purchases"))))
+
+
 def shopper_sessions(behavior: DataFrame, gap: int = SESSION_GAP_S, bucket_s: int = 86_400) -> DataFrame:
     """Visits: ``user_id, session_start, session_end, events, page_views, purchases``.
 
     An event more than ``gap`` seconds after the shopper's last one begins a new
     visit. Events of one moment are added up first, so that repeated rows cost
-    little, and a shopper with very many events is spread over several tasks.
+    little. Visits are then found within each day (``bucket_s``), so that a shopper
+    with very many events is spread over several tasks, and those that go on over
+    midnight are joined. Partition counts are fixed, as adaptive execution would
+    merge these well compressed rows into a few tasks that need much memory.
     """
+    partitions = int(behavior.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = lambda kind: F.count(F.when(F.col("behavior") == kind, True))
-    moments = (behavior.where("epoch_s is not null").groupBy("user_id", "epoch_s")
+    moments = (behavior.where("epoch_s is not null").select("user_id", "epoch_s", "behavior")
+               .repartition(partitions, "user_id", "epoch_s").groupBy("user_id", "epoch_s")
                .agg(F.count("*").alias("events"), count("pv").alias("page_views"), count("buy").alias("purchases")))
-    bucket = int_floor_div(F.col("epoch_s"), bucket_s)
-    before = with_previous(moments, ["user_id"], ["epoch_s"], bucket, ["epoch_s"])
-    begins = F.coalesce(F.col("epoch_s") - F.col("prev1_epoch_s") > gap, F.lit(True))
-    return (with_runs(before, ["user_id"], ["epoch_s"], bucket, begins).groupBy("user_id", "run")
-            .agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"),
-                 *(F.sum(x).alias(x) for x in ("events", "page_views", "purchases")))
+    days = (moments.select("user_id", F.col("epoch_s").alias("first"), F.col("epoch_s").alias("last"), "events",
+                           "page_views", "purchases", int_floor_div(F.col("epoch_s"), bucket_s).alias("bucket"))
+            .repartition(partitions, "user_id", "bucket"))
+    parts = _join_visits(days, ["user_id", "bucket"], gap).repartition(partitions, "user_id")
+    return (_join_visits(parts, ["user_id"], gap)
             .select("user_id", from_epoch_seconds("first").alias("session_start"),
                     from_epoch_seconds("last").alias("session_end"), "events", "page_views", "purchases"))
 

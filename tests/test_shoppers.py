@@ -40,6 +40,21 @@ def test_a_visit_may_cover_many_buckets(spark):
         (480 * 1800 + 1, 480 * 1800 + 1, 2, count(rows[480:482], "pv"), count(rows[480:482], "buy"))]
 
 
+def test_visits_of_many_shoppers_stay_spread_over_tasks(spark):
+    random.seed(3)
+    rows = [(random.randrange(200), 1, None, "pv", random.randrange(-86_400, 2 * 86_400)) for _ in range(8000)]
+    found = shopper_sessions(spark.createDataFrame(rows, SCHEMAS["behavior_log"])).select(
+        "user_id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "events",
+        F.spark_partition_id().alias("task")).collect()
+    expected, last = [], None
+    for user, time in sorted((r[0], r[4]) for r in rows):
+        if last is None or last[0] != user or time - last[2] > 1800:
+            expected.append(last := [user, time, time, 0])
+        last[2:] = [time, last[3] + 1]
+    assert sorted(list(r)[:4] for r in found) == expected
+    assert len({r.task for r in found}) > 1
+
+
 def test_a_run_of_failures_over_many_buckets_counts_in_full(spark):
     states = ["fail"] * 500 + ["success", "success", "fail", "success", "fail", "FAIL", "fail", "success", "fail", "fail"]
     rows = [(i, 7, None if i == 500 else "ip", state, 2 * i) for i, state in enumerate(states)]
