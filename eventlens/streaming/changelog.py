@@ -20,6 +20,7 @@ from eventlens.functions.time import duration_micros, int_floor_div
 from eventlens.operators.ranking import rank_by_count
 from eventlens.operators.windows import sliding_counts_from_panes
 from eventlens.session import path_exists, read_written
+from eventlens.streaming.sinks import write_by_hour
 
 
 HOUR_US = duration_micros("1 hour")
@@ -33,9 +34,8 @@ def ranking_changes(previous: DataFrame, current: DataFrame, columns: Sequence[s
     return lost.unionByName(gained).select("added", *columns)
 
 
-def _write_by_hour(rows: DataFrame, end: str, folder: str) -> None:
-    (rows.withColumn("hour", int_floor_div(F.unix_micros(end), HOUR_US))
-     .write.mode("overwrite").partitionBy("hour").parquet(folder))
+def _hour(end: str) -> Column:
+    return int_floor_div(F.unix_micros(end), HOUR_US)
 
 
 def _hours(lo_us: int, hi_us: int) -> Column:
@@ -67,9 +67,8 @@ class RankingChangelogSink:
         panes = self.spark.read.parquet(f"{self.folder}/panes")
         end_us = F.unix_micros("pane_end")
         panes = panes.where(_hours(lo_us - self.size_us, hi_us) & (end_us > lo_us - self.size_us) & (end_us <= hi_us))
-        latest = panes.groupBy(*self.keys, "pane_end").agg(F.max("n").alias("n"))
         index = int_floor_div(F.unix_micros("pane_end"), self.slide_us) - 1
-        by_pane = latest.groupBy(*self.keys, index.alias("_pane")).agg(F.sum("n").alias("_n"))
+        by_pane = panes.groupBy(*self.keys, index.alias("_pane")).agg(F.max("n").alias("_n"))
         windows = sliding_counts_from_panes(by_pane, self.keys, "_pane", "_n", self.size, self.slide)
         w_end = F.unix_micros("window_end")
         windows = windows.where((w_end >= lo_us) & (w_end <= hi_us))
@@ -85,14 +84,16 @@ class RankingChangelogSink:
         return snaps.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_by_hour(batch, "pane_end", f"{self.folder}/panes/batch={batch_id}")
-        bounds = batch.agg(F.min(F.unix_micros("pane_end")), F.max(F.unix_micros("pane_end"))).first()
+        written = f"{self.folder}/panes/batch={batch_id}"
+        write_by_hour(batch, _hour("pane_end"), written)
+        # Read back: another action on the batch would count the stream's rows again.
+        bounds = self.spark.read.schema(batch.schema).parquet(written).agg(F.min(F.unix_micros("pane_end")), F.max(F.unix_micros("pane_end"))).first()
         if bounds[0] is None:
             return
         # A pane ending at p is in the windows ending at p .. p + size - slide.
         lo_us, hi_us = bounds[0], bounds[1] + self.size_us - self.slide_us
         current = self._ranking(lo_us, hi_us)
-        _write_by_hour(current, "window_end", f"{self.folder}/snapshots/batch={batch_id}")
+        write_by_hour(current, _hour("window_end"), f"{self.folder}/snapshots/batch={batch_id}")
         current = self.spark.read.parquet(f"{self.folder}/snapshots/batch={batch_id}").select(*self.columns)
         changes = ranking_changes(self._previous(batch_id, lo_us, hi_us), current, self.columns)
         changes.write.mode("overwrite").parquet(f"{self.folder}/changes/batch={batch_id}")

@@ -173,3 +173,22 @@ def test_page_changelog_replays_into_the_live_ranking(spark, data_dir):
     assert final == latest
     # Nothing in this replay is behind the watermark, so the live ranking is the full one.
     assert latest == Counter(tuple(r) for r in pages.run_hot_pages(spark, tables).collect())
+
+
+def test_changelog_computes_a_batch_once(spark, tmp_path):
+    from datetime import datetime
+
+    from eventlens.streaming.changelog import RankingChangelogSink
+
+    read = spark.sparkContext.accumulator(0)
+
+    def pane(i: int) -> tuple:
+        read.add(1)
+        return f"/{i % 7}", datetime(2024, 5, 6, 1 + i % 3, i), i
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(pane), "url string, pane_end timestamp, n long")
+    sink = RankingChangelogSink(spark, str(tmp_path), ["url"], "10 minutes", "1 minute", 5, ["url"],
+                                ["window_end", "rnk", "url", "cnt"])
+    sink(batch, 0)
+    assert read.value == 60
+    assert sink.latest(jobs.PAGE_RANKING_SCHEMA).count() > 0
